@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Closes the wrapper array; a valid message leaves it as the second element.
-_SENTINEL = "\u0001sessionflow-end-of-message\u0002"
+_SENTINEL = "sessionflow:end-of-message:4f1c9a7e"
 
 _WRAPPED_FIELD = "_parsed"
 
