@@ -23,6 +23,17 @@ def read_message_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE).parquet(path)
 
 
+def stream_glob(path: str) -> str:
+    """A path the file stream source accepts whether it names a file or a folder.
+
+    The source only lists folders; a one-entry glob (``parent/{name}``)
+    matches either a single stored file or a folder of part files.
+    """
+    path = path.rstrip("/")
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{{{name}}}"
+
+
 def read_message_files_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -34,7 +45,7 @@ def read_message_files_stream(
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_glob(path))
 
 
 def kafka_stream_options(
