@@ -24,56 +24,52 @@ from pyspark.sql import functions as F
 # Closes the wrapper array; a valid message leaves it as the second element.
 _SENTINEL = "sessionflow:end-of-message:4f1c9a7e"
 
-_WRAPPED_FIELD = "_parsed"
-
-
-def _wrapped(value: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"' + _SENTINEL + '"]')))
-
-
-def _type_of(path: str) -> Column:
-    # JSON type name of one field of the object, or NULL when it is absent.
-    return F.expr(f"schema_of_variant(variant_get({_WRAPPED_FIELD}, '$[0].{path}'))")
-
+# The four event fields, each kept as a VARIANT so its JSON type can be checked.
+_OBJECT_SHAPE = "struct<userId:variant,sessionId:variant,activityType:variant,timestamp:variant>"
+
+# One parse per message: the parsed value (p) and its object's fields (o) are
+# bound once as lambda variables, so no check re-parses the text even when
+# the optimizer copies the expression into a filter.
+_EVENT_EXPR = """
+transform(array(try_parse_json(concat('[', {value}, ',"{sentinel}"]'))), p ->
+  transform(array(try_variant_get(p, '$[0]', '{shape}')), o ->
+    named_struct(
+      'valid', p IS NOT NULL AND coalesce(
+          variant_get(p, '$[1]', 'string') = '{sentinel}'
+          AND variant_get(p, '$[2]') IS NULL
+          AND o IS NOT NULL
+          AND schema_of_variant(o.activityType) = 'STRING'
+          AND schema_of_variant(o.timestamp) = 'BIGINT'
+          AND coalesce(schema_of_variant(o.userId) IN ('STRING', 'VOID'), true)
+          AND coalesce(schema_of_variant(o.sessionId) IN ('STRING', 'VOID'), true),
+        false),
+      'userId', try_variant_get(o.userId, '$', 'string'),
+      'sessionId', try_variant_get(o.sessionId, '$', 'string'),
+      'activityType', try_variant_get(o.activityType, '$', 'string'),
+      'timestamp', try_variant_get(o.timestamp, '$', 'bigint')
+    )
+  )[0]
+)[0]
+"""
 
-def _text(path: str) -> Column:
-    return F.expr(f"variant_get({_WRAPPED_FIELD}, '$[0].{path}', 'string')")
+EVENT_STRUCT_FIELDS = ["valid", "userId", "sessionId", "activityType", "timestamp"]
 
 
-def parsed_event_columns(value_col: str = "value") -> tuple[list[Column], Column]:
-    """Expressions to add to a message DataFrame.
+def parsed_event(value_col: str = "value") -> Column:
+    """Struct (valid, userId, sessionId, activityType, timestamp) of a message.
 
-    Returns ``(prepare, valid)``: ``prepare`` holds one column that must be
-    selected first (the parsed VARIANT, named ``_parsed``); ``valid`` is the
-    boolean validity flag over it.  Use :func:`event_fields` for the typed
-    fields and drop ``_parsed`` afterwards.
+    ``valid`` applies the strict rule above; the four fields are meaningful
+    only when it is true.  Null and malformed values give ``valid = false``.
     """
-    prepare = [_wrapped(F.col(value_col)).alias(_WRAPPED_FIELD)]
-    parts = F.expr(f"try_variant_get({_WRAPPED_FIELD}, '$', 'array<variant>')")
-    one_object = (
-        (F.size(parts) == 2)
-        & (F.expr(f"variant_get({_WRAPPED_FIELD}, '$[1]', 'string')") == F.lit(_SENTINEL))
-        & F.expr(f"schema_of_variant(variant_get({_WRAPPED_FIELD}, '$[0]'))").startswith("OBJECT")
+    return F.expr(
+        _EVENT_EXPR.format(value=f"`{value_col}`", sentinel=_SENTINEL, shape=_OBJECT_SHAPE)
     )
-    def id_ok(name: str) -> Column:
-        return F.coalesce(_type_of(name).isin("STRING", "VOID"), F.lit(True))
 
-    valid = (
-        F.col(_WRAPPED_FIELD).isNotNull()
-        & F.coalesce(one_object, F.lit(False))
-        & F.coalesce(_type_of("activityType") == "STRING", F.lit(False))
-        & F.coalesce(_type_of("timestamp") == "BIGINT", F.lit(False))
-        & id_ok("userId")
-        & id_ok("sessionId")
-    )
-    return prepare, valid
 
+def valid_events_only(value_col: str = "value") -> Column:
+    """Generator expression: the parsed event of a valid message, nothing otherwise.
 
-def event_fields() -> list[Column]:
-    """The four typed event fields, read from the ``_parsed`` column."""
-    return [
-        _text("userId").alias("userId"),
-        _text("sessionId").alias("sessionId"),
-        _text("activityType").alias("activityType"),
-        F.expr(f"variant_get({_WRAPPED_FIELD}, '$[0].timestamp', 'bigint')").alias("timestamp"),
-    ]
+    Used with ``select(..., valid_events_only())``; as a generator it keeps
+    the parse in one place (filters are not copied into it).
+    """
+    return F.inline(F.filter(F.array(parsed_event(value_col)), lambda e: e["valid"]))

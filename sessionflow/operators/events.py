@@ -12,11 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.parsing import event_fields, parsed_event_columns
+from sessionflow.functions.parsing import parsed_event, valid_events_only
 from sessionflow.functions.status import batch_of
 from sessionflow.schemas import RECORD_KEY
 from sessionflow.settings import BATCH_MS, DEFAULT_TOPICS
-from sessionflow.sources.messages import RECORD_COLUMNS, subscribe
+from sessionflow.sources.messages import RECORD_COLUMNS, spread_narrow_input, subscribe
 
 EVENT_COLUMNS = ["userId", "sessionId", "activityType", "timestamp"]
 EVENT_ORDER = ["timestamp", "ingest_ts", "topic", "kpartition", "koffset"]
@@ -28,12 +28,10 @@ def with_validity(records: DataFrame, value_col: str = "value") -> DataFrame:
 
     Invalid and null values get ``valid = false``; no message can fail the job.
     """
-    prepare, valid = parsed_event_columns(value_col)
-    fields = event_fields()
-    return (
-        records.select("*", *prepare)
-        .select("*", valid.alias("valid"), *fields)
-        .drop("_parsed")
+    parsed = spread_narrow_input(records).select("*", parsed_event(value_col).alias("_event"))
+    return parsed.select(
+        *[c for c in parsed.columns if c != "_event"],
+        *[F.col(f"_event.{name}").alias(name) for name in ["valid", *EVENT_COLUMNS]],
     )
 
 
@@ -48,8 +46,8 @@ def parse_events(
     this avoids a shuffle on the record key.  Columns: the four event fields,
     the record identity, ``ingest_ts`` and ``batchId``.
     """
-    recs = subscribe(messages, topics).select(*RECORD_COLUMNS)
-    parsed = with_validity(recs).where("valid")
+    recs = spread_narrow_input(subscribe(messages, topics).select(*RECORD_COLUMNS))
+    parsed = recs.select(*RECORD_COLUMNS, valid_events_only())
     return parsed.select(
         *EVENT_COLUMNS,
         *RECORD_KEY,
@@ -76,13 +74,11 @@ def rejected_messages(
     messages: DataFrame, topics: Iterable[str] | None = DEFAULT_TOPICS
 ) -> DataFrame:
     """Records of the listed topics that the parser drops, null values included."""
-    recs = subscribe(messages, topics).select(*RECORD_COLUMNS)
-    return (
-        with_validity(recs)
-        .where(~F.col("valid"))
-        .select(*RECORD_COLUMNS)
-        .dropDuplicates(RECORD_KEY)
-    )
+    recs = spread_narrow_input(subscribe(messages, topics).select(*RECORD_COLUMNS))
+    # A generator keeps the parse out of any pushed-down filter (one parse per row).
+    record = F.struct(*RECORD_COLUMNS, parsed_event("value")["valid"].alias("_valid"))
+    dropped = recs.select(F.inline(F.filter(F.array(record), lambda r: ~r["_valid"])))
+    return dropped.select(*RECORD_COLUMNS).dropDuplicates(RECORD_KEY)
 
 
 def archive_events(archive: DataFrame) -> DataFrame:

@@ -83,6 +83,23 @@ def read_kafka_stream(
     )
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than the cluster has cores.
+
+    Parsing JSON is the costliest per-row step.  A large log is read by
+    thousands of tasks and is left alone; a log stored as one or two row
+    groups would otherwise be parsed by one or two tasks, so it is spread
+    round-robin first.  Streaming inputs are left as they arrive.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def subscribe(messages: DataFrame, topics: Iterable[str] | None = DEFAULT_TOPICS) -> DataFrame:
     """Records of the listed topics (all topics when ``topics`` is None).
 
