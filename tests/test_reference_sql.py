@@ -15,13 +15,19 @@ from sessionflow.plans.reference_sql import available, reference_sql
 from sessionflow.streaming import jobs as stream_jobs
 from tests.oracle import diff
 
-JOBS = {
-    **{name: getattr(messages, name) for name in dir(messages) if name in available()},
-    **{name: getattr(backfill, name) for name in dir(backfill) if name in available()},
-    **{name: getattr(archive, name) for name in dir(archive) if name in available()},
-    **{name: getattr(snapshots, name) for name in dir(snapshots) if name in available()},
-    **{name: getattr(upsert, name) for name in dir(upsert) if name in available()},
-}
+
+def _jobs_of(module) -> dict:
+    """Jobs defined in ``module`` (not names it imports) that have reference SQL."""
+    return {
+        name: fn
+        for name, fn in vars(module).items()
+        if name in available() and getattr(fn, "__module__", None) == module.__name__
+    }
+
+
+JOBS = {}
+for _module in (messages, backfill, archive, snapshots, upsert):
+    JOBS.update(_jobs_of(_module))
 STREAMED = {
     "stream_sessions_table": stream_jobs.stream_sessions_table,
     "stream_activity_table": stream_jobs.stream_activity_table,
