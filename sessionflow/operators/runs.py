@@ -17,6 +17,10 @@ and one monitor session can hold a tenth of all rows.  This operator instead:
    partition count (never by the data), so it is broadcast;
 4. joins the fixes back and keeps one row per run.
 
+The fragments are written once (a reliable checkpoint in the shared folder
+named by ``spark.checkpoint.dir``) because both the edge table and the final
+join read them; the sweep therefore runs eagerly when the operator is called.
+
 Exact duplicates (same key and full order key, i.e. redelivered copies) are
 adjacent after the sort and land in the same partition, so the sweep skips
 them for free.
@@ -38,7 +42,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionflow.settings import sweep_partitions
+from sessionflow.settings import ensure_checkpoint_dir, sweep_partitions
 
 # Positions are pid * _POS_STRIDE + fragment index within the partition.
 _POS_STRIDE = 1 << 40
@@ -315,7 +319,12 @@ def coalesce_runs(
         T.StructField(n, schema[n].dataType, True) for n in carry_names
     ]
     frag_schema = _fragment_schema(carry_fields, schema["_k"].dataType, schema["_t"].dataType)
-    frags = ranged.mapInPandas(_make_sweep(order_names, carry_names), frag_schema)
+    # The fragments feed both the edge table and the final join: write them
+    # once to the shared checkpoint folder (this also cuts the lineage).
+    ensure_checkpoint_dir(spark)
+    frags = ranged.mapInPandas(_make_sweep(order_names, carry_names), frag_schema).checkpoint(
+        eager=True
+    )
 
     fix_schema = T.StructType(
         [

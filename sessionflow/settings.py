@@ -48,3 +48,10 @@ def sweep_partitions(spark: SparkSession, requested: int | None = None) -> int:
     """Partition count for an ordered sweep: requested, else shuffle partitions."""
     n = requested or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(1, min(n, MAX_SWEEP_PARTITIONS))
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder if it is not set yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
