@@ -96,3 +96,26 @@ def archive_stream_replay(
     )
     job.run_available(stream)
     return job.published(spark, "sessions")
+
+
+def idle_expiry_stream(spark: SparkSession, data_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Replay the stored log through the idle-expiry stream; returns the notices."""
+    from sessionflow.operators.events import parse_events
+    from sessionflow.streaming.expiry import idle_expiry_notices
+
+    root = scratch_path(spark, "idle-expiry")
+    stream = read_message_files_stream(spark, table_path(data_dir, "event_messages"))
+    notices = idle_expiry_notices(parse_events(stream), timeout_ms)
+    query = (
+        notices.writeStream.format("parquet")
+        .option("path", f"{root}/notices")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.schema(
+        "sessionId string, userId string, endTime long, expiredAt long"
+    ).parquet(f"{root}/notices")
