@@ -10,7 +10,8 @@ micro-batch, inside ``foreachBatch``:
 4. recomputes activity runs for the sessions the batch touched, from their
    full event history -- so very late events land where they belong --
    and carries every other session's intervals over;
-5. publishes both tables from that same epoch, by column name.
+5. publishes both tables from that same epoch, by column name;
+6. optionally appends the touched sessions' updated rows to a change feed.
 
 Every folder written is named by the epoch id, so a micro-batch that is
 retried after a failure, or redone after a restart, rewrites exactly the
@@ -25,19 +26,77 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.operators.activities import event_runs
 from sessionflow.operators.events import EVENT_ORDER, parse_events
-from sessionflow.operators.sessions import finalize_sessions, fold_states, session_state
+from sessionflow.functions.status import session_status
+from sessionflow.operators.sessions import (
+    batch_summaries,
+    finalize_sessions,
+    fold_states,
+    session_state,
+)
 from sessionflow.operators.timelines import nest_timelines
 from sessionflow.schemas import ACTIVITY_COLUMNS
 from sessionflow.settings import BATCH_MS, DEFAULT_TOPICS, TIMEOUT_MS
 from sessionflow.sources import tables
 
 
+def session_changes(
+    events: DataFrame,
+    previous_state: DataFrame | None,
+    order: Sequence[str],
+    timeout_ms: int,
+    batch_ms: int,
+) -> DataFrame:
+    """Change-feed rows: per (batch, session) in ``events``, the updated session.
+
+    Bounds run over the session's batches so far (earlier micro-batches come
+    in through ``previous_state``); user and marker are the batch's own, and
+    status is judged at the end of that batch, ``(batchId + 1) * batch_ms``.
+    """
+    per_batch = batch_summaries(events, "batchId", order)
+    upto = (
+        Window.partitionBy("sessionId")
+        .orderBy("batchId")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    rows = per_batch.select(
+        "batchId",
+        "sessionId",
+        F.min("startTime").over(upto).alias("startTime"),
+        F.max("endTime").over(upto).alias("endTime"),
+        (F.col("status") == "end").alias("_marker"),
+        "userId",
+    )
+    if previous_state is not None:
+        prev = previous_state.select(
+            F.col("sessionId").alias("_sid"),
+            F.col("startTime").alias("_ps"),
+            F.col("endTime").alias("_pe"),
+        )
+        rows = rows.join(prev, rows["sessionId"].eqNullSafe(prev["_sid"]), "left").select(
+            "batchId",
+            "sessionId",
+            F.least("startTime", "_ps").alias("startTime"),
+            F.greatest("endTime", "_pe").alias("endTime"),
+            "_marker",
+            "userId",
+        )
+    clock = (F.col("batchId") + 1) * F.lit(batch_ms)
+    return rows.select(
+        "batchId",
+        "startTime",
+        "sessionId",
+        "endTime",
+        session_status(F.col("_marker"), F.col("endTime"), clock, timeout_ms).alias("status"),
+        "userId",
+    )
+
+
 def live_clock() -> Column:
     """The wall clock at the time a micro-batch runs, in epoch ms."""
     return F.unix_millis(F.current_timestamp())
@@ -62,6 +121,7 @@ class SessionTablesJob:
     timelines_table: str | None = None
     order: Sequence[str] = tuple(EVENT_ORDER)
     to_events: Callable[[DataFrame], DataFrame] | None = None
+    change_feed: bool = False
 
     def __post_init__(self) -> None:
         # Folder of each table's latest publish, filled in by process().
@@ -99,6 +159,11 @@ class SessionTablesJob:
         state.write.mode("overwrite").parquet(self._dir("state", epoch_id))
         state = spark.read.parquet(self._dir("state", epoch_id))
 
+        if self.change_feed:
+            previous = spark.read.parquet(self._dir("state", epoch_id - 1)) if epoch_id > 0 else None
+            changes = session_changes(fresh, previous, self.order, self.timeout_ms, self.batch_ms)
+            changes.write.mode("overwrite").parquet(self._dir("changes", epoch_id))
+
         # 3. runs of the touched sessions, from their whole history
         touched = fresh.select(F.col("sessionId").alias("_sid")).distinct()
         history = (
@@ -158,6 +223,10 @@ class SessionTablesJob:
 
     # ------------------------------------------------------------ output ---
 
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The change feed appended so far (one folder per micro-batch)."""
+        return spark.read.parquet(f"{self.root}/changes").drop("epoch")
+
     def published(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as this job last published it (its folder, not the catalog)."""
         folder = self.published_folders.get(table)

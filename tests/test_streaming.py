@@ -14,6 +14,13 @@ from sessionflow.streaming.pipeline import SessionTablesJob
 AS_OF = 10_000
 
 
+def batch_session_updates(events):
+    """The change feed computed in one batch over all events."""
+    from sessionflow.streaming.pipeline import session_changes
+
+    return session_changes(events, None, ["timestamp", "ingest_ts", "topic", "kpartition", "koffset"], 60_000, 5_000)
+
+
 def message_rows():
     # Made-up messages for the test: two sessions, a late event, a copy, junk.
     rows = []
@@ -57,7 +64,9 @@ def test_stream_with_restarts_equals_batch(spark):
     for i in range(3):
         staged = spark.read.parquet(os.path.join(scratch, "staged", f"delivery-{i}"))
         staged.write.parquet(os.path.join(incoming, f"delivery-{i}"))
-        job = SessionTablesJob(root=root, as_of_ms=AS_OF, timelines_table="timelines")
+        job = SessionTablesJob(
+            root=root, as_of_ms=AS_OF, timelines_table="timelines", change_feed=True
+        )
         job.run_available(read_message_files_stream(spark, os.path.join(incoming, "*")))
 
     events = parse_events(all_messages)
@@ -66,6 +75,10 @@ def test_stream_with_restarts_equals_batch(spark):
     assert sorted(job.published(spark, "sessions").collect()) == want_sessions
     assert sorted(job.published(spark, "sessionevents").collect()) == want_intervals
 
+    feed = sorted(job.changes(spark).collect())
+    want_feed = sorted(batch_session_updates(events).collect())
+    assert feed == want_feed
+
     sessions = {r.sessionId: r for r in job.published(spark, "sessions").collect()}
     # the late event of a session reopened after its 'end' batch keeps it active
     assert sessions["a"].status == "active"
