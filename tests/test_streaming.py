@@ -106,3 +106,30 @@ def test_redoing_an_epoch_is_idempotent(spark):
     first = sorted(job.published(spark, "sessions").collect())
     job.process(batch, 0)  # the same epoch again, as after a crash before commit
     assert sorted(job.published(spark, "sessions").collect()) == first
+
+
+def test_validity_counts_while_streaming_equal_batch(spark, data_dir):
+    from sessionflow.operators.quality import batch_validity_counts
+    from sessionflow.sources.messages import read_message_log
+    from sessionflow.streaming.feeds import batch_validity_stream
+
+    path = os.path.join(data_dir, "odd", "event_messages.parquet")
+    scratch = tempfile.mkdtemp(prefix="validity-")
+    stream = batch_validity_stream(read_message_files_stream(spark, path))
+    query = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", os.path.join(scratch, "out"))
+        .option("checkpointLocation", os.path.join(scratch, "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    got = spark.read.parquet(os.path.join(scratch, "out"))
+    want = batch_validity_counts(read_message_log(spark, path))
+    # batches within the allowed lateness of the newest record stay open
+    newest_ms = read_message_log(spark, path).selectExpr("max(unix_millis(ingest_ts))").first()[0]
+    closed = want.where(f"(batchId + 1) * 5000 <= {newest_ms - 60_000}")
+    got_rows, want_rows = set(got.collect()), set(want.collect())
+    assert got_rows <= want_rows
+    assert set(closed.collect()) <= got_rows
