@@ -23,17 +23,31 @@ from sessionflow.schemas import ACTIVITY_COLUMNS
 NEW_SIDE, OLD_SIDE = 0, 1
 
 
-def event_runs(events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Runs of events with interval bounds, counts, previous type and position."""
-    return coalesce_runs(
+def event_runs(
+    events: DataFrame, order: Sequence[str] = EVENT_ORDER, with_start_key: bool = False
+) -> DataFrame:
+    """Runs of events with interval bounds, counts, previous type and position.
+
+    With ``with_start_key`` each run also carries ``startKey``, the full
+    order key of its first event (a struct), which orders runs within a
+    session across separate computations.
+    """
+    order = list(order)
+    carry = ["userId", *order] if with_start_key else ["userId"]
+    runs = coalesce_runs(
         events,
         key="sessionId",
         order=order,
         type_col="activityType",
         start_col="timestamp",
         end_col="timestamp",
-        carry=["userId"],
+        carry=carry,
     )
+    if not with_start_key:
+        return runs
+    start_key = F.struct(*[F.col(c) for c in order]).alias("startKey")
+    kept = [c for c in runs.columns if c not in order or c in ("userId",)]
+    return runs.select(*kept, start_key)
 
 
 def activity_intervals(events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:

@@ -7,9 +7,10 @@ micro-batch, inside ``foreachBatch``:
 2. appends the batch's events to an event log (one folder per epoch);
 3. folds the batch into the session state of the previous epoch
    (associative min/max state, see :mod:`sessionflow.operators.sessions`);
-4. recomputes activity runs for the sessions the batch touched, from their
-   full event history -- so very late events land where they belong --
-   and carries every other session's intervals over;
+4. recomputes activity runs for the sessions the batch touched, from the
+   last stored run that new events cannot change (so very late events land
+   where they belong without re-reading whole histories), and carries every
+   other interval over;
 5. publishes both tables from that same epoch, by column name;
 6. optionally appends the touched sessions' updated rows to a change feed.
 
@@ -164,22 +165,8 @@ class SessionTablesJob:
             changes = session_changes(fresh, previous, self.order, self.timeout_ms, self.batch_ms)
             changes.write.mode("overwrite").parquet(self._dir("changes", epoch_id))
 
-        # 3. runs of the touched sessions, from their whole history
-        touched = fresh.select(F.col("sessionId").alias("_sid")).distinct()
-        history = (
-            spark.read.parquet(f"{self.root}/log")
-            .where(F.col("epoch") <= F.lit(epoch_id))
-            .drop("epoch")
-        )
-        same_session = history["sessionId"].eqNullSafe(touched["_sid"])
-        history = history.join(touched, same_session, "left_semi")
-        runs = event_runs(history, self.order).select(*ACTIVITY_COLUMNS, "run_pos")
-        if epoch_id > 0:
-            before = spark.read.parquet(self._dir("intervals", epoch_id - 1))
-            kept = before.join(touched, before["sessionId"].eqNullSafe(touched["_sid"]), "left_anti")
-            runs = kept.unionByName(runs)
-        runs.write.mode("overwrite").parquet(self._dir("intervals", epoch_id))
-        intervals = spark.read.parquet(self._dir("intervals", epoch_id))
+        # 3. runs of the touched sessions, recomputed from a safe anchor on
+        intervals = self._update_intervals(spark, fresh, epoch_id)
 
         # 4. both tables from the same epoch
         sessions = finalize_sessions(state, self._clock(), self.timeout_ms)
@@ -192,9 +179,72 @@ class SessionTablesJob:
         )
         if self.timelines_table:
             self.published_folders[self.timelines_table] = tables.publish_timelines(
-                nest_timelines(sessions, intervals), out, self.timelines_table, epoch_id
+                nest_timelines(sessions, intervals, "startKey"), out, self.timelines_table, epoch_id
             )
 
+    def _update_intervals(self, spark: SparkSession, fresh: DataFrame, epoch_id: int) -> DataFrame:
+        """Intervals after this epoch, recomputing only what new events can change.
+
+        For a touched session, new events can only alter runs from the last
+        stored run starting before its earliest new event (the anchor) on:
+        earlier runs keep their rows, and events before the anchor are not
+        read again.  Sessions without an anchor (new, or a late event before
+        their first run) are recomputed whole.  A scalar lower bound on event
+        time lets the parquet reader skip log files that hold only older events.
+        """
+        order = list(self.order)
+        key = F.struct(*[F.col(c) for c in order])
+        log = (
+            spark.read.parquet(f"{self.root}/log")
+            .where(F.col("epoch") <= F.lit(epoch_id))
+            .drop("epoch")
+        )
+        if epoch_id == 0:
+            history, kept = log, None
+        else:
+            before = spark.read.parquet(self._dir("intervals", epoch_id - 1))
+            earliest = fresh.groupBy(F.col("sessionId").alias("_sid")).agg(
+                F.min(key).alias("_kmin")
+            )
+            pairs = before.join(earliest, before["sessionId"].eqNullSafe(earliest["_sid"]))
+            anchors = (
+                pairs.where(F.col("startKey") < F.col("_kmin"))
+                .groupBy(F.col("_sid").alias("_asid"))
+                .agg(F.max("startKey").alias("_anchor"))
+            )
+            touched = earliest.join(
+                anchors, earliest["_sid"].eqNullSafe(anchors["_asid"]), "left"
+            ).select("_sid", "_anchor")
+            kept = self._untouched_or_before_anchor(before, touched)
+            bound = touched.agg(
+                F.min("_anchor.timestamp").alias("lo"),
+                F.max(F.col("_anchor").isNull().cast("int")).alias("whole"),
+            ).first()
+            if bound["whole"] == 0 and bound["lo"] is not None:
+                log = log.where(F.col("timestamp") >= F.lit(bound["lo"]))
+            history = (
+                log.join(touched, log["sessionId"].eqNullSafe(touched["_sid"]))
+                .where(F.col("_anchor").isNull() | (key >= F.col("_anchor")))
+                .select(*log.columns)
+            )
+        runs = event_runs(history, order, with_start_key=True).select(*ACTIVITY_COLUMNS, "startKey")
+        merged = runs if kept is None else kept.select(*ACTIVITY_COLUMNS, "startKey").unionByName(runs)
+        merged.write.mode("overwrite").parquet(self._dir("intervals", epoch_id))
+        return spark.read.parquet(self._dir("intervals", epoch_id))
+
+    @staticmethod
+    def _untouched_or_before_anchor(before: DataFrame, touched: DataFrame) -> DataFrame:
+        """Stored intervals that stay: untouched sessions, and runs before an anchor."""
+        flagged = before.join(
+            touched.select(F.col("_sid"), F.col("_anchor"), F.lit(True).alias("_touched")),
+            before["sessionId"].eqNullSafe(F.col("_sid")),
+            "left",
+        )
+        stays = F.col("_touched").isNull() | (
+            F.col("_anchor").isNotNull() & (F.col("startKey") < F.col("_anchor"))
+        )
+        return flagged.where(stays).select(*before.columns)
+
     # ------------------------------------------------------------- query ---
 
     def start(

@@ -133,3 +133,40 @@ def test_validity_counts_while_streaming_equal_batch(spark, data_dir):
     got_rows, want_rows = set(got.collect()), set(want.collect())
     assert got_rows <= want_rows
     assert set(closed.collect()) <= got_rows
+
+
+def test_incremental_intervals_equal_batch_on_odd_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from sessionflow.operators.timelines import nest_timelines
+    from sessionflow.sources.messages import read_message_log
+
+    path = os.path.join(data_dir, "odd", "event_messages.parquet")
+    msgs = read_message_log(spark, path)
+    scratch = tempfile.mkdtemp(prefix="incremental-")
+    incoming = os.path.join(scratch, "incoming")
+    cuts = msgs.select(F.unix_micros("ingest_ts").alias("us")).approxQuantile("us", [0.2, 0.4, 0.6, 0.8], 0.0)
+    bounds = [None, *cuts, None]
+    root = os.path.join(scratch, "job")
+    for i in range(5):
+        part = msgs
+        if bounds[i] is not None:
+            part = part.where(F.unix_micros("ingest_ts") > F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.where(F.unix_micros("ingest_ts") <= F.lit(bounds[i + 1]))
+        part.coalesce(1).write.parquet(os.path.join(incoming, f"d{i}"))
+        job = SessionTablesJob(root=root, as_of_ms=AS_OF, timelines_table="timelines")
+        job.run_available(read_message_files_stream(spark, os.path.join(incoming, "*")))
+
+    events = parse_events(msgs)
+    want = activity_intervals(events)
+    from sessionflow.operators.activities import event_runs
+    from tests.oracle import normalized
+
+    got_iv = normalized(job.published(spark, "sessionevents").collect())
+    assert got_iv == normalized(want.collect())
+
+    sessions = sessions_from_events(events, AS_OF, 60_000)
+    want_tl = nest_timelines(sessions, event_runs(events))
+    got_tl = normalized(job.published(spark, "timelines").collect())
+    assert got_tl == normalized(want_tl.collect())
