@@ -23,6 +23,17 @@ from sessionflow.schemas import ACTIVITY_COLUMNS
 NEW_SIDE, OLD_SIDE = 0, 1
 
 
+def seed_activities(events: DataFrame) -> DataFrame:
+    """Each event as a zero-length interval (start = end = its time)."""
+    return events.select(
+        "activityType",
+        F.col("timestamp").alias("endTime"),
+        "sessionId",
+        F.col("timestamp").alias("startTime"),
+        "userId",
+    )
+
+
 def event_runs(
     events: DataFrame, order: Sequence[str] = EVENT_ORDER, with_start_key: bool = False
 ) -> DataFrame:

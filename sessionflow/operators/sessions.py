@@ -69,6 +69,19 @@ def _flatten_state(df: DataFrame, *group: str) -> DataFrame:
     )
 
 
+def seed_sessions(events: DataFrame) -> DataFrame:
+    """Each event as a one-event session row: start = end = its time."""
+    from sessionflow.functions.status import event_status
+
+    return events.select(
+        F.col("timestamp").alias("startTime"),
+        "sessionId",
+        F.col("timestamp").alias("endTime"),
+        event_status(F.col("activityType")).alias("status"),
+        "userId",
+    )
+
+
 def session_state(
     events: DataFrame,
     batch_col: str = "batchId",
