@@ -34,10 +34,12 @@ previous run's type in the key, carried columns of the first item, and
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +49,10 @@ from sessionflow.settings import ensure_checkpoint_dir, sweep_partitions
 # Positions are pid * _POS_STRIDE + fragment index within the partition.
 _POS_STRIDE = 1 << 40
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _null_safe_eq(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     a_na = pd.isna(a)

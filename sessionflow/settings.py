@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,15 +28,19 @@ MAX_SWEEP_PARTITIONS = 100_000
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state, from ``spark.checkpoint.dir``.
 
-    The cluster names this folder; the library never invents a machine-local
-    one.  It raises when the setting is missing so jobs cannot silently write
-    state somewhere executors cannot see.
+    The cluster names this folder.  Only a local-mode session (one machine,
+    so a local folder is shared by every executor) gets a fresh temporary
+    folder when the setting is missing; on a cluster a missing setting is an
+    error, so state is never written where other executors cannot see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        root = tempfile.mkdtemp(prefix="sessionflow-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -11,9 +11,11 @@ checkpointed state and survive restarts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +29,10 @@ _STATE_SCHEMA = (
     "notified boolean"
 )
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _notice(session, user, end: int, timeout_ms: int) -> pd.DataFrame:
     return pd.DataFrame(
