@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.status import floor_div, is_end_marker, utc_day
+from sessionflow.operators.events import distinct_events
 
 
 def _sessions_incl_null(col: str = "sessionId") -> Column:
@@ -33,9 +34,13 @@ def multi_user_sessions(events: DataFrame) -> DataFrame:
 
 
 def null_session_pool(events: DataFrame) -> DataFrame:
-    """Per topic, the events without a session id."""
+    """Per topic, the events without a session id (copies counted once).
+
+    Copies are identical, so the filter runs first and only the few
+    id-less events are de-duplicated.
+    """
     return (
-        events.where(F.col("sessionId").isNull())
+        distinct_events(events.where(F.col("sessionId").isNull()))
         .groupBy("topic")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -111,7 +116,7 @@ def near_end_markers(events: DataFrame) -> DataFrame:
     trimmed = F.regexp_replace(F.col("activityType"), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
     looks = F.lower(trimmed) == F.lit("end")
     return (
-        events.where(looks & ~is_end_marker(F.col("activityType")))
+        distinct_events(events.where(looks & ~is_end_marker(F.col("activityType"))))
         .groupBy("activityType")
         .agg(F.count(F.lit(1)).alias("events"), _sessions_incl_null().alias("sessions"))
     )
@@ -131,7 +136,11 @@ def ordered_event_lists(events: DataFrame) -> DataFrame:
 
 
 def late_events(events: DataFrame) -> DataFrame:
-    """Events older than something their session delivered in an earlier batch."""
+    """Events older than something their session delivered in an earlier batch.
+
+    Per-batch maxima ignore copies, so copies are only removed from the
+    (few) late events at the end instead of from every event up front.
+    """
     per_batch = events.groupBy("sessionId", "batchId").agg(F.max("timestamp").alias("_bmax"))
     before = Window.partitionBy("sessionId").orderBy("batchId").rowsBetween(
         Window.unboundedPreceding, -1
@@ -145,7 +154,7 @@ def late_events(events: DataFrame) -> DataFrame:
         seen,
         events["sessionId"].eqNullSafe(seen["_sid"]) & (events["batchId"] == seen["_bid"]),
     )
-    return joined.where(F.col("timestamp") < F.col("_seen")).select(
+    late = joined.where(F.col("timestamp") < F.col("_seen")).select(
         "topic",
         "kpartition",
         "koffset",
@@ -154,6 +163,7 @@ def late_events(events: DataFrame) -> DataFrame:
         "timestamp",
         (F.col("_seen") - F.col("timestamp")).alias("lateness_ms"),
     )
+    return distinct_events(late)
 
 
 def reopened_sessions(events: DataFrame) -> DataFrame:

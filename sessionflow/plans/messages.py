@@ -83,7 +83,7 @@ def multi_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_session_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.null_session_pool(unique_events(spark, data_dir))
+    return reports.null_session_pool(events(spark, data_dir))
 
 
 def heaviest_sessions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -108,7 +108,7 @@ def distinct_users_by_day_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def near_end_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.near_end_markers(unique_events(spark, data_dir))
+    return reports.near_end_markers(events(spark, data_dir))
 
 
 def ordered_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def ordered_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_events(unique_events(spark, data_dir))
+    return reports.late_events(events(spark, data_dir))
 
 
 def reopened_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
