@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.status import floor_div, is_end_marker, utc_day
+from sessionflow.functions.status import epoch_ms, floor_div, is_end_marker, utc_day
 from sessionflow.operators.events import distinct_events
 
 
@@ -65,7 +65,7 @@ def heaviest_sessions(events: DataFrame, k: int = 10) -> DataFrame:
 
 def ingest_lag_quantiles(events: DataFrame, accuracy: int = 20_000) -> DataFrame:
     """Per topic: exact event count and approximate p50/p95/p99 of ingest lag."""
-    lag = floor_div(F.unix_micros("ingest_ts"), 1000) - F.col("timestamp")
+    lag = epoch_ms(F.col("ingest_ts")) - F.col("timestamp")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     agg = events.groupBy("topic").agg(F.count(F.lit(1)).alias("events"), q.alias("_q"))
     return agg.select(

@@ -68,6 +68,3 @@ TIMELINE = T.StructType(
     SESSION.fields + [T.StructField("activityDurationList", T.ArrayType(ACTIVITY))]
 )
 TIMELINE_COLUMNS = [f.name for f in TIMELINE.fields]
-
-SESSION_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SESSION.fields)
-ACTIVITY_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACTIVITY.fields)

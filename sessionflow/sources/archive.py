@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionflow.schemas import ACTIVITY, ARCHIVE, SESSION, TIMELINE
 
@@ -13,11 +12,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE).parquet(path)
 
 
-def usable_archive(archive: DataFrame) -> DataFrame:
-    """Archive rows the session rules can use: type and time present."""
-    return archive.where(F.col("activityType").isNotNull() & F.col("timestamp").isNotNull())
-
-
 def read_session_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SESSION).parquet(path)
 

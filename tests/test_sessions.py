@@ -90,3 +90,14 @@ def test_copies_change_nothing(spark):
     assert sorted(activity_intervals(once, order).collect()) == sorted(
         activity_intervals(twice, order).collect()
     )
+
+
+def test_seeds_are_one_event_sessions_and_zero_length_intervals(spark):
+    from sessionflow.operators.activities import seed_activities
+    from sessionflow.operators.sessions import seed_sessions, session_columns
+
+    events = frame(spark, parse_case("view@5 end@7"))
+    seeds = sorted(tuple(r) for r in session_columns(seed_sessions(events)).collect())
+    assert seeds == [(5, "s1", 5, "active", "u1"), (7, "s1", 7, "end", "u1")]
+    ivs = sorted(tuple(r) for r in seed_activities(events).collect())
+    assert ivs == [("end", 7, "s1", 7, "u1"), ("view", 5, "s1", 5, "u1")]

@@ -28,3 +28,23 @@ def test_publish_replaces_previous_rows(spark):
     tables.publish_activities(a, root, "t_events")
     tables.publish_activities(b, root, "t_events")
     assert [r.activityType for r in spark.table("t_events").collect()] == ["click"]
+
+
+def test_tables_are_created_once_with_their_columns(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    tables.ensure_tables(spark, root, sessions="t_new_sessions", activities="t_new_events")
+    tables.ensure_tables(spark, root, sessions="t_new_sessions", activities="t_new_events")
+    assert spark.table("t_new_sessions").columns == ["startTime", "sessionId", "endTime", "status", "userId"]
+    assert spark.table("t_new_events").columns == ["activityType", "endTime", "sessionId", "startTime", "userId"]
+
+
+def test_repaired_sessions_are_written_in_order(spark, data_dir):
+    import os
+
+    from sessionflow.plans.snapshots import publish_repaired_sessions
+
+    root = tempfile.mkdtemp(prefix="tables-")
+    folder = publish_repaired_sessions(spark, os.path.join(data_dir, "odd"), root)
+    stored = spark.read.parquet(folder)
+    assert stored.where("startTime > endTime").count() == 0
+    assert stored.count() == spark.read.parquet(os.path.join(data_dir, "odd", "session_snapshot.parquet")).count()
