@@ -315,8 +315,13 @@ def coalesce_runs(
     )
     sort_cols = ["_k", *order_names]
     nparts = sweep_partitions(spark, partitions)
+    by_range = (
+        narrow.repartitionByRange(*sort_cols)
+        if nparts is None
+        else narrow.repartitionByRange(nparts, *sort_cols)
+    )
     ranged = (
-        narrow.repartitionByRange(nparts, *sort_cols)
+        by_range
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
@@ -348,7 +353,8 @@ def coalesce_runs(
         "_pid", "_fidx", "_k", "_t", "_first_s", "_last_e", "_n", "_next_s", "_next_same",
         "_is_first", "_is_last",
     )
-    # One group holding at most 2 x nparts rows: bounded by the partition count.
+    # One group holding at most 2 rows per range partition: bounded by the
+    # configured partition count (never more than MAX_SWEEP_PARTITIONS).
     fixes = edges.groupBy(F.lit(0).alias("_one")).applyInPandas(_make_stitch(), fix_schema)
 
     joined = frags.join(F.broadcast(fixes), ["_pid", "_fidx"], "left")

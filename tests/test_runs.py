@@ -85,3 +85,35 @@ def test_run_positions_order_runs(spark):
             assert a.endTime == b.startTime
             assert a.t != b.t
             assert b.prevType == a.t
+
+
+def test_runs_with_adaptively_merged_ranges(spark):
+    """Ranges merged by adaptive execution stay ordered; results are unchanged."""
+    items = make_items(17, 600)
+    df = spark.createDataFrame(
+        [(k, o[0], o[1], t, s, e, c) for k, o, t, s, e, c in items],
+        "k string, ts long, seq long, t string, s long, e long, c string",
+    )
+    conf = spark.conf
+    saved = {
+        k: conf.get(k, None)
+        for k in ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    }
+    conf.set("spark.sql.shuffle.partitions", "40")
+    conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        got = coalesce_runs(df, "k", ["ts", "seq"], "t", "s", "e", carry=["c"])
+        rows = sorted(
+            (
+                (r.k, r.t, r.startTime, r.endTime, r.runEnd, r.items, r.prevType, r.c)
+                for r in got.collect()
+            ),
+            key=repr,
+        )
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                conf.unset(k)
+            else:
+                conf.set(k, v)
+    assert rows == brute_runs(items)
