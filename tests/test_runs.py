@@ -117,3 +117,26 @@ def test_runs_with_adaptively_merged_ranges(spark):
             else:
                 conf.set(k, v)
     assert rows == brute_runs(items)
+
+
+def test_a_hot_key_is_spread_over_many_partitions(spark):
+    """One key with over a third of the items is cut by several tasks."""
+    rnd = random.Random(5)
+    items = []
+    for i in range(3000):
+        hot = i % 5 < 2
+        key = "hot" if hot else f"k{rnd.randrange(200)}"
+        t = rnd.choice(["view", "click"])
+        items.append((key, (i, i), t, i, i, "u"))
+    df = spark.createDataFrame(
+        [(k, o[0], o[1], t, s, e, c) for k, o, t, s, e, c in items],
+        "k string, ts long, seq long, t string, s long, e long, c string",
+    )
+    runs = coalesce_runs(df, "k", ["ts", "seq"], "t", "s", "e", partitions=8).collect()
+    hot_partitions = {r.run_pos >> 40 for r in runs if r.k == "hot"}
+    assert len(hot_partitions) >= 3
+    got = sorted(
+        ((r.k, r.t, r.startTime, r.endTime, r.runEnd, r.items, r.prevType, "u") for r in runs),
+        key=repr,
+    )
+    assert got == brute_runs(items)
