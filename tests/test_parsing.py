@@ -6,6 +6,7 @@ import pytest
 
 from sessionflow.operators.events import parse_events, rejected_messages
 
+# Made-up messages for the test: valid ones, then deliberately malformed ones.
 GOOD = [
     ('{"userId":"77","sessionId":"s1","activityType":"view","timestamp":1494583726601}',
      ("77", "s1", "view", 1494583726601)),
