@@ -65,3 +65,25 @@ def expire_timelines(timelines: DataFrame, as_of_ms: int, timeout_ms: int) -> Da
         "userId",
         "activityDurationList",
     ).select(*TIMELINE_COLUMNS)
+
+
+def repair_timeline_headers(timelines: DataFrame) -> DataFrame:
+    """Widen each header to cover its own intervals; flag rows that changed.
+
+    An older merge could lose a session's start, leaving the header's
+    ``startTime`` later than its first interval (and, symmetrically, an end
+    earlier than its last).  The interval list is kept as stored.
+    """
+    starts = F.array_min("activityDurationList.startTime")
+    ends = F.array_max("activityDurationList.endTime")
+    fixed_start = F.least("startTime", starts)
+    fixed_end = F.greatest("endTime", ends)
+    return timelines.select(
+        fixed_start.alias("startTime"),
+        "sessionId",
+        fixed_end.alias("endTime"),
+        "status",
+        "userId",
+        "activityDurationList",
+        ((fixed_start != F.col("startTime")) | (fixed_end != F.col("endTime"))).alias("repaired"),
+    )

@@ -82,6 +82,11 @@ def expire_timelines(
     return timelines.expire_timelines(state, clock, timeout_ms)
 
 
+def repair_timeline_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved timelines whose header covers its whole interval list again."""
+    return timelines.repair_timeline_headers(timeline_state(spark, data_dir))
+
+
 def snapshot_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.snapshot_consistency(
         session_snapshot(spark, data_dir), activity_snapshot(spark, data_dir)
