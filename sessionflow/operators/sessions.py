@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.status import is_end_marker, session_status, timed_out
+from sessionflow.functions.status import event_status, is_end_marker, session_status, timed_out
 from sessionflow.operators.events import EVENT_ORDER
 from sessionflow.schemas import SESSION_COLUMNS
 
@@ -71,8 +71,6 @@ def _flatten_state(df: DataFrame, *group: str) -> DataFrame:
 
 def seed_sessions(events: DataFrame) -> DataFrame:
     """Each event as a one-event session row: start = end = its time."""
-    from sessionflow.functions.status import event_status
-
     return events.select(
         F.col("timestamp").alias("startTime"),
         "sessionId",

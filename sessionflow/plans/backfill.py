@@ -24,7 +24,7 @@ from sessionflow.operators.sessions import (
 from sessionflow.plans.common import log_clock, messages
 from sessionflow.plans.messages import events
 from sessionflow.schemas import ACTIVITY_COLUMNS
-from sessionflow.settings import BATCH_MS, DEFAULT_TOPICS, TIMEOUT_MS
+from sessionflow.settings import BATCH_MS, DEFAULT_TOPICS, TIMEOUT_MS, scratch_path
 from sessionflow.sources import tables
 
 Topics = Iterable[str]
@@ -64,23 +64,19 @@ def backfill_activities(
 
 def publish_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Backfill and replace the sessions table by column name; returns the table."""
-    from sessionflow.settings import scratch_path
-
     root = root or scratch_path(spark, "tables")
     rows = backfill_sessions(spark, data_dir)
     # Columns arrive in alphabetical order on purpose: the write matches names.
-    tables.publish_sessions(rows.select(*sorted(rows.columns)), root)
-    return tables.read_table(spark, "sessions")
+    folder = tables.publish_sessions(rows.select(*sorted(rows.columns)), root)
+    return spark.read.parquet(folder)
 
 
 def publish_activities(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Backfill and replace the sessionevents table by column name; returns it."""
-    from sessionflow.settings import scratch_path
-
     root = root or scratch_path(spark, "tables")
     rows = backfill_activities(spark, data_dir)
-    tables.publish_activities(rows.select(*sorted(rows.columns)), root)
-    return tables.read_table(spark, "sessionevents")
+    folder = tables.publish_activities(rows.select(*sorted(rows.columns)), root)
+    return spark.read.parquet(folder)
 
 
 # ------------------------------------------------------ session reports ---

@@ -21,6 +21,7 @@ from sessionflow.plans.common import (
     timeline_state,
 )
 from sessionflow.schemas import SESSION_COLUMNS, TIMELINE_COLUMNS
+from sessionflow.sources import tables
 from sessionflow.settings import TIMEOUT_MS
 
 
@@ -95,6 +96,5 @@ def snapshot_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_repaired_sessions(spark: SparkSession, data_dir: str, root: str) -> str:
     """Write the repaired snapshot as the sessions table (by column name)."""
-    from sessionflow.sources.tables import publish_sessions
-
-    return publish_sessions(repair_swapped(session_snapshot(spark, data_dir)).select(*SESSION_COLUMNS), root)
+    repaired = repair_swapped(session_snapshot(spark, data_dir)).select(*SESSION_COLUMNS)
+    return tables.publish_sessions(repaired, root)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.operators.events import ARCHIVE_ORDER, archive_events
+from sessionflow.operators.events import ARCHIVE_ORDER, archive_events, parse_events
 from sessionflow.plans.common import archive, archive_clock, log_clock, messages, table_path
 from sessionflow.schemas import ARCHIVE
 from sessionflow.settings import TIMEOUT_MS, scratch_path
 from sessionflow.sources.messages import read_message_files_stream, stream_glob
+from sessionflow.streaming.expiry import idle_expiry_notices
 from sessionflow.streaming.pipeline import SessionTablesJob
 
 
@@ -100,9 +101,6 @@ def archive_stream_replay(
 
 def idle_expiry_stream(spark: SparkSession, data_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """Replay the stored log through the idle-expiry stream; returns the notices."""
-    from sessionflow.operators.events import parse_events
-    from sessionflow.streaming.expiry import idle_expiry_notices
-
     root = scratch_path(spark, "idle-expiry")
     stream = read_message_files_stream(spark, table_path(data_dir, "event_messages"))
     notices = idle_expiry_notices(parse_events(stream), timeout_ms)
