@@ -152,11 +152,16 @@ class SessionTablesJob:
         events.write.mode("overwrite").parquet(self._dir("log", epoch_id))
         fresh = spark.read.parquet(self._dir("log", epoch_id))
 
-        # 2. session state folded with the previous epoch's
+        # 2. session state: only touched sessions are folded; the rest of the
+        #    previous state passes through without a shuffle
         state = session_state(fresh, "batchId", self.order)
         if epoch_id > 0:
             previous = spark.read.parquet(self._dir("state", epoch_id - 1))
-            state = fold_states(previous.unionByName(state))
+            ids = state.select(F.col("sessionId").alias("_sid"))
+            same = previous["sessionId"].eqNullSafe(ids["_sid"])
+            touched_before = previous.join(ids, same, "left_semi")
+            untouched = previous.join(ids, same, "left_anti")
+            state = untouched.unionByName(fold_states(touched_before.unionByName(state)))
         state.write.mode("overwrite").parquet(self._dir("state", epoch_id))
         state = spark.read.parquet(self._dir("state", epoch_id))
 

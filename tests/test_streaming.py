@@ -170,3 +170,25 @@ def test_incremental_intervals_equal_batch_on_odd_tables(spark, data_dir):
     want_tl = nest_timelines(sessions, event_runs(events))
     got_tl = normalized(job.published(spark, "timelines").collect())
     assert got_tl == normalized(want_tl.collect())
+
+
+def test_epochs_without_valid_events(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-empty-")
+    cols = "topic string, kpartition int, koffset long, msg_key string, value string, ts string"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, cols).selectExpr(
+            "topic", "kpartition", "koffset", "msg_key", "value", "timestamp(ts) AS ingest_ts"
+        )
+
+    job = SessionTablesJob(root=os.path.join(scratch, "job"), as_of_ms=10_000, timelines_table="tl")
+    # made-up input: junk, then one event, then a tombstone
+    job.process(batch([("user-activity", 0, 0, None, "junk", "2026-03-02 00:00:01")]), 0)
+    assert job.published(spark, "sessions").count() == 0
+    event = '{"sessionId":"a","activityType":"view","timestamp":5}'
+    job.process(batch([("user-activity", 0, 1, None, event, "2026-03-02 00:00:06")]), 1)
+    job.process(batch([("user-activity", 0, 2, None, None, "2026-03-02 00:00:11")]), 2)
+    rows = job.published(spark, "sessions").collect()
+    assert [(r.sessionId, r.startTime, r.endTime, r.status) for r in rows] == [("a", 5, 5, "active")]
+    assert job.published(spark, "sessionevents").count() == 1
+    assert job.published(spark, "tl").count() == 1
