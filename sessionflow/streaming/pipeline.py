@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.operators.activities import event_runs
 from sessionflow.operators.events import EVENT_ORDER, parse_events
-from sessionflow.functions.status import session_status
+from sessionflow.functions.status import expire_status, session_status
 from sessionflow.operators.sessions import (
     batch_summaries,
     finalize_sessions,
@@ -183,8 +183,9 @@ class SessionTablesJob:
             intervals.select(*ACTIVITY_COLUMNS), out, self.activities_table, epoch_id
         )
         if self.timelines_table:
+            timelines = self._update_timelines(spark, fresh, sessions, intervals, epoch_id)
             self.published_folders[self.timelines_table] = tables.publish_timelines(
-                nest_timelines(sessions, intervals, "startKey"), out, self.timelines_table, epoch_id
+                timelines, out, self.timelines_table, epoch_id
             )
 
     def _update_intervals(self, spark: SparkSession, fresh: DataFrame, epoch_id: int) -> DataFrame:
@@ -237,6 +238,37 @@ class SessionTablesJob:
         merged.write.mode("overwrite").parquet(self._dir("intervals", epoch_id))
         return spark.read.parquet(self._dir("intervals", epoch_id))
 
+    def _update_timelines(
+        self,
+        spark: SparkSession,
+        fresh: DataFrame,
+        sessions: DataFrame,
+        intervals: DataFrame,
+        epoch_id: int,
+    ) -> DataFrame:
+        """Timelines after this epoch: touched sessions re-nested, the rest carried.
+
+        A carried timeline keeps its list; its status is brought up to the
+        new clock with the idle rule, which is exact because the clock only
+        moves forward and an 'end' never reverts.
+        """
+        ids = fresh.select(F.col("sessionId").alias("_sid")).distinct()
+
+        def touched(df: DataFrame) -> DataFrame:
+            return df.join(ids, df["sessionId"].eqNullSafe(ids["_sid"]), "left_semi")
+
+        renested = nest_timelines(touched(sessions), touched(intervals), "startKey")
+        if epoch_id == 0:
+            return renested
+        previous = spark.read.parquet(
+            f"{self.root}/tables/{self.timelines_table}/v={epoch_id - 1}"
+        )
+        carried = previous.join(ids, previous["sessionId"].eqNullSafe(ids["_sid"]), "left_anti")
+        carried = carried.withColumn(
+            "status", expire_status(F.col("status"), F.col("endTime"), self._clock(), self.timeout_ms)
+        )
+        return carried.select(*renested.columns).unionByName(renested)
+
     @staticmethod
     def _untouched_or_before_anchor(before: DataFrame, touched: DataFrame) -> DataFrame:
         """Stored intervals that stay: untouched sessions, and runs before an anchor."""
