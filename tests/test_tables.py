@@ -48,3 +48,14 @@ def test_repaired_sessions_are_written_in_order(spark, data_dir):
     stored = spark.read.parquet(folder)
     assert stored.where("startTime > endTime").count() == 0
     assert stored.count() == spark.read.parquet(os.path.join(data_dir, "odd", "session_snapshot.parquet")).count()
+
+
+def test_command_line_backfill_publishes_both_tables(spark, data_dir):
+    import os
+
+    from sessionflow.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="cli-")
+    main(["backfill", "--data", os.path.join(data_dir, "sf0.001"), "--root", root])
+    assert spark.table("sessions").count() > 0
+    assert spark.table("sessionevents").count() > 0
