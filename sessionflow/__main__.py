@@ -1,9 +1,11 @@
 """Command line: run the tracker's jobs with spark-submit.
 
-    spark-submit -m sessionflow backfill --data DIR --root OUT
-    spark-submit -m sessionflow archive  --data DIR --root OUT
-    spark-submit -m sessionflow upsert   --data DIR --root OUT
-    spark-submit -m sessionflow stream   --root OUT (--kafka HOSTS | --files DIR)
+    spark-submit sessionflow/__main__.py backfill --data DIR --root OUT
+    spark-submit sessionflow/__main__.py archive  --data DIR --root OUT
+    spark-submit sessionflow/__main__.py upsert   --data DIR --root OUT
+    spark-submit sessionflow/__main__.py stream   --root OUT (--kafka HOSTS | --files DIR)
+
+or ``python -m sessionflow ...`` with settings from spark-defaults.conf.
 
 ``--data`` is a folder holding the tables (``event_messages.parquet`` ...);
 ``--root`` is a shared folder for the published tables and job state.
