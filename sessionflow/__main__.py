@@ -1,9 +1,9 @@
 """Command line: run the tracker's jobs with spark-submit.
 
-    spark-submit sessionflow/__main__.py backfill --data DIR --root OUT
-    spark-submit sessionflow/__main__.py archive  --data DIR --root OUT
-    spark-submit sessionflow/__main__.py upsert   --data DIR --root OUT
-    spark-submit sessionflow/__main__.py stream   --root OUT (--kafka HOSTS | --files DIR)
+    spark-submit --py-files sessionflow.zip sessionflow/__main__.py backfill --data DIR --root OUT
+    spark-submit --py-files sessionflow.zip sessionflow/__main__.py archive  --data DIR --root OUT
+    spark-submit --py-files sessionflow.zip sessionflow/__main__.py upsert   --data DIR --root OUT
+    spark-submit --py-files sessionflow.zip sessionflow/__main__.py stream   --root OUT (--kafka HOSTS | --files DIR)
 
 or ``python -m sessionflow ...`` with settings from spark-defaults.conf.
 
