@@ -67,6 +67,10 @@ def main(argv: list[str] | None = None) -> None:
             upsert.upsert_activities(spark, args.data),
             args.root,
         )
+        # the merged timeline state, for the next incremental run to continue from
+        tables.publish_timelines(
+            upsert.upsert_timelines(spark, args.data, args.as_of_ms, args.timeout_ms), args.root
+        )
     else:
         topics = [t for t in args.topics.split(",") if t]
         job = SessionTablesJob(

@@ -74,6 +74,29 @@ def live_clock_sessions(spark: SparkSession, data_dir: str, timeout_ms: int = TI
     return job.published(spark, "sessions")
 
 
+def run_archive_stream(
+    spark: SparkSession,
+    folder: str,
+    as_of_ms: int,
+    timeout_ms: int = TIMEOUT_MS,
+    max_files_per_trigger: int | None = None,
+) -> SessionTablesJob:
+    """Replay archive files in ``folder`` through the streaming job."""
+    job = SessionTablesJob(
+        root=scratch_path(spark, "archive-stream"),
+        topics=None,
+        as_of_ms=as_of_ms,
+        timeout_ms=timeout_ms,
+        order=tuple(ARCHIVE_ORDER),
+        to_events=archive_events,
+    )
+    reader = spark.readStream.schema(ARCHIVE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    job.run_available(reader.parquet(stream_glob(folder)))
+    return job
+
+
 def archive_stream_replay(
     spark: SparkSession, data_dir: str, as_of_ms: int | None = None, timeout_ms: int = TIMEOUT_MS
 ) -> DataFrame:
@@ -84,18 +107,7 @@ def archive_stream_replay(
     the stored rows are cut into micro-batches.
     """
     clock = as_of_ms if as_of_ms is not None else archive_clock(archive(spark, data_dir))
-    job = SessionTablesJob(
-        root=scratch_path(spark, "archive-stream"),
-        topics=None,
-        as_of_ms=clock,
-        timeout_ms=timeout_ms,
-        order=tuple(ARCHIVE_ORDER),
-        to_events=archive_events,
-    )
-    stream = spark.readStream.schema(ARCHIVE).parquet(
-        stream_glob(table_path(data_dir, "event_archive"))
-    )
-    job.run_available(stream)
+    job = run_archive_stream(spark, table_path(data_dir, "event_archive"), clock, timeout_ms)
     return job.published(spark, "sessions")
 
 

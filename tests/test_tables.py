@@ -59,3 +59,14 @@ def test_command_line_backfill_publishes_both_tables(spark, data_dir):
     main(["backfill", "--data", os.path.join(data_dir, "sf0.001"), "--root", root])
     assert spark.table("sessions").count() > 0
     assert spark.table("sessionevents").count() > 0
+
+
+def test_command_line_upsert_keeps_timeline_state(spark, data_dir):
+    import os
+
+    from sessionflow.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="cli-")
+    main(["upsert", "--data", os.path.join(data_dir, "sf0.001"), "--root", root])
+    assert spark.table("timelines").count() > 0
+    assert "activityDurationList" in spark.table("timelines").columns
