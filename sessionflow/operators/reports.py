@@ -232,12 +232,33 @@ def session_length_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def concurrent_sessions_by_minute(sessions: DataFrame) -> DataFrame:
-    """Sessions open in each UTC minute; each session touches its minutes once."""
+    """Sessions open in each UTC minute (a session is open from its first to its last minute).
+
+    Each session adds +1 at its first minute and -1 after its last; the
+    deltas are summed per minute (combined map-side) and a running total over
+    the minutes of the covered span gives the open count.  Work grows with
+    the number of sessions and the span in minutes, never with how long
+    individual sessions last.
+    """
     first = floor_div(F.col("startTime"), 60_000)
     last = floor_div(F.col("endTime"), 60_000)
-    minutes = sessions.select(F.explode(F.sequence(first, last)).alias("_m"))
-    return minutes.groupBy("_m").agg(F.count(F.lit(1)).alias("open_sessions")).select(
-        F.timestamp_millis(F.col("_m") * F.lit(60_000)).alias("minute"), "open_sessions"
+    deltas = (
+        sessions.select(first.alias("_m"), F.lit(1).alias("_d"))
+        .unionByName(sessions.select((last + 1).alias("_m"), F.lit(-1).alias("_d")))
+        .groupBy("_m")
+        .agg(F.sum("_d").alias("_d"))
+    )
+    span = sessions.agg(F.min(first).alias("_lo"), F.max(last).alias("_hi"))
+    minutes = span.select(F.explode(F.sequence("_lo", "_hi")).alias("_m"))
+    running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = (
+        minutes.join(deltas, "_m", "left")
+        .select("_m", F.sum(F.coalesce("_d", F.lit(0))).over(running).alias("open_sessions"))
+        .where(F.col("open_sessions") > 0)
+    )
+    return counted.select(
+        F.timestamp_millis(F.col("_m") * F.lit(60_000)).alias("minute"),
+        F.col("open_sessions").cast("long").alias("open_sessions"),
     )
 
 
