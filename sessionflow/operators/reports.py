@@ -242,13 +242,18 @@ def concurrent_sessions_by_minute(sessions: DataFrame) -> DataFrame:
     """
     first = floor_div(F.col("startTime"), 60_000)
     last = floor_div(F.col("endTime"), 60_000)
+    # One pass over the sessions: +1 at the first minute, -1 after the last.
+    marks = F.array(
+        F.struct(first.alias("_m"), F.lit(1).alias("_d")),
+        F.struct((last + 1).alias("_m"), F.lit(-1).alias("_d")),
+    )
     deltas = (
-        sessions.select(first.alias("_m"), F.lit(1).alias("_d"))
-        .unionByName(sessions.select((last + 1).alias("_m"), F.lit(-1).alias("_d")))
-        .groupBy("_m")
-        .agg(F.sum("_d").alias("_d"))
+        sessions.select(F.explode(marks).alias("x"))
+        .groupBy(F.col("x._m").alias("_m"))
+        .agg(F.sum("x._d").alias("_d"))
     )
-    span = sessions.agg(F.min(first).alias("_lo"), F.max(last).alias("_hi"))
+    # The span comes from the (small) per-minute deltas, not from the sessions.
+    span = deltas.agg(F.min("_m").alias("_lo"), (F.max("_m") - 1).alias("_hi"))
     minutes = span.select(F.explode(F.sequence("_lo", "_hi")).alias("_m"))
     running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = (

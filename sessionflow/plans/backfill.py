@@ -194,26 +194,25 @@ def active_sessions_per_batch(
     hist = _batch_history(spark, data_dir, timeout_ms, batch_ms)
     last_active = floor_div(F.col("endTime") + F.lit(timeout_ms), batch_ms) - 1
     hi = F.least(F.coalesce(F.col("nextBatch") - 1, last_active), last_active)
-    stretch = hist.where(F.col("active")).select(F.col("batchId").alias("lo"), hi.alias("hi"))
-    deltas = (
-        stretch.select(F.col("lo").alias("batchId"), F.lit(1).alias("d_active"), F.lit(0).alias("d_known"), F.lit(0).alias("seen"))
-        .unionByName(
-            stretch.select(
-                (F.col("hi") + 1).alias("batchId"),
-                F.lit(-1).alias("d_active"),
-                F.lit(0).alias("d_known"),
-                F.lit(0).alias("seen"),
-            )
-        )
-        .unionByName(
-            hist.select(
-                "batchId",
-                F.lit(0).alias("d_active"),
-                (F.col("_nth") == 1).cast("int").alias("d_known"),
-                F.lit(1).alias("seen"),
-            )
+
+    def delta(batch, active, known, seen):
+        return F.struct(
+            batch.alias("batchId"),
+            F.lit(active).alias("d_active"),
+            F.lit(known).alias("d_known"),
+            F.lit(seen).alias("seen"),
         )
+
+    # One pass over the history: every row marks its batch as seen (and as
+    # the session's first if it is), and an active row opens a stretch that
+    # closes after `hi`.
+    marks = F.array(
+        delta(F.col("batchId"), 0, 0, 1),
+        F.when(F.col("_nth") == 1, delta(F.col("batchId"), 0, 1, 0)),
+        F.when(F.col("active"), delta(F.col("batchId"), 1, 0, 0)),
+        F.when(F.col("active"), delta(hi + 1, -1, 0, 0)),
     )
+    deltas = hist.select(F.explode(F.filter(marks, lambda m: m.isNotNull())).alias("m")).select("m.*")
     per_batch = deltas.groupBy("batchId").agg(
         F.sum("d_active").alias("d_active"),
         F.sum("d_known").alias("d_known"),
