@@ -98,6 +98,13 @@ def session_changes(
     )
 
 
+def _delete_folder(spark: SparkSession, folder: str) -> None:
+    """Recursively delete a folder through the cluster's file system client."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def live_clock() -> Column:
     """The wall clock at the time a micro-batch runs, in epoch ms."""
     return F.unix_millis(F.current_timestamp())
@@ -123,10 +130,13 @@ class SessionTablesJob:
     order: Sequence[str] = tuple(EVENT_ORDER)
     to_events: Callable[[DataFrame], DataFrame] | None = None
     change_feed: bool = False
+    keep_versions: int = 2
 
     def __post_init__(self) -> None:
         # Folder of each table's latest publish, filled in by process().
         self.published_folders: dict[str, str] = {}
+        # Version folders this job wrote in this run, per epoch (for retention).
+        self._written: dict[int, list[str]] = {}
 
     # ------------------------------------------------------------ layout ---
 
@@ -187,6 +197,24 @@ class SessionTablesJob:
             self.published_folders[self.timelines_table] = tables.publish_timelines(
                 timelines, out, self.timelines_table, epoch_id
             )
+        self._retire(spark, epoch_id)
+
+    def _retire(self, spark: SparkSession, epoch_id: int) -> None:
+        """Delete version folders older than ``keep_versions`` epochs.
+
+        Only folders this job object wrote in this run are touched: state,
+        intervals and published versions.  The event log and the change feed
+        are data, not versions, and are never removed here.
+        """
+        self._written[epoch_id] = [
+            self._dir("state", epoch_id),
+            self._dir("intervals", epoch_id),
+            *self.published_folders.values(),
+        ]
+        for old in [e for e in self._written if e <= epoch_id - self.keep_versions]:
+            for folder in self._written.pop(old):
+                if folder not in self.published_folders.values():
+                    _delete_folder(spark, folder)
 
     def _update_intervals(self, spark: SparkSession, fresh: DataFrame, epoch_id: int) -> DataFrame:
         """Intervals after this epoch, recomputing only what new events can change.

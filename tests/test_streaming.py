@@ -192,3 +192,23 @@ def test_epochs_without_valid_events(spark):
     assert [(r.sessionId, r.startTime, r.endTime, r.status) for r in rows] == [("a", 5, 5, "active")]
     assert job.published(spark, "sessionevents").count() == 1
     assert job.published(spark, "tl").count() == 1
+
+
+def test_old_versions_written_in_this_run_are_retired(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-retire-")
+    cols = "topic string, kpartition int, koffset long, msg_key string, value string, ts string"
+    job = SessionTablesJob(root=os.path.join(scratch, "job"), as_of_ms=10_000, keep_versions=2)
+    for epoch in range(4):
+        # made-up events, one per epoch
+        value = f'{{"sessionId":"s{epoch}","activityType":"view","timestamp":{epoch}}}'
+        rows = [("user-activity", 0, epoch, None, value, f"2026-03-02 00:00:{epoch * 5:02d}")]
+        batch = spark.createDataFrame(rows, cols).selectExpr(
+            "topic", "kpartition", "koffset", "msg_key", "value", "timestamp(ts) AS ingest_ts"
+        )
+        job.process(batch, epoch)
+    state_dir = os.path.join(scratch, "job", "state")
+    assert sorted(os.listdir(state_dir)) == ["epoch=2", "epoch=3"]
+    assert sorted(os.listdir(os.path.join(scratch, "job", "log"))) == [f"epoch={e}" for e in range(4)]
+    versions = sorted(d for d in os.listdir(os.path.join(scratch, "job", "tables", "sessions")) if d.startswith("v="))
+    assert versions == ["v=2", "v=3"]
+    assert job.published(spark, "sessions").count() == 4
