@@ -53,3 +53,23 @@ def test_kafka_subscription_reads_from_the_earliest_offset():
     assert opts["subscribe"] == "user-activity,user-activity-eu"
     assert opts["startingOffsets"] == "earliest"
     assert opts["kafka.bootstrap.servers"] == "broker:9092"
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(TYPES)), min_size=2, max_size=30),
+    st.integers(1, 29),
+)
+def test_merging_in_order_batches_equals_one_pass(spark, rows, cut):
+    from sessionflow.operators.activities import merge_intervals
+
+    cut = min(cut, len(rows) - 1)
+    # distinct, increasing times; the cut splits the events into two in-order batches
+    data = [(f"u{i % 2}", s, t, 10 * i, 0, i) for i, (s, t) in enumerate(rows)]
+    schema = "userId string, sessionId string, activityType string, timestamp long, batchId long, seq long"
+    order = ["timestamp", "seq"]
+    first = spark.createDataFrame(data[:cut], schema)
+    second = spark.createDataFrame(data[cut:], schema)
+    merged = merge_intervals(activity_intervals(first, order), activity_intervals(second, order))
+    once = activity_intervals(spark.createDataFrame(data, schema), order)
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, once.collect()))
