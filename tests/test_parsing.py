@@ -71,3 +71,18 @@ def test_rejected_messages_are_the_rest(messages):
 
 def test_other_topics_are_not_subscribed(messages):
     assert parse_events(messages, topics=["user-activity-eu"]).count() == 0
+
+
+def test_union_of_single_topic_subscriptions_equals_the_list(spark, data_dir):
+    import os
+
+    from sessionflow.plans.messages import read_subscribed_messages
+
+    folder = os.path.join(data_dir, "odd")
+    both = read_subscribed_messages(spark, folder, ["user-activity", "user-activity-eu"])
+    one = read_subscribed_messages(spark, folder, ["user-activity"])
+    eu = read_subscribed_messages(spark, folder, ["user-activity-eu"])
+    assert both.exceptAll(one.unionByName(eu)).count() == 0
+    assert one.unionByName(eu).exceptAll(both).count() == 0
+    assert read_subscribed_messages(spark, folder, ["ops-heartbeat"]).count() > 0
+    assert both.where("topic = 'ops-heartbeat'").count() == 0
