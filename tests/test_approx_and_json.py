@@ -92,7 +92,6 @@ def test_event_json_round_trips_through_the_parser(spark, odd):
     original = messages.parse_messages(spark, odd).select(
         "topic", "kpartition", "koffset", "userId", "sessionId", "activityType", "timestamp"
     )
-    assert back.count() == original.count()
-    assert back.exceptAll(original).count() == 0
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, original.collect()))
     for r in rendered.limit(50).collect():
         assert set(json.loads(r.value)) == {"userId", "sessionId", "activityType", "timestamp"}

@@ -82,7 +82,9 @@ def test_union_of_single_topic_subscriptions_equals_the_list(spark, data_dir):
     both = read_subscribed_messages(spark, folder, ["user-activity", "user-activity-eu"])
     one = read_subscribed_messages(spark, folder, ["user-activity"])
     eu = read_subscribed_messages(spark, folder, ["user-activity-eu"])
-    assert both.exceptAll(one.unionByName(eu)).count() == 0
-    assert one.unionByName(eu).exceptAll(both).count() == 0
+    def rows(df):
+        return sorted(map(repr, df.collect()))
+
+    assert rows(both) == rows(one.unionByName(eu))
     assert read_subscribed_messages(spark, folder, ["ops-heartbeat"]).count() > 0
     assert both.where("topic = 'ops-heartbeat'").count() == 0
