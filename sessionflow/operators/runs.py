@@ -155,8 +155,8 @@ def _make_sweep(order_names: list[str], carry_names: list[str]):
                 {
                     "_k": heads["_k"],
                     "_t": heads["_t"],
-                    "_first_s": heads["_s"].astype("int64"),
-                    "_last_e": tails["_e"].astype("int64"),
+                    "_first_s": heads["_s"].astype("Int64"),
+                    "_last_e": tails["_e"].astype("Int64"),
                     "_n": rows.groupby("_g", sort=True).size().astype("int64"),
                 }
             )
@@ -171,7 +171,7 @@ def _make_sweep(order_names: list[str], carry_names: list[str]):
             if 0 in frags.index:
                 cont = frags.loc[0]
                 open_frag.loc[open_frag.index[0], "_n"] += int(cont["_n"])
-                open_frag.loc[open_frag.index[0], "_last_e"] = int(cont["_last_e"])
+                open_frag.loc[open_frag.index[0], "_last_e"] = cont["_last_e"]
             if frags_new.empty:
                 continue
             frags_new = frags_new[frag_cols]
@@ -184,7 +184,7 @@ def _make_sweep(order_names: list[str], carry_names: list[str]):
             same_next = np.zeros(len(seq), dtype=bool)
             same_next[:-1] = _null_safe_eq(sk[:-1], sk[1:])
             nxt = np.empty(len(seq), dtype=object)
-            nxt[:-1] = seq["_first_s"].to_numpy()[1:]
+            nxt[:-1] = seq["_first_s"].to_numpy(dtype=object)[1:]
             seq["_next_same"] = same_next
             seq["_next_s"] = pd.array(np.where(same_next, nxt, None), dtype="Int64")
             open_frag = seq.iloc[[-1]][frag_cols].reset_index(drop=True)

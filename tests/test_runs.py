@@ -140,3 +140,16 @@ def test_a_hot_key_is_spread_over_many_partitions(spark):
         key=repr,
     )
     assert got == brute_runs(items)
+
+
+def test_items_without_times_do_not_break_the_sweep(spark):
+    # made-up intervals with missing times, as damaged stored lists may hold
+    df = spark.createDataFrame(
+        [("s", 1, "view", None, None), ("s", 2, "view", 5, 6), ("s", 3, "click", 7, None)],
+        "k string, o long, t string, s long, e long",
+    )
+    rows = sorted(
+        (r.t, r.startTime, r.endTime, r.items)
+        for r in coalesce_runs(df, "k", ["o"], "t", "s", "e", partitions=2).collect()
+    )
+    assert rows == [("click", 7, None, 1), ("view", None, 7, 2)]
