@@ -212,3 +212,33 @@ def test_old_versions_written_in_this_run_are_retired(spark):
     versions = sorted(d for d in os.listdir(os.path.join(scratch, "job", "tables", "sessions")) if d.startswith("v="))
     assert versions == ["v=2", "v=3"]
     assert job.published(spark, "sessions").count() == 4
+
+
+def test_deliveries_in_reverse_order_give_the_same_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from sessionflow.sources.messages import read_message_log
+    from tests.oracle import normalized
+
+    path = os.path.join(data_dir, "odd", "event_messages.parquet")
+    msgs = read_message_log(spark, path)
+    scratch = tempfile.mkdtemp(prefix="reverse-")
+    incoming = os.path.join(scratch, "incoming")
+    cuts = msgs.select(F.unix_micros("ingest_ts").alias("us")).approxQuantile("us", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None, *cuts, None]
+    root = os.path.join(scratch, "job")
+    for n, i in enumerate(reversed(range(4))):
+        part = msgs
+        if bounds[i] is not None:
+            part = part.where(F.unix_micros("ingest_ts") > F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.where(F.unix_micros("ingest_ts") <= F.lit(bounds[i + 1]))
+        part.coalesce(1).write.parquet(os.path.join(incoming, f"d{n}"))
+        job = SessionTablesJob(root=root, as_of_ms=AS_OF)
+        job.run_available(read_message_files_stream(spark, os.path.join(incoming, "*")))
+
+    events = parse_events(msgs)
+    got_sessions = normalized(job.published(spark, "sessions").collect())
+    assert got_sessions == normalized(sessions_from_events(events, AS_OF, 60_000).collect())
+    got_intervals = normalized(job.published(spark, "sessionevents").collect())
+    assert got_intervals == normalized(activity_intervals(events).collect())
