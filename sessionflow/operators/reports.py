@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.status import epoch_ms, floor_div, is_end_marker, utc_day
 from sessionflow.operators.events import distinct_events
-from sessionflow.operators.runs import coalesce_runs
 
 
 def _sessions_incl_null(col: str = "sessionId") -> Column:
@@ -184,20 +183,24 @@ def reopened_sessions(events: DataFrame) -> DataFrame:
 def idle_gaps(events: DataFrame, timeout_ms: int) -> DataFrame:
     """Stretches between consecutive distinct times of a session above the timeout.
 
-    Uses the run sweep over distinct (session, timestamp) pairs, so a hot
-    session's times are split over many partitions instead of one window.
+    Times are bucketed by ``floor(t / timeout)``: two times in one bucket are
+    less than the timeout apart, so a gap can only lie between the last time
+    of a non-empty bucket and the first time of the next.  The window then
+    runs over one row per session and bucket -- at most the session's span
+    divided by the timeout, however many events it has.
     """
-    # Typing each point by its own time makes every distinct time one run, so
-    # a run's interval end is the next distinct time of the session.
-    stamped = events.select(
-        "sessionId", "timestamp", F.col("timestamp").cast("string").alias("_ty")
+    width = max(int(timeout_ms), 1)
+    per_bucket = events.groupBy("sessionId", floor_div(F.col("timestamp"), width).alias("_b")).agg(
+        F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi")
     )
-    runs = coalesce_runs(stamped, "sessionId", ["timestamp"], "_ty", "timestamp", "timestamp")
-    return runs.where(F.col("endTime") - F.col("startTime") > F.lit(timeout_ms)).select(
+    following = Window.partitionBy("sessionId").orderBy("_b")
+    pairs = per_bucket.select(
         "sessionId",
-        F.col("startTime").alias("gap_start"),
-        F.col("endTime").alias("gap_end"),
-        (F.col("endTime") - F.col("startTime")).alias("gap_ms"),
+        F.col("_hi").alias("gap_start"),
+        F.lead("_lo").over(following).alias("gap_end"),
+    )
+    return pairs.where(F.col("gap_end") - F.col("gap_start") > F.lit(timeout_ms)).select(
+        "sessionId", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("gap_ms")
     )
 
 

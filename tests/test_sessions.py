@@ -101,3 +101,28 @@ def test_seeds_are_one_event_sessions_and_zero_length_intervals(spark):
     assert seeds == [(5, "s1", 5, "active", "u1"), (7, "s1", 7, "end", "u1")]
     ivs = sorted(tuple(r) for r in seed_activities(events).collect())
     assert ivs == [("end", 7, "s1", 7, "u1"), ("view", 5, "s1", 5, "u1")]
+
+
+def test_idle_gaps_match_brute_force(spark):
+    import random
+
+    from sessionflow.operators.reports import idle_gaps
+
+    rnd = random.Random(3)
+    rows = []
+    for sid in ["a", "b", None]:
+        t = 0
+        for _ in range(60):
+            t += rnd.choice([0, 1, 59_999, 60_000, 60_001, 200_000, 5])
+            rows.append(("u", sid, "view", t, 0, len(rows)))
+    events = spark.createDataFrame(
+        rows, "userId string, sessionId string, activityType string, timestamp long, batchId long, seq long"
+    )
+    want = set()
+    for sid in ["a", "b", None]:
+        times = sorted({r[3] for r in rows if r[1] == sid})
+        for a, b in zip(times, times[1:]):
+            if b - a > TIMEOUT:
+                want.add((sid, a, b, b - a))
+    got = {(r.sessionId, r.gap_start, r.gap_end, r.gap_ms) for r in idle_gaps(events, TIMEOUT).collect()}
+    assert got == want
