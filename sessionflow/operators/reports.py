@@ -141,15 +141,24 @@ def late_events(events: DataFrame) -> DataFrame:
     Per-batch maxima ignore copies, so copies are only removed from the
     (few) late events at the end instead of from every event up front.
     """
-    per_batch = events.groupBy("sessionId", "batchId").agg(F.max("timestamp").alias("_bmax"))
+    per_batch = events.groupBy("sessionId", "batchId").agg(
+        F.max("timestamp").alias("_bmax"), F.min("timestamp").alias("_bmin")
+    )
     before = Window.partitionBy("sessionId").orderBy("batchId").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    seen = per_batch.select(
-        F.col("sessionId").alias("_sid"),
-        F.col("batchId").alias("_bid"),
-        F.max("_bmax").over(before).alias("_seen"),
-    ).where(F.col("_seen").isNotNull())
+    # Only batches whose earliest event is older than what came before can
+    # hold late events; events meet that (usually small) set in the join.
+    seen = (
+        per_batch.select(
+            F.col("sessionId").alias("_sid"),
+            F.col("batchId").alias("_bid"),
+            "_bmin",
+            F.max("_bmax").over(before).alias("_seen"),
+        )
+        .where(F.col("_bmin") < F.col("_seen"))
+        .drop("_bmin")
+    )
     joined = events.join(
         seen,
         events["sessionId"].eqNullSafe(seen["_sid"]) & (events["batchId"] == seen["_bid"]),
