@@ -46,6 +46,28 @@ def read_sessions_view(
     )
 
 
+def stale_status_report(
+    spark: SparkSession, data_dir: str, as_of_ms: int | None = None, timeout_ms: int = TIMEOUT_MS
+) -> DataFrame:
+    """Published session rows whose stored status no longer holds at the clock.
+
+    A stored 'active' goes stale once the session idles past the timeout;
+    this lists those rows (stored 'active', now 'end') with how long they
+    have been idle, so readers relying on stored statuses can be warned.
+    """
+    snap = session_snapshot(spark, data_dir)
+    clock = as_of_ms if as_of_ms is not None else snapshot_clock(snap)
+    last = F.greatest("startTime", "endTime")
+    current = expire_status(F.col("status"), last, clock, timeout_ms)
+    return snap.where(F.col("status") != current).select(
+        "sessionId",
+        F.col("status").alias("stored_status"),
+        current.alias("current_status"),
+        last.alias("lastEventTime"),
+        (F.lit(clock) - last).alias("idle_ms"),
+    )
+
+
 def sessions_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = session_snapshot(spark, data_dir)
     return snap.select("sessionId", json_text(*SESSION_COLUMNS).alias("value"))
