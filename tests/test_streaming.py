@@ -242,3 +242,47 @@ def test_deliveries_in_reverse_order_give_the_same_tables(spark, data_dir):
     assert got_sessions == normalized(sessions_from_events(events, AS_OF, 60_000).collect())
     got_intervals = normalized(job.published(spark, "sessionevents").collect())
     assert got_intervals == normalized(activity_intervals(events).collect())
+
+
+def test_a_micro_batch_interrupted_midway_is_redone_exactly(spark, monkeypatch):
+    from sessionflow.sources import tables
+
+    scratch = tempfile.mkdtemp(prefix="stream-crash-")
+    incoming = os.path.join(scratch, "incoming")
+    rows = message_rows()
+    staged = os.path.join(scratch, "staged")
+    all_messages = write_deliveries(spark, staged, rows, parts=2)
+    root = os.path.join(scratch, "job")
+    real_publish = tables.publish_activities
+    calls = {"n": 0}
+
+    def failing_publish(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:  # second micro-batch: log and state written, tables not
+            raise RuntimeError("made-up crash in the middle of a micro-batch")
+        return real_publish(*args, **kwargs)
+
+    monkeypatch.setattr(tables, "publish_activities", failing_publish)
+    for i in range(2):
+        spark.read.parquet(os.path.join(staged, f"delivery-{i}")).write.parquet(
+            os.path.join(incoming, f"delivery-{i}")
+        )
+    job = SessionTablesJob(root=root, as_of_ms=AS_OF)
+    stream = read_message_files_stream(spark, os.path.join(incoming, "*"), max_files_per_trigger=1)
+    try:
+        job.run_available(stream)
+        crashed = False
+    except Exception:
+        crashed = True
+    assert crashed
+    monkeypatch.setattr(tables, "publish_activities", real_publish)
+    job = SessionTablesJob(root=root, as_of_ms=AS_OF)
+    job.run_available(read_message_files_stream(spark, os.path.join(incoming, "*"), max_files_per_trigger=1))
+
+    events = parse_events(all_messages)
+    assert sorted(job.published(spark, "sessions").collect()) == sorted(
+        sessions_from_events(events, AS_OF, 60_000).collect()
+    )
+    assert sorted(job.published(spark, "sessionevents").collect()) == sorted(
+        activity_intervals(events).collect()
+    )
