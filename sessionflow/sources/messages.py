@@ -73,6 +73,15 @@ def read_kafka_stream(
     raw = spark.readStream.format("kafka").options(
         **kafka_stream_options(bootstrap_servers, topics, **extra)
     ).load()
+    return kafka_records(raw)
+
+
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Map the Kafka source's columns onto the message log's.
+
+    Broker partition, offset and append time become kpartition, koffset and
+    ingest_ts; key and value bytes are read as UTF-8 text.
+    """
     return raw.select(
         F.col("topic"),
         F.col("partition").cast("int").alias("kpartition"),

@@ -88,3 +88,20 @@ def test_union_of_single_topic_subscriptions_equals_the_list(spark, data_dir):
     assert rows(both) == rows(one.unionByName(eu))
     assert read_subscribed_messages(spark, folder, ["ops-heartbeat"]).count() > 0
     assert both.where("topic = 'ops-heartbeat'").count() == 0
+
+
+def test_broker_records_map_onto_the_message_log(spark):
+    from sessionflow.schemas import MESSAGE
+    from sessionflow.sources.messages import kafka_records
+
+    # made-up broker record, shaped as Spark's Kafka source delivers it
+    raw = spark.createDataFrame(
+        [(b"s1", b'{"sessionId":"s1","activityType":"view","timestamp":7}', "user-activity", 3, 42, "2026-03-02 00:00:01")],
+        "key binary, value binary, topic string, partition int, offset long, ts string",
+    ).selectExpr("key", "value", "topic", "partition", "offset", "timestamp(ts) AS timestamp")
+    records = kafka_records(raw)
+    assert records.schema == MESSAGE
+    (event,) = parse_events(records).collect()
+    assert (event.sessionId, event.activityType, event.timestamp, event.kpartition, event.koffset) == (
+        "s1", "view", 7, 3, 42
+    )
