@@ -286,3 +286,22 @@ def test_a_micro_batch_interrupted_midway_is_redone_exactly(spark, monkeypatch):
     assert sorted(job.published(spark, "sessionevents").collect()) == sorted(
         activity_intervals(events).collect()
     )
+
+
+def test_live_clock_judges_idleness_by_the_wall_clock(spark, data_dir):
+    import time
+
+    from sessionflow.plans.backfill import backfill_sessions
+    from sessionflow.streaming.jobs import live_clock_sessions
+
+    folder = os.path.join(data_dir, "odd")
+    started = int(time.time() * 1000)
+    live = {r.sessionId: r for r in live_clock_sessions(spark, folder).collect()}
+    fixed = {r.sessionId: r for r in backfill_sessions(spark, folder).collect()}
+    assert set(live) == set(fixed)
+    for sid, row in live.items():
+        assert (row.startTime, row.endTime, row.userId) == (
+            fixed[sid].startTime, fixed[sid].endTime, fixed[sid].userId
+        )
+        if started - row.endTime > 60_000:
+            assert row.status == "end"
