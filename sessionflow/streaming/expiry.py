@@ -12,6 +12,7 @@ checkpointed state and survive restarts.
 from __future__ import annotations
 
 import sys
+import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,7 +46,7 @@ def _notice(session, user, end: int, timeout_ms: int) -> pd.DataFrame:
     )
 
 
-def _make_handler(timeout_ms: int, batch_ms: int):
+def _make_handler(timeout_ms: int, batch_ms: int, processing_time: bool):
     def handle(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
@@ -103,26 +104,41 @@ def _make_handler(timeout_ms: int, batch_ms: int):
         state.update(tuple(current) + (False,))
         if not current[2]:
             due = current[0] + timeout_ms + 1
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+            if processing_time:
+                state.setTimeoutDuration(max(1, due - int(time.time() * 1000)))
+            else:
+                state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
 
     return handle
 
 
 def idle_expiry_notices(
-    events: DataFrame, timeout_ms: int = TIMEOUT_MS, batch_ms: int = BATCH_MS
+    events: DataFrame,
+    timeout_ms: int = TIMEOUT_MS,
+    batch_ms: int = BATCH_MS,
+    clock: str = "ingest",
 ) -> DataFrame:
     """Streaming notices (sessionId, userId, endTime, expiredAt) for idle sessions.
 
     ``events`` is a streaming DataFrame of parsed events with ``ingest_ts``,
-    ``batchId`` and the record identity; event time for timers is ingest time.
+    ``batchId`` and the record identity.  With ``clock="ingest"`` timers run
+    on ingest time (a watermark), which replays history exactly but needs
+    some input to move; with ``clock="processing"`` they run on the wall
+    clock and fire even when no message arrives at all (use a processing
+    time trigger).
     """
-    keyed = events.withColumn("ingest_ms", F.unix_millis("ingest_ts")).withWatermark(
-        "ingest_ts", "0 seconds"
-    )
+    keyed = events.withColumn("ingest_ms", F.unix_millis("ingest_ts"))
+    if clock == "ingest":
+        keyed = keyed.withWatermark("ingest_ts", "0 seconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    elif clock == "processing":
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
+    else:
+        raise ValueError(f"clock must be 'ingest' or 'processing', not {clock!r}")
     return keyed.groupBy("sessionId").applyInPandasWithState(
-        _make_handler(timeout_ms, batch_ms),
+        _make_handler(timeout_ms, batch_ms, clock == "processing"),
         outputStructType=NOTICE_SCHEMA,
         stateStructType=_STATE_SCHEMA,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=timeout,
     )

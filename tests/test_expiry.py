@@ -59,3 +59,42 @@ def test_notices_fire_once_and_again_after_reopening(spark):
     assert ("back", T0 + 180_000, T0 + 240_001) in got
     # 'other' is still within its timeout when the input ends: no notice
     assert len(got) == 3
+
+
+def test_wall_clock_timers_fire_without_new_input(spark):
+    import time
+
+    scratch = tempfile.mkdtemp(prefix="expiry-wall-")
+    incoming = os.path.join(scratch, "incoming")
+    # made-up messages from the past: their sessions are long idle by the wall clock
+    first = deliveries()[0]
+    rows = [("user-activity", 0, i, None, v, ms * 1000) for i, (v, ms) in enumerate(first)]
+    spark.createDataFrame(
+        rows, "topic string, kpartition int, koffset long, msg_key string, value string, us long"
+    ).selectExpr(
+        "topic", "kpartition", "koffset", "msg_key", "value", "timestamp_micros(us) AS ingest_ts"
+    ).coalesce(1).write.parquet(os.path.join(incoming, "d0"))
+    stream = read_message_files_stream(spark, os.path.join(incoming, "*"))
+    notices = idle_expiry_notices(parse_events(stream), timeout_ms=60_000, clock="processing")
+    out = os.path.join(scratch, "out")
+    query = (
+        notices.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(scratch, "ck"))
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    try:
+        deadline = time.time() + 60
+        got = []
+        while time.time() < deadline:
+            time.sleep(2)
+            try:
+                got = spark.read.schema("sessionId string, userId string, endTime long, expiredAt long").parquet(out).collect()
+            except Exception:
+                got = []
+            if len(got) >= 2:
+                break
+    finally:
+        query.stop()
+    assert sorted(r.sessionId for r in got) == ["back", "idle"]
