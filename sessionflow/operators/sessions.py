@@ -31,16 +31,6 @@ from sessionflow.functions.status import event_status, is_end_marker, session_st
 from sessionflow.operators.events import EVENT_ORDER
 from sessionflow.schemas import SESSION_COLUMNS
 
-STATE_COLUMNS = [
-    "sessionId",
-    "startTime",
-    "endTime",
-    "lastBatch",
-    "lastEnded",
-    "firstKey",
-    "userId",
-]
-
 # Batch number given to rows of an earlier published table: older than any
 # real micro-batch, and still safe to negate.
 PUBLISHED_BATCH = -(2**62)
