@@ -8,10 +8,11 @@ small-star steps.
 
 Documents with equal sets are folded into one before any pairing.  A band may
 still hold a large group of near copies, so pairs are not listed group by
-group: every document is first tried against its most similar *pivot*, one
+group.  Every document is first tried against its most similar *pivot*, one
 document drawn per band.  Documents that end up in one component need no
 further comparison; the last step compares all that remain across components,
-so no link between components is lost.
+so no link is lost that joins two of them.  Shingles that no other candidate
+has bound the similarity of most pairs below the threshold beforehand.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ ROWS_PER_BAND = 4
 PIVOT_ROUNDS = 2
 # Standard deviations by which a sketch may understate a pair's similarity.
 SKETCH_MARGIN = 5.0
+# Most ids (8 bytes each) that are broadcast.
+BROADCAST_IDS = 4_000_000
+# Most bytes of shingle sets that are broadcast.
+BROADCAST_BYTES = 32 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -111,16 +116,44 @@ def _intersections(batches):
         )
 
 
-def similar_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _sets_of(ids: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """Shingle sets (doc_id, shingles) of the documents named by distinct doc_id.
+
+    These are few beside all documents, so up to a limit their ids go to the
+    texts, and beyond it the texts are shuffled to the ids.
+    """
+    ids = saved(ids)
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return map_texts(documents.join(ids, "doc_id", "left_semi"), "shingles binary", _sets(size))
+
+
+def _exploded(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), batch.column("shingles"), strict=True):
+            values = np.frombuffer(shingles.as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), doc_id)), pa.array(values)], names=["id", "shingle"])
+
+
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles of each set occur in no other one: id, own."""
+    holders = sets.mapInArrow(_exploded, "id long, shingle long").groupBy("shingle")
+    holders = holders.agg(F.count("*").alias("sets"), F.min("id").alias("id"))
+    return holders.groupBy("id").agg(F.count_if(F.col("sets") == 1).alias("own"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets share ``percent`` of their union.
 
-    Sets are built only for the documents that the pairs name.
+    Where all sets together are small they travel to the pairs; otherwise both
+    are shuffled together.
     """
-    pairs = saved(pairs)
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = map_texts(documents.join(named, "doc_id", "left_semi"), "shingles binary", _sets(size))
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
+    if (sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
+        sets = F.broadcast(sets)
+    left = sets.withColumnsRenamed({"doc_id": "a", "shingles": "set_a"})
+    right = sets.withColumnsRenamed({"doc_id": "b", "shingles": "set_b"})
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "set_a", "set_b")
     counted = joined.mapInArrow(_intersections, "a long, b long, n_a long, n_b long, shared long")
     union = F.col("n_a") + F.col("n_b") - F.col("shared")
@@ -156,9 +189,14 @@ def connected_components(links: DataFrame, max_steps: int = 50) -> DataFrame:
 
 
 def _comparable(one: str, other: str, percent: int, words: int, most: int) -> Column:
-    """Sizes and sketches that a pair at the threshold can have."""
-    n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_distance(one, other, words) <= most)
+    """Sizes, own shingles and sketches that a pair at the threshold can have.
+
+    Own shingles count to the union, and only the others can be shared.
+    """
+    (n, x), (m, y) = ((F.col(f"{side}.n"), F.col(f"{side}.own")) for side in (one, other))
+    shared = F.least(n - x, m - y)
+    sized = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (100 * shared >= percent * (shared + x + y))
+    return sized & (_distance(one, other, words) <= most)
 
 
 def _distance(one: str, other: str, words: int) -> Column:
@@ -197,6 +235,10 @@ def near_duplicates(
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = in_bands.join(shared.select("bucket"), "bucket")
     members = saved(members.join(firsts.select("id", "n", "bits"), "id").select("bucket", "id", "n", "bits"))
+    sets = saved(_sets_of(members.select(F.col("id").alias("doc_id")).distinct(), documents, shingle_words))
+    members = members.join(own_shingles(sets), "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    members = members.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
+    members = saved(members)
 
     components = None
     for round_ in range(PIVOT_ROUNDS + 1):
@@ -208,7 +250,7 @@ def near_duplicates(
             grouped = saved(grouped.join(open_.where("x <> y").select("bucket"), "bucket"))
         apart = F.col("p.component") != F.col("m.component")
         fits = apart & _comparable("p", "m", percent, words, most)
-        member = F.struct("id", "n", "bits", "component")
+        member = F.struct("id", "n", "own", "bits", "component")
         drawn = F.xxhash64("id", "bucket", F.lit(round_))
         pivots = grouped.groupBy("bucket").agg(F.min(F.struct(drawn.alias("drawn"), member.alias("p"))).alias("s"))
         pivots = pivots.select("bucket", "s.p")
@@ -227,7 +269,7 @@ def near_duplicates(
             low, high = F.col("p.id") < F.col("m.id"), (F.struct("p.id", "p.n"), F.struct("m.id", "m.n"))
             pairs = pairs.select(F.when(low, high[0]).otherwise(high[1]).alias("x"), F.when(low, high[1]).otherwise(high[0]).alias("y"))
             pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
-        links = similar_pairs(pairs, documents, shingle_words, percent)
+        links = similar_pairs(pairs, sets, percent)
         if components is not None:
             links = links.union(components.select("id", "component"))
         components = connected_components(links)
