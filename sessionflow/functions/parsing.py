@@ -18,7 +18,7 @@ parse or leaves the sentinel out of the array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Closes the wrapper array; a valid message leaves it as the second element.
@@ -61,6 +61,8 @@ def parsed_event(value_col: str = "value") -> Column:
     ``valid`` applies the strict rule above; the four fields are meaningful
     only when it is true.  Null and malformed values give ``valid = false``.
     """
+    # Fields that no job reads may repeat their keys.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.expr(
         _EVENT_EXPR.format(value=f"`{value_col}`", sentinel=_SENTINEL, shape=_OBJECT_SHAPE)
     )

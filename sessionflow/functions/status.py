@@ -20,7 +20,8 @@ def event_status(activity_type: Column) -> Column:
 
 def timed_out(end_time: Column, as_of_ms: Column | int, timeout_ms: Column | int) -> Column:
     """Strict idle test: the clock is more than ``timeout_ms`` past ``end_time``."""
-    return (F.lit(as_of_ms) - end_time) > F.lit(timeout_ms)
+    # The clock minus the timeout stays in range whatever time an event claims.
+    return end_time < F.lit(as_of_ms) - F.lit(timeout_ms)
 
 
 def session_status(
@@ -42,10 +43,8 @@ def expire_status(
 
 def floor_div(x: Column, d: int) -> Column:
     """Exact integer floor division by a positive constant, negatives included."""
-    # x - pmod(x, d) is an exact multiple of d, so the quotient is a whole
-    # number and survives the trip through double for |x| < 2**53.
-    exact = (x - F.pmod(x, F.lit(d))).cast("long")
-    return (exact / F.lit(d)).cast("long")
+    below = (x % F.lit(d) < 0).cast("long")
+    return F.call_function("div", x, F.lit(d)) - below
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -59,5 +58,6 @@ def batch_of(ts: Column, batch_ms: int = BATCH_MS) -> Column:
 
 
 def utc_day(epoch_millis: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(floor_div(epoch_millis, 86_400_000).cast("int"))
+    """UTC calendar date of an epoch-millisecond value; null outside the years 1 to 9999."""
+    day = floor_div(epoch_millis, 86_400_000)
+    return F.when(day.between(-719_162, 2_932_896), F.date_from_unix_date(day.try_cast("int")))

@@ -65,7 +65,7 @@ def heaviest_sessions(events: DataFrame, k: int = 10) -> DataFrame:
 
 def ingest_lag_quantiles(events: DataFrame, accuracy: int = 20_000) -> DataFrame:
     """Per topic: exact event count and approximate p50/p95/p99 of ingest lag."""
-    lag = epoch_ms(F.col("ingest_ts")) - F.col("timestamp")
+    lag = F.try_subtract(epoch_ms(F.col("ingest_ts")), F.col("timestamp"))
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     agg = events.groupBy("topic").agg(F.count(F.lit(1)).alias("events"), q.alias("_q"))
     return agg.select(
@@ -221,12 +221,12 @@ def session_end_reasons(reasons: DataFrame) -> DataFrame:
 
 
 def session_length_by_day(sessions: DataFrame) -> DataFrame:
-    length = F.col("endTime") - F.col("startTime")
+    length = F.try_subtract("endTime", "startTime")
     return (
         sessions.groupBy(utc_day(F.col("startTime")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("sessions"),
-            F.sum(length).alias("total_ms"),
+            F.try_sum(length).alias("total_ms"),
             F.min(length).alias("min_ms"),
             F.max(length).alias("max_ms"),
         )
@@ -235,7 +235,7 @@ def session_length_by_day(sessions: DataFrame) -> DataFrame:
 
 
 def session_length_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    q = F.percentile_approx(F.col("endTime") - F.col("startTime"), [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(F.try_subtract("endTime", "startTime"), [0.5, 0.9, 0.99], accuracy)
     return sessions.agg(q.alias("_q")).select(
         F.col("_q")[0].cast("long").alias("p50"),
         F.col("_q")[1].cast("long").alias("p90"),
@@ -264,15 +264,18 @@ def concurrent_sessions_by_minute(sessions: DataFrame) -> DataFrame:
         .groupBy(F.col("x._m").alias("_m"))
         .agg(F.sum("x._d").alias("_d"))
     )
-    # The span comes from the (small) per-minute deltas, not from the sessions.
-    span = deltas.agg(F.min("_m").alias("_lo"), (F.max("_m") - 1).alias("_hi"))
-    minutes = span.select(F.explode(F.sequence("_lo", "_hi")).alias("_m"))
+    # Between two deltas the count stays as it is; only stretches with open
+    # sessions are listed, so a lone far-off time costs nothing.
     running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = (
-        minutes.join(deltas, "_m", "left")
-        .select("_m", F.sum(F.coalesce("_d", F.lit(0))).over(running).alias("open_sessions"))
-        .where(F.col("open_sessions") > 0)
-    )
+    steps = deltas.select(
+        "_m",
+        F.sum("_d").over(running).alias("open_sessions"),
+        F.lead("_m").over(Window.orderBy("_m")).alias("_next"),
+    )
+    # Minutes outside the years 1 to 9999 have no timestamp and are left out.
+    dated = F.col("_m").between(-719_162 * 1440, 2_932_897 * 1440 - 1)
+    open_ = steps.where((F.col("open_sessions") > 0) & dated)
+    counted = open_.select(F.explode(F.sequence("_m", F.col("_next") - 1)).alias("_m"), "open_sessions")
     return counted.select(
         F.timestamp_millis(F.col("_m") * F.lit(60_000)).alias("minute"),
         F.col("open_sessions").cast("long").alias("open_sessions"),
@@ -284,7 +287,7 @@ def top_users_by_session_time(sessions: DataFrame, k: int = 100) -> DataFrame:
         sessions.where(F.col("userId").isNotNull())
         .groupBy("userId")
         .agg(
-            F.sum(F.col("endTime") - F.col("startTime")).alias("total_ms"),
+            F.try_sum(F.try_subtract("endTime", "startTime")).alias("total_ms"),
             F.count(F.lit(1)).alias("sessions"),
         )
     )
@@ -306,7 +309,7 @@ def sessions_per_user(sessions: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("sessions"),
             F.min("startTime").alias("first_start"),
             F.max("endTime").alias("last_end"),
-            F.sum(F.col("endTime") - F.col("startTime")).alias("total_ms"),
+            F.try_sum(F.try_subtract("endTime", "startTime")).alias("total_ms"),
             F.count(F.when(F.col("status") == "end", 1)).alias("ended"),
         )
     )
@@ -319,7 +322,7 @@ def activity_time_by_type(intervals: DataFrame) -> DataFrame:
     return intervals.groupBy("activityType").agg(
         F.count(F.lit(1)).alias("intervals"),
         _sessions_incl_null().alias("sessions"),
-        F.sum(F.col("endTime") - F.col("startTime")).alias("total_ms"),
+        F.try_sum(F.try_subtract("endTime", "startTime")).alias("total_ms"),
     )
 
 

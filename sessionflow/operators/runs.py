@@ -44,7 +44,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionflow.settings import ensure_checkpoint_dir, sweep_partitions
+from sessionflow.settings import ensure_checkpoint_dir
 
 # Positions are pid * _POS_STRIDE + fragment index within the partition.
 _POS_STRIDE = 1 << 40
@@ -314,11 +314,10 @@ def coalesce_runs(
         *[F.col(c).alias(n) for c, n in zip(carry, carry_names)],
     )
     sort_cols = ["_k", *order_names]
-    nparts = sweep_partitions(spark, partitions)
     by_range = (
         narrow.repartitionByRange(*sort_cols)
-        if nparts is None
-        else narrow.repartitionByRange(nparts, *sort_cols)
+        if partitions is None
+        else narrow.repartitionByRange(partitions, *sort_cols)
     )
     ranged = (
         by_range
@@ -353,8 +352,7 @@ def coalesce_runs(
         "_pid", "_fidx", "_k", "_t", "_first_s", "_last_e", "_n", "_next_s", "_next_same",
         "_is_first", "_is_last",
     )
-    # One group holding at most 2 rows per range partition: bounded by the
-    # configured partition count (never more than MAX_SWEEP_PARTITIONS).
+    # One group holding at most 2 rows per range partition.
     fixes = edges.groupBy(F.lit(0).alias("_one")).applyInPandas(_make_stitch(), fix_schema)
 
     joined = frags.join(F.broadcast(fixes), ["_pid", "_fidx"], "left")

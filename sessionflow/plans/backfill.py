@@ -156,7 +156,7 @@ def _batch_history(spark: SparkSession, data_dir: str, timeout_ms: int, batch_ms
         F.row_number().over(w).alias("_nth"),
     )
     return hist.withColumn("clock", clock).withColumn(
-        "active", ~F.col("marker") & ((F.col("clock") - F.col("endTime")) <= F.lit(timeout_ms))
+        "active", ~F.col("marker") & (F.col("endTime") >= F.col("clock") - F.lit(timeout_ms))
     )
 
 
@@ -192,8 +192,9 @@ def active_sessions_per_batch(
     per 5-second tick, independent of data volume).
     """
     hist = _batch_history(spark, data_dir, timeout_ms, batch_ms)
-    last_active = floor_div(F.col("endTime") + F.lit(timeout_ms), batch_ms) - 1
-    hi = F.least(F.coalesce(F.col("nextBatch") - 1, last_active), last_active)
+    # Null where the sum leaves the range of times: such a session never expires.
+    last_active = floor_div(F.try_add("endTime", F.lit(timeout_ms)), batch_ms) - 1
+    hi = F.least(F.col("nextBatch") - 1, last_active)
 
     def delta(batch, active, known, seen):
         return F.struct(
@@ -210,7 +211,7 @@ def active_sessions_per_batch(
         delta(F.col("batchId"), 0, 0, 1),
         F.when(F.col("_nth") == 1, delta(F.col("batchId"), 0, 1, 0)),
         F.when(F.col("active"), delta(F.col("batchId"), 1, 0, 0)),
-        F.when(F.col("active"), delta(hi + 1, -1, 0, 0)),
+        F.when(F.col("active") & hi.isNotNull(), delta(hi + 1, -1, 0, 0)),
     )
     deltas = hist.select(F.explode(F.filter(marks, lambda m: m.isNotNull())).alias("m")).select("m.*")
     per_batch = deltas.groupBy("batchId").agg(
@@ -238,7 +239,7 @@ def idle_expiry_events(
     """Session-ended notices a replay on ingest time pushes for idle sessions."""
     clock = _clock(spark, data_dir, as_of_ms)
     hist = _batch_history(spark, data_dir, timeout_ms, batch_ms)
-    expires = F.col("endTime") + F.lit(timeout_ms) + 1
+    expires = F.try_add("endTime", F.lit(timeout_ms + 1))
     due = hist.where(F.col("active")).withColumn("expiredAt", expires)
     fired = due.where(
         (F.col("expiredAt") <= F.lit(clock))

@@ -20,10 +20,6 @@ TIMEOUT_MS = 60_000
 # Micro-batch length: a message belongs to batch floor(ingest ms / BATCH_MS).
 BATCH_MS = 5_000
 
-# Upper bound on partitions of an ordered sweep.  The sweep broadcasts one
-# summary row per partition edge, so this bounds that broadcast (~2 rows each).
-MAX_SWEEP_PARTITIONS = 100_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state, from ``spark.checkpoint.dir``.
@@ -49,24 +45,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def sweep_partitions(spark: SparkSession, requested: int | None = None) -> int | None:
-    """Range partitions for an ordered sweep, or None to let AQE size them.
-
-    Without a request the shuffle starts from the configured partition count
-    and adaptive execution merges neighbouring ranges to its advisory size,
-    which keeps them in order.  Either way the count never exceeds
-    ``MAX_SWEEP_PARTITIONS``, which bounds the broadcast edge table.
-    """
-    if requested:
-        return max(1, min(requested, MAX_SWEEP_PARTITIONS))
-    conf = spark.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(initial or conf.get("spark.sql.shuffle.partitions", "200"))
-    if configured > MAX_SWEEP_PARTITIONS:
-        return MAX_SWEEP_PARTITIONS
-    return None
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if it is not set yet."""
     sc = spark.sparkContext

@@ -51,12 +51,15 @@ def read_message_files_stream(
 def kafka_stream_options(
     bootstrap_servers: str, topics: Iterable[str] = DEFAULT_TOPICS, **extra: str
 ) -> dict[str, str]:
-    """Options for Spark's Kafka source: subscribe to ``topics`` from the earliest offset."""
+    """Options for Spark's Kafka source: subscribe to ``topics`` from the earliest offset.
+
+    The query fails if the broker has lost messages; pass failOnDataLoss="false" to go on.
+    """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     opts.update(extra)
     return opts

@@ -8,13 +8,14 @@ from sessionflow.operators.events import parse_events, rejected_messages
 
 # Made-up messages for the test: valid ones, then deliberately malformed ones.
 GOOD = [
-    ('{"userId":"77","sessionId":"s1","activityType":"view","timestamp":1494583726601}',
-     ("77", "s1", "view", 1494583726601)),
+    ('{"userId":"u5","sessionId":"s1","activityType":"view","timestamp":1772409619520}',
+     ("u5", "s1", "view", 1772409619520)),
     ('{"userId":"u","sessionId":"s","activityType":"view","timestamp":1,"page":"/"}', ("u", "s", "view", 1)),
     ('{"sessionId":"s","activityType":"view","timestamp":1}', (None, "s", "view", 1)),
     ('{"userId":"u","sessionId":null,"activityType":"view","timestamp":1}', ("u", None, "view", 1)),
     ('  {"activityType":"v\\u00e9","timestamp":5}  \n', (None, None, "vé", 5)),
     ('{"activityType":"","timestamp":0,"x":{"a":[1,{"b":null}]},"y":1.5}', (None, None, "", 0)),
+    ('{"activityType":"v","timestamp":3,"x":{"a":1,"a":2},"y":1,"y":"2"}', (None, None, "v", 3)),
     ('{"timestamp":-9223372036854775808,"activityType":" End "}', (None, None, " End ", -(2**63))),
     ('{"activityType":"v","timestamp":9223372036854775807,"userId":"007"}', ("007", None, "v", 2**63 - 1)),
 ]
