@@ -161,7 +161,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def connected_components(links: DataFrame, max_steps: int = 50) -> DataFrame:
-    """Component of every linked id: its least reachable id.  Returns id, component.
+    """Component of every linked id: its least reachable id.
+
+    Returns id and component, without the ids that are their own component.
 
     ``links`` has columns a and b in any order.  Each step is a large-star
     followed by a small-star and ends in a written table; the result is reached
