@@ -11,8 +11,9 @@ still hold a large group of near copies, so pairs are not listed group by
 group.  Every document is first tried against its most similar *pivot*, one
 document drawn per band.  Documents that end up in one component need no
 further comparison; the last step compares all that remain across components,
-so no link is lost that joins two of them.  Shingles that no other candidate
-has bound the similarity of most pairs below the threshold beforehand.
+so no link is lost that joins two of them.  A *parity sketch* rules out most
+pairs beforehand: each bit tells whether an odd number of the set's shingles
+falls on it, so two sketches never differ in more bits than the sets do in shingles.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ PIVOT_ROUNDS = 2
 SKETCH_MARGIN = 5.0
 # Most ids (8 bytes each) that are broadcast.
 BROADCAST_IDS = 4_000_000
-# Most bytes of shingle sets that are broadcast.
-BROADCAST_BYTES = 32 << 20
+# Bits of a parity sketch, as a power of two; it tells sets of up to a few hundred
+# shingles apart, and longer ones are left to the minima.
+PARITY_BITS = 9
+PARITY_WORDS = 2**PARITY_BITS // 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,6 +70,13 @@ def minima(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np
     return least >> np.uint64(32)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch of a set of hashes, as 64-bit numbers."""
+    slots = (shingles >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(slots, minlength=2**PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketcher(size: int, bands: int, rows: int):
     def start():
         rng = np.random.default_rng(20240229)
@@ -74,11 +84,12 @@ def _sketcher(size: int, bands: int, rows: int):
         offsets = rng.integers(0, 2**63, bands * rows, np.uint64)
 
         def sketch(texts: list[str]) -> list:
-            counts, contents, buckets, bits = [], [], [], []
+            counts, contents, buckets, bits, parities = [], [], [], [], []
             for text in texts:
                 shingles = shingle_set(text, size)
                 counts.append(len(shingles))
                 contents.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+                parities.append(parity(shingles))
                 if not len(shingles):
                     buckets.append([])
                     bits.append([])
@@ -91,7 +102,7 @@ def _sketcher(size: int, bands: int, rows: int):
                 buckets.append(keys.view(np.int64))
                 packed = np.packbits((least & np.uint64(1)).astype(np.uint8))
                 bits.append(np.resize(packed, -(-len(packed) // 8) * 8).view(np.int64))
-            return [counts, contents, buckets, bits]
+            return [counts, contents, buckets, bits, parities]
 
         return sketch
 
@@ -128,30 +139,8 @@ def _sets_of(ids: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     return map_texts(documents.join(ids, "doc_id", "left_semi"), "shingles binary", _sets(size))
 
 
-def _exploded(batches):
-    import pyarrow as pa
-
-    for batch in batches:
-        for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), batch.column("shingles"), strict=True):
-            values = np.frombuffer(shingles.as_py(), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), doc_id)), pa.array(values)], names=["id", "shingle"])
-
-
-def own_shingles(sets: DataFrame) -> DataFrame:
-    """How many shingles of each set occur in no other one: id, own."""
-    holders = sets.mapInArrow(_exploded, "id long, shingle long").groupBy("shingle")
-    holders = holders.agg(F.count("*").alias("sets"), F.min("id").alias("id"))
-    return holders.groupBy("id").agg(F.count_if(F.col("sets") == 1).alias("own"))
-
-
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose full shingle sets share ``percent`` of their union.
-
-    Where all sets together are small they travel to the pairs; otherwise both
-    are shuffled together.
-    """
-    if (sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
-        sets = F.broadcast(sets)
+    """Those pairs (a, b) whose full shingle sets share ``percent`` of their union."""
     left = sets.withColumnsRenamed({"doc_id": "a", "shingles": "set_a"})
     right = sets.withColumnsRenamed({"doc_id": "b", "shingles": "set_b"})
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "set_a", "set_b")
@@ -191,18 +180,19 @@ def connected_components(links: DataFrame, max_steps: int = 50) -> DataFrame:
 
 
 def _comparable(one: str, other: str, percent: int, words: int, most: int) -> Column:
-    """Sizes, own shingles and sketches that a pair at the threshold can have.
+    """Sizes and sketches that a pair at the threshold can have.
 
-    Own shingles count to the union, and only the others can be shared.
+    Sets that share a part t of their union differ in at most (1 - t) / (1 + t)
+    of their summed sizes, and their parity sketches in no more.
     """
-    (n, x), (m, y) = ((F.col(f"{side}.n"), F.col(f"{side}.own")) for side in (one, other))
-    shared = F.least(n - x, m - y)
-    sized = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (100 * shared >= percent * (shared + x + y))
-    return sized & (_distance(one, other, words) <= most)
+    n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
+    sized = 100 * F.least(n, m) >= percent * F.greatest(n, m)
+    close = (100 + percent) * _distance(one, other, PARITY_WORDS, "parity") <= (100 - percent) * (n + m)
+    return sized & close & (_distance(one, other, words) <= most)
 
 
-def _distance(one: str, other: str, words: int) -> Column:
-    parts = [F.bit_count(F.col(f"{one}.bits")[k].bitwiseXOR(F.col(f"{other}.bits")[k])) for k in range(words)]
+def _distance(one: str, other: str, words: int, sketch: str = "bits") -> Column:
+    parts = [F.bit_count(F.col(f"{one}.{sketch}")[k].bitwiseXOR(F.col(f"{other}.{sketch}")[k])) for k in range(words)]
     return sum(parts[1:], parts[0])
 
 
@@ -226,21 +216,18 @@ def near_duplicates(
     differing = (1 - percent / 100) / 2 * minima_used
     most = int(differing + SKETCH_MARGIN * (differing * (1 - differing / minima_used)) ** 0.5) + 1
 
-    columns = "n_shingles long, content binary, buckets array<long>, bits array<long>"
+    columns = "n_shingles long, content binary, buckets array<long>, bits array<long>, parity array<long>"
     sketched = saved(map_texts(documents, columns, _sketcher(shingle_words, bands, rows_per_band)))
     filled = sketched.where("n_shingles > 0")
     classes = saved(filled.groupBy("content").agg(F.min("doc_id").alias("id")))
     firsts = filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits", "buckets")
+    firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits", "parity", "buckets")
 
     in_bands = firsts.select("id", F.explode("buckets").alias("bucket"))
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = in_bands.join(shared.select("bucket"), "bucket")
-    members = saved(members.join(firsts.select("id", "n", "bits"), "id").select("bucket", "id", "n", "bits"))
+    members = saved(members.join(firsts.drop("buckets"), "id"))
     sets = saved(_sets_of(members.select(F.col("id").alias("doc_id")).distinct(), documents, shingle_words))
-    members = members.join(own_shingles(sets), "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    members = members.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
-    members = saved(members)
 
     components = None
     for round_ in range(PIVOT_ROUNDS + 1):
@@ -252,7 +239,7 @@ def near_duplicates(
             grouped = saved(grouped.join(open_.where("x <> y").select("bucket"), "bucket"))
         apart = F.col("p.component") != F.col("m.component")
         fits = apart & _comparable("p", "m", percent, words, most)
-        member = F.struct("id", "n", "own", "bits", "component")
+        member = F.struct("id", "n", "bits", "parity", "component")
         drawn = F.xxhash64("id", "bucket", F.lit(round_))
         pivots = grouped.groupBy("bucket").agg(F.min(F.struct(drawn.alias("drawn"), member.alias("p"))).alias("s"))
         pivots = pivots.select("bucket", "s.p")
