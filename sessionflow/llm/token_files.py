@@ -76,21 +76,27 @@ class WordTokenizer:
         return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32) for words in held]
 
 
-def token_counts(documents: DataFrame, name: str) -> DataFrame:
-    """Occurrences of every token id over all texts: id, count."""
+def _numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The packed numbers of every row."""
+    columns = [batch.column(c).to_pylist() for c in ("count", "control", "data")]
+    return [unpack(*row) for row in zip(*columns, strict=True)]
+
+
+def token_counts(packed: DataFrame) -> DataFrame:
+    """Occurrences of every number over all rows of packed numbers: id, count."""
 
     def run(batches):
-        tokenizer, totals = WordTokenizer(SparkFiles.get(name)), np.zeros(0, np.int64)
+        totals = np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
-                texts = [t or "" for t in batch.column(0).slice(at, 1024).to_pylist()]
-                counts = np.bincount(np.concatenate(tokenizer.encode(texts)), minlength=len(totals))
+                counts = np.bincount(np.concatenate(_numbers(batch.slice(at, 1024))), minlength=len(totals))
                 counts[: len(totals)] += totals
                 totals = counts
         ids = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(totals[ids], pa.int64())], names=["id", "count"])
 
-    return documents.select("text").mapInArrow(run, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    counted = packed.select("count", "control", "data").mapInArrow(run, "id long, count long")
+    return counted.groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int = END) -> None:
@@ -98,30 +104,42 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
 
     Takes doc_id and text; null counts as the empty text, which has the end id
     only.  ``tokenizer`` is the path of a tokenizer file, which is handed to
-    all executors.  The ranks that travel to the tasks are as many as the
-    vocabulary has ids.
+    all executors.  Texts are tokenised once, where they lie: their ids are
+    stored, counted, and only then sorted by document.  The ranks that travel
+    to the tasks are as many as the vocabulary has ids.
     """
     spark = documents.sparkSession
     spark.sparkContext.addFile(tokenizer)
     name = os.path.basename(tokenizer)
-    counts = {r.id: r["count"] for r in token_counts(documents, name).collect()}
-    counts.setdefault(end, 0)
-    ids = sorted(counts, key=lambda i: (-counts[i], i))
-    spark.createDataFrame(list(enumerate(ids)), "rank int, id long").coalesce(1).write.parquet(f"{path}/vocabulary")
-    ranks = np.zeros(max(ids) + 1, np.uint32)
-    ranks[ids] = np.arange(len(ids))
 
     def start():
         words = WordTokenizer(SparkFiles.get(name))
 
         def run(texts: list[str]) -> list:
-            encoded = [np.append(ranks[found], ranks[end]) for found in words.encode(texts)]
+            encoded = [np.append(found, np.uint32(end)) for found in words.encode(texts)]
             return [[len(e) for e in encoded], *zip(*map(pack, encoded), strict=True)]
 
         return run
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows = map_texts(ordered, "count long, control binary, data binary", start, at_a_time=1024)
+    unsorted = scratch_path(spark, "token-ids")
+    columns = "count long, control binary, data binary"
+    map_texts(documents.select("doc_id", "text"), columns, start, at_a_time=1024).write.parquet(unsorted)
+    packed = spark.read.parquet(unsorted)
+
+    counts = {r.id: r["count"] for r in token_counts(packed).collect()}
+    ids = sorted(counts, key=lambda i: (-counts[i], i))
+    spark.createDataFrame(list(enumerate(ids)), "rank int, id long").coalesce(1).write.parquet(f"{path}/vocabulary")
+    ranks = np.zeros(max(ids, default=0) + 1, np.uint32)
+    ranks[ids] = np.arange(len(ids))
+
+    def ranked(batches):
+        for batch in batches:
+            control, data = zip(*(pack(ranks[found]) for found in _numbers(batch)), strict=True) if batch.num_rows else ((), ())
+            arrays = [batch.column("doc_id"), batch.column("count"), pa.array(control, pa.binary()), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "count", "control", "data"])
+
+    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = ordered.mapInArrow(ranked, f"doc_id long, {columns}")
     rows.withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/tokens")
 
 
@@ -134,8 +152,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("count", "control", "data")]
-            found = [ids[unpack(*row)].tobytes() for row in zip(*columns, strict=True)]
+            found = [ids[numbers].tobytes() for numbers in _numbers(batch)]
             kept = [batch.column(c) for c in ("part", "doc_id", "count")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.binary())], names=["part", "doc_id", "count", "ids"])
 
