@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.status import event_status, is_end_marker, session_status, timed_out
@@ -92,8 +92,8 @@ def session_state(
     return _flatten_state(events.groupBy(*group).agg(*aggs), *group)
 
 
-def fold_states(states: DataFrame) -> DataFrame:
-    """Merge several state rows per session (any order, any grouping)."""
+def fold_states(states: DataFrame, group: Sequence[str] = ("sessionId",)) -> DataFrame:
+    """Merge several state rows per ``group`` (any order, any grouping)."""
     aggs = _state_aggs(
         F.col("startTime"),
         F.col("endTime"),
@@ -102,7 +102,7 @@ def fold_states(states: DataFrame) -> DataFrame:
         F.col("firstKey"),
         F.col("userId"),
     )
-    return _flatten_state(states.groupBy("sessionId").agg(*aggs), "sessionId")
+    return _flatten_state(states.groupBy(*group).agg(*aggs), *group)
 
 
 def published_as_state(sessions: DataFrame, key_type: str) -> DataFrame:
@@ -164,8 +164,13 @@ def batch_summaries(
 ) -> DataFrame:
     """Each session within each batch on its own: bounds, first user, marker seen."""
     state = session_state(events, batch_col, order, group=(batch_col, "sessionId"))
+    return as_summaries(state.withColumnRenamed(batch_col, "batchId"))
+
+
+def as_summaries(state: DataFrame) -> DataFrame:
+    """State rows with a ``batchId`` as per-batch summaries."""
     return state.select(
-        F.col(batch_col).alias("batchId"),
+        "batchId",
         "startTime",
         "sessionId",
         "endTime",
@@ -174,6 +179,38 @@ def batch_summaries(
     )
 
 
+def batch_history(summaries: DataFrame, timeout_ms: int, batch_ms: int) -> DataFrame:
+    """Per (session, batch holding its events): the session as of that batch.
+
+    Running bounds over the session's batches so far, the batch's own first
+    user and marker, the clock at the batch's end and the session's next
+    batch.  One row per session and batch: the window works on
+    pre-aggregated rows, bounded by the number of 5-second ticks.
+    """
+    w = Window.partitionBy("sessionId").orderBy("batchId")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = summaries.select(
+        "batchId",
+        "sessionId",
+        F.min("startTime").over(upto).alias("startTime"),
+        F.max("endTime").over(upto).alias("endTime"),
+        (F.col("status") == "end").alias("marker"),
+        "userId",
+        F.lead("batchId").over(w).alias("nextBatch"),
+        F.row_number().over(w).alias("_nth"),
+    )
+    return hist.withColumn("clock", (F.col("batchId") + 1) * F.lit(batch_ms)).withColumn(
+        "active", ~F.col("marker") & (F.col("endTime") >= F.col("clock") - F.lit(timeout_ms))
+    )
+
+
+def idle_notices(history: DataFrame, clock: Column, timeout_ms: int, batch_ms: int) -> DataFrame:
+    """Notices for sessions that went idle, by ``clock``, before their next batch came."""
+    due = history.where("active").withColumn("expiredAt", F.try_add("endTime", F.lit(timeout_ms + 1)))
+    quiet = F.col("nextBatch").isNull() | (F.col("nextBatch") * F.lit(batch_ms) >= F.col("expiredAt"))
+    return due.where((F.col("expiredAt") <= clock) & quiet).select("sessionId", "userId", "endTime", "expiredAt")
+
+
 def repair_swapped(sessions: DataFrame) -> DataFrame:
     """Put start and end back in order where an older writer swapped them."""
     return sessions.select(

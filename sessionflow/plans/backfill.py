@@ -16,9 +16,11 @@ from sessionflow.functions.status import floor_div
 from sessionflow.operators import reports
 from sessionflow.operators.activities import event_runs
 from sessionflow.operators.sessions import (
+    batch_history,
     batch_summaries,
     end_reason,
     finalize_sessions,
+    idle_notices,
     session_state,
 )
 from sessionflow.plans.common import log_clock, messages
@@ -136,28 +138,9 @@ def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _batch_history(spark: SparkSession, data_dir: str, timeout_ms: int, batch_ms: int) -> DataFrame:
     """Per (session, batch holding its events): the session as of that batch.
 
-    Running bounds over the session's batches so far, the batch's own first
-    user and marker, the clock at the batch's end and the session's next
-    batch.  One row per session and batch: the window works on
-    pre-aggregated rows, bounded by the number of 5-second ticks.
+    See :func:`sessionflow.operators.sessions.batch_history`.
     """
-    per_batch = batch_summaries(events(spark, data_dir))
-    w = Window.partitionBy("sessionId").orderBy("batchId")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    clock = (F.col("batchId") + 1) * F.lit(batch_ms)
-    hist = per_batch.select(
-        "batchId",
-        "sessionId",
-        F.min("startTime").over(upto).alias("startTime"),
-        F.max("endTime").over(upto).alias("endTime"),
-        (F.col("status") == "end").alias("marker"),
-        "userId",
-        F.lead("batchId").over(w).alias("nextBatch"),
-        F.row_number().over(w).alias("_nth"),
-    )
-    return hist.withColumn("clock", clock).withColumn(
-        "active", ~F.col("marker") & (F.col("endTime") >= F.col("clock") - F.lit(timeout_ms))
-    )
+    return batch_history(batch_summaries(events(spark, data_dir)), timeout_ms, batch_ms)
 
 
 def stream_session_updates(
@@ -239,10 +222,4 @@ def idle_expiry_events(
     """Session-ended notices a replay on ingest time pushes for idle sessions."""
     clock = _clock(spark, data_dir, as_of_ms)
     hist = _batch_history(spark, data_dir, timeout_ms, batch_ms)
-    expires = F.try_add("endTime", F.lit(timeout_ms + 1))
-    due = hist.where(F.col("active")).withColumn("expiredAt", expires)
-    fired = due.where(
-        (F.col("expiredAt") <= F.lit(clock))
-        & (F.col("nextBatch").isNull() | (F.col("nextBatch") * F.lit(batch_ms) >= F.col("expiredAt")))
-    )
-    return fired.select("sessionId", "userId", "endTime", "expiredAt")
+    return idle_notices(hist, F.lit(clock), timeout_ms, batch_ms)

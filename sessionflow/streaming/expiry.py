@@ -1,144 +1,102 @@
 """Push a session-ended notice when an active session goes idle, without new input.
 
-A streaming aggregation only runs when data arrives, so a stored 'active'
-goes stale.  Here each session keeps a small state (its end time, newest
-batch, marker and user) and an event-time timer on ingest time set to
-``endTime + timeout + 1``.  When the ingest-time watermark passes the timer
-and no newer event has reset it, the notice is emitted once; the state is
-kept, so a reopened session can expire again.  Timers live in the query's
-checkpointed state and survive restarts.
+Every micro-batch folds its events into one state row per session and applies
+the notice rule to all sessions, touched or not.  The clock is the end of the
+newest ingest batch, which replays history exactly, or the wall clock.  State
+and notices are written in folders named by the epoch, so a micro-batch that is
+redone writes the same notices again in the same place.  Records may arrive
+any amount late.
 """
 
 from __future__ import annotations
 
-import sys
-import time
-from collections.abc import Iterator
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sessionflow.settings import BATCH_MS, END_MARKER, TIMEOUT_MS
+from sessionflow.operators.events import EVENT_ORDER, parse_events
+from sessionflow.operators.sessions import (
+    as_summaries,
+    batch_history,
+    fold_states,
+    idle_notices,
+    session_state,
+)
+from sessionflow.settings import BATCH_MS, DEFAULT_TOPICS, TIMEOUT_MS
+from sessionflow.streaming.pipeline import delete_folder, live_clock
 
 NOTICE_SCHEMA = "sessionId string, userId string, endTime long, expiredAt long"
-_STATE_SCHEMA = (
-    "endTime long, lastBatch long, ended boolean, userId string, "
-    "firstTs long, firstIngest long, firstTopic string, firstPart int, firstOffset long, "
-    "notified boolean"
-)
 
-# Functions of this module run inside Python workers; ship them by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _notice(session, user, end: int, timeout_ms: int) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "sessionId": [session],
-            "userId": [user],
-            "endTime": [end],
-            "expiredAt": [end + timeout_ms + 1],
-        }
-    )
-
-
-def _make_handler(timeout_ms: int, batch_ms: int, processing_time: bool):
-    def handle(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        session = key[0]
-        if state.hasTimedOut:
-            current = list(state.get)
-            if not current[9]:
-                yield _notice(session, current[3], current[0], timeout_ms)
-            current[9] = True
-            state.update(tuple(current))  # keep the session; no timer until new activity
-            return
-        current = list(state.get)[:9] if state.exists else None
-        notified = bool(state.get[9]) if state.exists else False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(["batchId", "timestamp", "ingest_ms", "topic", "kpartition", "koffset"])
-            oldest = int(pdf["batchId"].iloc[0])
-            newest = int(pdf["batchId"].iloc[-1])
-            in_newest = pdf[pdf["batchId"] == newest]
-            first = in_newest.iloc[0]
-            end = int(pdf["timestamp"].max())
-            cand = [
-                end,
-                newest,
-                bool((in_newest["activityType"] == END_MARKER).any()),
-                None if pd.isna(first["userId"]) else first["userId"],
-                int(first["timestamp"]),
-                int(first["ingest_ms"]),
-                first["topic"],
-                int(first["kpartition"]),
-                int(first["koffset"]),
-            ]
-            if current is None:
-                current = cand
-                continue
-            if (
-                not notified
-                and not current[2]
-                and oldest * batch_ms >= current[0] + timeout_ms + 1
-            ):
-                # The session was due to expire before this activity arrived.
-                yield _notice(session, current[3], current[0], timeout_ms)
-            merged = list(current)
-            merged[0] = max(current[0], end)
-            if newest > current[1]:
-                merged[1:] = cand[1:]
-            elif newest == current[1]:
-                merged[2] = current[2] or cand[2]
-                if tuple(cand[4:]) < tuple(current[4:]):
-                    merged[3:] = cand[3:]
-            current = merged
-        if current is None:
-            return
-        state.update(tuple(current) + (False,))
-        if not current[2]:
-            due = current[0] + timeout_ms + 1
-            if processing_time:
-                state.setTimeoutDuration(max(1, due - int(time.time() * 1000)))
-            else:
-                state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-
-    return handle
-
-
-def idle_expiry_notices(
-    events: DataFrame,
-    timeout_ms: int = TIMEOUT_MS,
-    batch_ms: int = BATCH_MS,
-    clock: str = "ingest",
-) -> DataFrame:
-    """Streaming notices (sessionId, userId, endTime, expiredAt) for idle sessions.
-
-    ``events`` is a streaming DataFrame of parsed events with ``ingest_ts``,
-    ``batchId`` and the record identity.  With ``clock="ingest"`` timers run
-    on ingest time (a watermark), which replays history exactly but needs
-    some input to move; with ``clock="processing"`` they run on the wall
-    clock and fire even when no message arrives at all (use a processing
-    time trigger).
+
+def with_ticks(messages: DataFrame) -> DataFrame:
+    """The message stream, kept moving when no message arrives.
+
+    Adds one row a second without a topic, which every subscription drops.
+    """
+    ticks = messages.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in messages.schema.fields]
+    return messages.unionByName(ticks.select(*empty))
+
+
+@dataclass
+class IdleExpiryJob:
+    """Per-micro-batch logic of the notices, for use with ``foreachBatch``.
+
+    ``root`` is a folder every executor can reach.  A session gets one notice
+    each time it goes idle, and none older than the last one it got.
     """
-    keyed = events.withColumn("ingest_ms", F.unix_millis("ingest_ts"))
-    if clock == "ingest":
-        keyed = keyed.withWatermark("ingest_ts", "0 seconds")
-        timeout = GroupStateTimeout.EventTimeTimeout
-    elif clock == "processing":
-        timeout = GroupStateTimeout.ProcessingTimeTimeout
-    else:
-        raise ValueError(f"clock must be 'ingest' or 'processing', not {clock!r}")
-    return keyed.groupBy("sessionId").applyInPandasWithState(
-        _make_handler(timeout_ms, batch_ms, clock == "processing"),
-        outputStructType=NOTICE_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=timeout,
-    )
+
+    root: str
+    topics: Iterable[str] | None = DEFAULT_TOPICS
+    timeout_ms: int = TIMEOUT_MS
+    batch_ms: int = BATCH_MS
+    wall_clock: bool = False
+    _states: list[str] = field(default_factory=list)
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        events = parse_events(batch, self.topics, self.batch_ms)
+        rows = session_state(events, "batchId", EVENT_ORDER, group=("batchId", "sessionId"))
+        given = spark.createDataFrame([], "_sid string, notified long")
+        if epoch_id > 0:
+            previous = spark.read.parquet(f"{self.root}/state/epoch={epoch_id - 1}")
+            given = previous.select(F.col("sessionId").alias("_sid"), "notified")
+            known = previous.drop("notified").withColumn("batchId", F.col("lastBatch"))
+            rows = fold_states(rows.unionByName(known), ("batchId", "sessionId"))
+        rows = rows.persist()
+
+        newest = rows.agg(F.max("batchId")).first()[0]
+        clock = live_clock() if self.wall_clock else F.lit(None if newest is None else (newest + 1) * self.batch_ms)
+        history = batch_history(as_summaries(rows), self.timeout_ms, self.batch_ms)
+        due = idle_notices(history, clock, self.timeout_ms, self.batch_ms)
+        due = due.join(given, due["sessionId"].eqNullSafe(given["_sid"]), "left")
+        due = due.where(F.col("notified").isNull() | (F.col("endTime") > F.col("notified")))
+        notices = f"{self.root}/notices/epoch={epoch_id}"
+        due.drop("_sid", "notified").write.mode("overwrite").parquet(notices)
+
+        fresh = spark.read.schema(NOTICE_SCHEMA).parquet(notices)
+        given = given.union(fresh.select("sessionId", "endTime")).groupBy("_sid").agg(F.max("notified").alias("notified"))
+        state = fold_states(rows)
+        state = state.join(given, state["sessionId"].eqNullSafe(given["_sid"]), "left").drop("_sid")
+        path = f"{self.root}/state/epoch={epoch_id}"
+        state.write.mode("overwrite").parquet(path)
+        rows.unpersist()
+        self._states.append(path)
+        while len(self._states) > 2:
+            delete_folder(spark, self._states.pop(0))
+
+    def run_available(self, stream: DataFrame) -> None:
+        """Process everything available now, then stop."""
+        self.start(stream, {"availableNow": True}).awaitTermination()
+
+    def start(self, stream: DataFrame, trigger: dict | None = None):
+        """Start the query; default trigger: a micro-batch every 5 seconds."""
+        writer = stream.writeStream.foreachBatch(self.process)
+        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
+        return writer.trigger(**(trigger or {"processingTime": f"{self.batch_ms // 1000} seconds"})).start()
+
+    def notices(self, spark: SparkSession) -> DataFrame:
+        """All notices pushed so far."""
+        return spark.read.schema(f"{NOTICE_SCHEMA}, epoch long").parquet(f"{self.root}/notices").drop("epoch")

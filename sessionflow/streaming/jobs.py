@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.operators.events import ARCHIVE_ORDER, archive_events, parse_events
+from sessionflow.operators.events import ARCHIVE_ORDER, archive_events
 from sessionflow.plans.common import archive, archive_clock, log_clock, messages, table_path
 from sessionflow.schemas import ARCHIVE
 from sessionflow.settings import TIMEOUT_MS, scratch_path
 from sessionflow.sources.messages import read_message_files_stream, stream_glob
-from sessionflow.streaming.expiry import idle_expiry_notices
+from sessionflow.streaming.expiry import IdleExpiryJob
 from sessionflow.streaming.pipeline import SessionTablesJob
 
 
@@ -113,19 +113,6 @@ def archive_stream_replay(
 
 def idle_expiry_stream(spark: SparkSession, data_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """Replay the stored log through the idle-expiry stream; returns the notices."""
-    root = scratch_path(spark, "idle-expiry")
-    stream = read_message_files_stream(spark, table_path(data_dir, "event_messages"))
-    notices = idle_expiry_notices(parse_events(stream), timeout_ms)
-    query = (
-        notices.writeStream.format("parquet")
-        .option("path", f"{root}/notices")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.schema(
-        "sessionId string, userId string, endTime long, expiredAt long"
-    ).parquet(f"{root}/notices")
+    job = IdleExpiryJob(scratch_path(spark, "idle-expiry"), timeout_ms=timeout_ms)
+    job.run_available(read_message_files_stream(spark, table_path(data_dir, "event_messages")))
+    return job.notices(spark)

@@ -24,18 +24,20 @@ loses nothing.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.operators.activities import event_runs
 from sessionflow.operators.events import EVENT_ORDER, parse_events
-from sessionflow.functions.status import expire_status, session_status
+from sessionflow.functions.status import expire_status
 from sessionflow.operators.sessions import (
-    batch_summaries,
+    as_summaries,
+    batch_history,
     finalize_sessions,
     fold_states,
     session_state,
@@ -55,50 +57,26 @@ def session_changes(
 ) -> DataFrame:
     """Change-feed rows: per (batch, session) in ``events``, the updated session.
 
-    Bounds run over the session's batches so far (earlier micro-batches come
-    in through ``previous_state``); user and marker are the batch's own, and
-    status is judged at the end of that batch, ``(batchId + 1) * batch_ms``.
+    Bounds run over the session's batches so far; user and marker are the
+    batch's own, and status is judged at the end of that batch.  Earlier
+    micro-batches come in through ``previous_state``, also where one of them
+    already held a part of the same batch.
     """
-    per_batch = batch_summaries(events, "batchId", order)
-    upto = (
-        Window.partitionBy("sessionId")
-        .orderBy("batchId")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    rows = per_batch.select(
-        "batchId",
-        "sessionId",
-        F.min("startTime").over(upto).alias("startTime"),
-        F.max("endTime").over(upto).alias("endTime"),
-        (F.col("status") == "end").alias("_marker"),
-        "userId",
-    )
+    per_batch = session_state(events, "batchId", order, group=("batchId", "sessionId"))
+    touched = per_batch.select(F.col("batchId").alias("_b"), F.col("sessionId").alias("_sid"))
     if previous_state is not None:
-        prev = previous_state.select(
-            F.col("sessionId").alias("_sid"),
-            F.col("startTime").alias("_ps"),
-            F.col("endTime").alias("_pe"),
-        )
-        rows = rows.join(prev, rows["sessionId"].eqNullSafe(prev["_sid"]), "left").select(
-            "batchId",
-            "sessionId",
-            F.least("startTime", "_ps").alias("startTime"),
-            F.greatest("endTime", "_pe").alias("endTime"),
-            "_marker",
-            "userId",
-        )
-    clock = (F.col("batchId") + 1) * F.lit(batch_ms)
-    return rows.select(
-        "batchId",
-        "startTime",
-        "sessionId",
-        "endTime",
-        session_status(F.col("_marker"), F.col("endTime"), clock, timeout_ms).alias("status"),
-        "userId",
-    )
-
-
-def _delete_folder(spark: SparkSession, folder: str) -> None:
+        same = previous_state["sessionId"].eqNullSafe(touched["_sid"])
+        known = previous_state.join(touched, same, "left_semi").withColumn("batchId", F.col("lastBatch"))
+        per_batch = fold_states(per_batch.unionByName(known), ("batchId", "sessionId"))
+    rows = batch_history(as_summaries(per_batch), timeout_ms, batch_ms)
+    if previous_state is not None:
+        same = (rows["batchId"] == touched["_b"]) & rows["sessionId"].eqNullSafe(touched["_sid"])
+        rows = rows.join(touched, same, "left_semi")
+    status = F.when(F.col("active"), "active").otherwise("end").alias("status")
+    return rows.select("batchId", "startTime", "sessionId", "endTime", status, "userId")
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
     """Recursively delete a folder through the cluster's file system client."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -130,13 +108,13 @@ class SessionTablesJob:
     order: Sequence[str] = tuple(EVENT_ORDER)
     to_events: Callable[[DataFrame], DataFrame] | None = None
     change_feed: bool = False
-    keep_versions: int = 2
+    keep_seconds: float = 3600
 
     def __post_init__(self) -> None:
         # Folder of each table's latest publish, filled in by process().
         self.published_folders: dict[str, str] = {}
         # Version folders this job wrote in this run, per epoch (for retention).
-        self._written: dict[int, list[str]] = {}
+        self._written: dict[int, tuple[float, list[str]]] = {}
 
     # ------------------------------------------------------------ layout ---
 
@@ -200,21 +178,21 @@ class SessionTablesJob:
         self._retire(spark, epoch_id)
 
     def _retire(self, spark: SparkSession, epoch_id: int) -> None:
-        """Delete version folders older than ``keep_versions`` epochs.
+        """Delete version folders written over ``keep_seconds`` ago.
 
+        Readers that opened an older version have that long to finish.  The
+        previous epoch always stays, since redoing this one starts from it.
         Only folders this job object wrote in this run are touched: state,
         intervals and published versions.  The event log and the change feed
         are data, not versions, and are never removed here.
         """
-        self._written[epoch_id] = [
-            self._dir("state", epoch_id),
-            self._dir("intervals", epoch_id),
-            *self.published_folders.values(),
-        ]
-        for old in [e for e in self._written if e <= epoch_id - self.keep_versions]:
-            for folder in self._written.pop(old):
+        now = time.time()
+        folders = [self._dir("state", epoch_id), self._dir("intervals", epoch_id), *self.published_folders.values()]
+        self._written[epoch_id] = (now, folders)
+        for old in [e for e, (at, _) in self._written.items() if e < epoch_id - 1 and at <= now - self.keep_seconds]:
+            for folder in self._written.pop(old)[1]:
                 if folder not in self.published_folders.values():
-                    _delete_folder(spark, folder)
+                    delete_folder(spark, folder)
 
     def _update_intervals(self, spark: SparkSession, fresh: DataFrame, epoch_id: int) -> DataFrame:
         """Intervals after this epoch, recomputing only what new events can change.
@@ -223,8 +201,9 @@ class SessionTablesJob:
         stored run starting before its earliest new event (the anchor) on:
         earlier runs keep their rows, and events before the anchor are not
         read again.  Sessions without an anchor (new, or a late event before
-        their first run) are recomputed whole.  A scalar lower bound on event
-        time lets the parquet reader skip log files that hold only older events.
+        their first run) have no event before their earliest new one.  So a
+        scalar lower bound on event time always lets the parquet reader skip
+        log files that hold only older events.
         """
         order = list(self.order)
         key = F.struct(*[F.col(c) for c in order])
@@ -234,7 +213,7 @@ class SessionTablesJob:
             .drop("epoch")
         )
         if epoch_id == 0:
-            history, kept = log, None
+            history, kept, touched = log, None, None
         else:
             before = spark.read.parquet(self._dir("intervals", epoch_id - 1))
             earliest = fresh.groupBy(F.col("sessionId").alias("_sid")).agg(
@@ -248,14 +227,11 @@ class SessionTablesJob:
             )
             touched = earliest.join(
                 anchors, earliest["_sid"].eqNullSafe(anchors["_asid"]), "left"
-            ).select("_sid", "_anchor")
+            ).select("_sid", "_anchor", "_kmin").persist()
             kept = self._untouched_or_before_anchor(before, touched)
-            bound = touched.agg(
-                F.min("_anchor.timestamp").alias("lo"),
-                F.max(F.col("_anchor").isNull().cast("int")).alias("whole"),
-            ).first()
-            if bound["whole"] == 0 and bound["lo"] is not None:
-                log = log.where(F.col("timestamp") >= F.lit(bound["lo"]))
+            bound = touched.agg(F.min(F.coalesce("_anchor.timestamp", "_kmin.timestamp"))).first()[0]
+            if bound is not None:
+                log = log.where(F.col("timestamp") >= F.lit(bound))
             history = (
                 log.join(touched, log["sessionId"].eqNullSafe(touched["_sid"]))
                 .where(F.col("_anchor").isNull() | (key >= F.col("_anchor")))
@@ -264,6 +240,8 @@ class SessionTablesJob:
         runs = event_runs(history, order, with_start_key=True).select(*ACTIVITY_COLUMNS, "startKey")
         merged = runs if kept is None else kept.select(*ACTIVITY_COLUMNS, "startKey").unionByName(runs)
         merged.write.mode("overwrite").parquet(self._dir("intervals", epoch_id))
+        if touched is not None:
+            touched.unpersist()
         return spark.read.parquet(self._dir("intervals", epoch_id))
 
     def _update_timelines(
@@ -339,8 +317,10 @@ class SessionTablesJob:
     # ------------------------------------------------------------ output ---
 
     def changes(self, spark: SparkSession) -> DataFrame:
-        """The change feed appended so far (one folder per micro-batch)."""
-        return spark.read.parquet(f"{self.root}/changes").drop("epoch")
+        """The change feed so far: the latest row of every batch and session."""
+        rows = spark.read.parquet(f"{self.root}/changes")
+        latest = F.max_by(F.struct(*[c for c in rows.columns if c != "epoch"]), "epoch").alias("row")
+        return rows.groupBy("batchId", "sessionId").agg(latest).select("row.*")
 
     def published(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as this job last published it (its folder, not the catalog)."""

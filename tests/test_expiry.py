@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
-from sessionflow.operators.events import parse_events
+import pytest
+from pyspark.sql import functions as F
+
+from sessionflow.plans.backfill import idle_expiry_events
 from sessionflow.sources.messages import read_message_files_stream
-from sessionflow.streaming.expiry import idle_expiry_notices
+from sessionflow.streaming.expiry import IdleExpiryJob, with_ticks
 
 
 T0 = 1_772_409_600_000  # 2026-03-02 00:00 UTC
@@ -42,17 +46,9 @@ def test_notices_fire_once_and_again_after_reopening(spark):
         df.coalesce(1).write.parquet(os.path.join(incoming, f"d{i}"))
 
     stream = read_message_files_stream(spark, os.path.join(incoming, "*"), max_files_per_trigger=1)
-    notices = idle_expiry_notices(parse_events(stream), timeout_ms=60_000)
-    out = os.path.join(scratch, "out")
-    query = (
-        notices.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", os.path.join(scratch, "ck"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    got = sorted((r.sessionId, r.endTime, r.expiredAt) for r in spark.read.parquet(out).collect())
+    job = IdleExpiryJob(os.path.join(scratch, "job"), timeout_ms=60_000)
+    job.run_available(stream)
+    got = sorted((r.sessionId, r.endTime, r.expiredAt) for r in job.notices(spark).collect())
     assert not [g for g in got if g[0] == "closed"]
     assert got.count(("idle", T0, T0 + 60_001)) == 1
     assert ("back", T0, T0 + 60_001) in got
@@ -61,40 +57,40 @@ def test_notices_fire_once_and_again_after_reopening(spark):
     assert len(got) == 3
 
 
-def test_wall_clock_timers_fire_without_new_input(spark):
-    import time
-
+def test_wall_clock_notices_come_without_new_input(spark):
     scratch = tempfile.mkdtemp(prefix="expiry-wall-")
     incoming = os.path.join(scratch, "incoming")
-    # made-up messages from the past: their sessions are long idle by the wall clock
-    first = deliveries()[0]
-    rows = [("user-activity", 0, i, None, v, ms * 1000) for i, (v, ms) in enumerate(first)]
+    # a made-up message of this moment: its session is active until it times out
+    now = int(time.time() * 1000) + 20_000
+    value = f'{{"userId":"u","sessionId":"quiet","activityType":"view","timestamp":{now}}}'
+    rows = [("user-activity", 0, 0, None, value, now * 1000)]
     spark.createDataFrame(
         rows, "topic string, kpartition int, koffset long, msg_key string, value string, us long"
     ).selectExpr(
         "topic", "kpartition", "koffset", "msg_key", "value", "timestamp_micros(us) AS ingest_ts"
     ).coalesce(1).write.parquet(os.path.join(incoming, "d0"))
-    stream = read_message_files_stream(spark, os.path.join(incoming, "*"))
-    notices = idle_expiry_notices(parse_events(stream), timeout_ms=60_000, clock="processing")
-    out = os.path.join(scratch, "out")
-    query = (
-        notices.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", os.path.join(scratch, "ck"))
-        .trigger(processingTime="1 second")
-        .start()
-    )
+    stream = with_ticks(read_message_files_stream(spark, os.path.join(incoming, "*")))
+    job = IdleExpiryJob(os.path.join(scratch, "job"), timeout_ms=6_000, wall_clock=True)
+    query = job.start(stream, {"processingTime": "1 second"})
+    counts, deadline = [], time.time() + 90
     try:
-        deadline = time.time() + 60
-        got = []
-        while time.time() < deadline:
+        while time.time() < deadline and (not counts or counts[-1] == 0):
             time.sleep(2)
-            try:
-                got = spark.read.schema("sessionId string, userId string, endTime long, expiredAt long").parquet(out).collect()
-            except Exception:
-                got = []
-            if len(got) >= 2:
-                break
+            if query.recentProgress:
+                counts.append(job.notices(spark).count())
     finally:
         query.stop()
-    assert sorted(r.sessionId for r in got) == ["back", "idle"]
+    assert counts[0] == 0 and counts[-1] == 1
+
+
+@pytest.mark.parametrize("deliveries_", [1, 3])
+def test_notices_equal_the_batch_rule(spark, small_dir, deliveries_):
+    messages = spark.read.parquet(os.path.join(small_dir, "event_messages.parquet"))
+    job = IdleExpiryJob(tempfile.mkdtemp(prefix="expiry-batch-"))
+    tick = F.floor(F.unix_millis("ingest_ts") / 5000)
+    first, last = messages.agg(F.min(tick), F.max(tick)).first()
+    part = F.floor((tick - first) * deliveries_ / (last - first + 1))
+    for k in range(deliveries_):
+        job.process(messages.where(part == k), k)
+    got = sorted(map(tuple, job.notices(spark).collect()), key=str)
+    assert got == sorted(map(tuple, idle_expiry_events(spark, small_dir).collect()), key=str)

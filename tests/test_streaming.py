@@ -197,7 +197,7 @@ def test_epochs_without_valid_events(spark):
 def test_old_versions_written_in_this_run_are_retired(spark):
     scratch = tempfile.mkdtemp(prefix="stream-retire-")
     cols = "topic string, kpartition int, koffset long, msg_key string, value string, ts string"
-    job = SessionTablesJob(root=os.path.join(scratch, "job"), as_of_ms=10_000, keep_versions=2)
+    job = SessionTablesJob(root=os.path.join(scratch, "job"), as_of_ms=10_000, keep_seconds=0)
     for epoch in range(4):
         # made-up events, one per epoch
         value = f'{{"sessionId":"s{epoch}","activityType":"view","timestamp":{epoch}}}'
