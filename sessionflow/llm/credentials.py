@@ -26,7 +26,9 @@ SHAPES = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]+"), 0, 24),
 )
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Key characters, with ``=`` only as padding: in ``name=value`` each side is a run of its own.
+_RUN = re.compile(r"(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]+(?:=+(?![A-Za-z0-9+/_=-]))?")
+LEAST_RUN = 20
 ENCODINGS = (("hex", 16, re.compile(r"[0-9a-f]+|[0-9A-F]+")), ("base32", 32, re.compile(r"[A-Z2-7]+=*")), ("base64", 64, re.compile(r"[A-Za-z0-9+/_-]+=*")))
 FALSE_DISCOVERIES = 0.01
 
@@ -98,7 +100,8 @@ def discoveries(tested: list[tuple[float, int]], rate: float = FALSE_DISCOVERIES
 
 def random_spans(text: str, known: list[Span]) -> list[Span]:
     """Runs that look random and touch no known span."""
-    runs = [m for m in _RUN.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b in known)]
+    runs = [m for m in _RUN.finditer(text) if len(m[0]) >= LEAST_RUN]
+    runs = [m for m in runs if not any(a < m.end() and m.start() < b for _, a, b in known)]
     found = discoveries([(ordinary_writing(m[0]), len(m[0])) for m in runs])
     return [("random", *m.span()) for m, secret in zip(runs, found, strict=True) if secret]
 
