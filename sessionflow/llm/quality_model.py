@@ -3,32 +3,37 @@
 A document is a bag of passages of which only the whole bag has a label.  Each
 passage is encoded from its byte frequencies and word statistics, a gated
 attention layer learns which passages decide, and the weighted sum of the
-encodings is scored.  Training is small enough for the driver: a bounded sample
-of labelled documents, each with a bounded number of passages.
+encodings is scored.  Passages are equally long in every text, so that their
+statistics compare.  Training is small enough for the driver: a sample of
+labelled documents, bounded in number and in passages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from sessionflow.llm.common import labelled_sample, map_texts, read_documents, sigmoid, words_of
+from sessionflow.llm.common import labelled_sample, map_texts, read_documents, saved, sigmoid, words_of
 
-# A passage has this many words, or more where the text would have over MOST_PASSAGES.
 PASSAGE_WORDS = 100
-MOST_PASSAGES = 64
-# Most labelled documents of either class that the model is fitted on.
+# Passages that are encoded at a time; longer texts are summed up over several blocks.
+BLOCK = 4096
+# Most labelled documents of either class that the model is fitted on, and the
+# passages of a class after which no further document is taken.
 SAMPLE_PER_LABEL = 1500
+SAMPLE_PASSAGES = 64 * SAMPLE_PER_LABEL
 FEATURES = 132
 HIDDEN, STEPS, RATE, DECAY = 12, 400, 0.02, 1e-4
 GOOD = 0.3
 
 
-def passages(text: str) -> np.ndarray:
-    """One row of features per passage; the passages cover the whole text.
+def passage_blocks(text: str) -> Iterator[np.ndarray]:
+    """One row of features per passage, in blocks; the passages cover the whole text.
 
     128 square roots of byte shares (bytes above 127 fold onto the lower half's
     control codes), then the shares of distinct words and of distinct word
@@ -36,17 +41,39 @@ def passages(text: str) -> np.ndarray:
     A text without words is one passage of zeros.
     """
     words = words_of(text)
-    size = max(PASSAGE_WORDS, -(-len(words) // MOST_PASSAGES))
-    rows = np.zeros((max(1, -(-len(words) // size)), FEATURES))
-    for k in range(0, len(words), size):
-        part = words[k : k + size]
-        raw = np.frombuffer(b" ".join(part), np.uint8)
-        shares = np.bincount(np.where(raw < 128, raw, raw & 31), minlength=128) / len(raw)
-        pairs = len(set(zip(part, part[1:], strict=False))) / max(1, len(part) - 1)
-        row = rows[k // size]
-        row[:128] = np.sqrt(shares)
-        row[128:] = len(set(part)) / len(part), pairs, len(raw) / len(part) / 10, min(1.0, len(part) / PASSAGE_WORDS)
-    return rows
+    count = max(1, -(-len(words) // PASSAGE_WORDS))
+    for first in range(0, count, BLOCK):
+        rows = np.zeros((min(BLOCK, count - first), FEATURES))
+        for k, row in enumerate(rows, first):
+            part = words[k * PASSAGE_WORDS : (k + 1) * PASSAGE_WORDS]
+            if not part:
+                continue
+            raw = np.frombuffer(b" ".join(part), np.uint8)
+            shares = np.bincount(np.where(raw < 128, raw, raw & 31), minlength=128) / len(raw)
+            pairs = len(set(zip(part, part[1:], strict=False))) / max(1, len(part) - 1)
+            row[:128] = np.sqrt(shares)
+            row[128:] = len(set(part)) / len(part), pairs, len(raw) / len(part) / 10, len(part) / PASSAGE_WORDS
+        yield rows
+
+
+def passages(text: str) -> np.ndarray:
+    """The features of all passages of a text."""
+    return np.concatenate(list(passage_blocks(text)))
+
+
+def _filled_blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Passages of many texts and the number of each one's text, about a block at a time."""
+    held, owners, size = [], [], 0
+    for k, text in enumerate(texts):
+        for rows in passage_blocks(text):
+            held.append(rows)
+            owners.append(np.full(len(rows), k))
+            size += len(rows)
+            if size >= BLOCK:
+                yield np.concatenate(held), np.concatenate(owners)
+                held, owners, size = [], [], 0
+    if held:
+        yield np.concatenate(held), np.concatenate(owners)
 
 
 @dataclass
@@ -55,13 +82,31 @@ class PassageModel:
 
     weights: dict[str, np.ndarray]
 
+    def attend(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Encoding, focus, gate and attention logit of each passage."""
+        w = self.weights
+        encoded = np.tanh(x @ w["encode"] + w["bias"])
+        focus, gate = np.tanh(encoded @ w["focus"]), sigmoid(encoded @ w["gate"])
+        return encoded, focus, gate, (focus * gate) @ w["attend"]
+
+    def scores(self, texts: list[str]) -> np.ndarray:
+        """Score of each text, from sums over blocks of passages."""
+        w = self.weights
+        # No logit is greater than this, so the powers stay below 1.
+        most = np.abs(w["attend"]).sum()
+        total, pooled = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN))
+        for x, owner in _filled_blocks(texts):
+            encoded, _, _, logits = self.attend(x)
+            raised = np.exp(logits - most)
+            np.add.at(total, owner, raised)
+            np.add.at(pooled, owner, raised[:, None] * encoded)
+        return sigmoid(pooled / total[:, None] @ w["head"] + w["base"])
+
     def forward(self, x: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
         """Run bags of passages; ``starts`` has the first row of each bag."""
         w = self.weights
         bag = np.repeat(np.arange(len(starts)), np.diff([*starts, len(x)]))
-        encoded = np.tanh(x @ w["encode"] + w["bias"])
-        focus, gate = np.tanh(encoded @ w["focus"]), sigmoid(encoded @ w["gate"])
-        logits = (focus * gate) @ w["attend"]
+        encoded, focus, gate, logits = self.attend(x)
         raised = np.exp(logits - np.maximum.reduceat(logits, starts)[bag])
         attention = raised / np.add.reduceat(raised, starts)[bag]
         pooled = np.add.reduceat(attention[:, None] * encoded, starts)
@@ -116,17 +161,26 @@ def fit_passage_model(bags: list[np.ndarray], labels: np.ndarray, seed: int = 5)
 
 
 def _passage_bytes():
-    return lambda texts: [[passages(t).astype(np.float32).tobytes() for t in texts]]
+    def encode(texts: list[str]) -> list:
+        found = [passages(t).astype(np.float32) for t in texts]
+        return [[len(f) for f in found], [f.tobytes() for f in found]]
+
+    return encode
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, training: Column, per_label: int = SAMPLE_PER_LABEL) -> PassageModel:
     """Fit on at most ``per_label`` documents of each quality label.
 
-    ``training`` is a condition on ``doc_id``.  Without labelled documents the
+    ``training`` is a condition on ``doc_id``.  Documents are taken whole, in an
+    order drawn by hash, until their label has ``SAMPLE_PASSAGES``.  Without labelled documents the
     model is untrained and its scores mean nothing.
     """
     sample = labelled_sample(documents, labels, "quality", training, per_label)
-    rows = map_texts(sample, "passages binary", _passage_bytes).collect()
+    sample = saved(map_texts(sample, "size long, passages binary", _passage_bytes, at_a_time=32))
+    drawn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("size").over(drawn), F.lit(0))
+    taken = sample.select("doc_id", before.alias("before")).where(F.col("before") < SAMPLE_PASSAGES)
+    rows = sample.join(F.broadcast(taken.select("doc_id").distinct()), "doc_id", "left_semi").collect()
     rows.sort(key=lambda r: r.doc_id)
     bags = [np.frombuffer(r.passages, np.float32).reshape(-1, FEATURES).astype(float) for r in rows]
     return fit_passage_model(bags, np.array([r.label for r in rows]))
@@ -137,16 +191,7 @@ def score_quality(documents: DataFrame, model: PassageModel) -> DataFrame:
 
     Other columns pass through.  Null and empty texts are one passage of zeros.
     """
-
-    def start():
-        def score(texts: list[str]) -> list:
-            bags = [passages(t) for t in texts]
-            starts = np.cumsum([0, *(len(b) for b in bags[:-1])])
-            return [model.forward(np.concatenate(bags), starts)["score"]]
-
-        return score
-
-    return map_texts(documents, "score double", start)
+    return map_texts(documents, "score double", lambda: lambda texts: [model.scores(texts)])
 
 
 def held_out(folds: int, fold: int) -> Column:
