@@ -4,7 +4,8 @@ Rules decide the addresses they fit.  Those same addresses train two
 variable-order Markov models over characters, one of accepted and one of
 rejected addresses; every other address goes to the model under which it is
 likelier, by the mean log-likelihood ratio per character against a calibrated
-threshold.  Everything runs as DataFrame expressions.
+threshold.  Every sequence is a row of its own, so the models grow with the
+addresses.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,12 +17,11 @@ from sessionflow.llm.common import saved
 
 # Longest character sequence counted: up to four characters predict the fifth.
 LONGEST = 5
-# Size of the table of ratios kept for each length; sequences that share a slot
-# share their evidence.  This bounds what every task receives, whatever the input.
-SLOTS = 1 << 14
 # Weight of the shorter sequence's prediction, in observations.
 SMOOTHING = 4.0
 ALPHABET = 100
+# Ratios are added as whole numbers of this part, so that their order changes nothing.
+UNIT = 2.0**-32
 
 RULES = {
     "org/": "allow",
@@ -54,67 +54,56 @@ def fitting_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _sequences(text: Column, length: int) -> Column:
-    """All character sequences of one length; the text starts after ``length - 1`` marks."""
-    padded = F.concat(F.lit("^" * (length - 1)), text, F.lit("$"))
-    starts = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(starts, lambda i: F.substring(padded, i, F.lit(length)))
-
+def _sequences(text: Column) -> Column:
+    """For each character and the end, the sequence of ``LONGEST`` that ends there.
 
-def _slot(sequence: Column) -> Column:
-    return F.pmod(F.xxhash64(sequence), F.lit(SLOTS)).cast("int")
+    The text starts after ``LONGEST - 1`` marks.
+    """
+    padded = F.concat(F.lit("^" * (LONGEST - 1)), text, F.lit("$"))
+    starts = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.transform(starts, lambda i: F.substring(padded, i, F.lit(LONGEST)))
 
 
-def markov_ratios(examples: DataFrame) -> list[DataFrame]:
-    """Log-probability ratios of each sequence's last character, by sequence length.
+def markov_ratios(sequences: DataFrame) -> DataFrame:
+    """Log-probability ratio of the last character of each distinct sequence.
 
-    ``examples`` has text and accepted.  A length's prediction is smoothed
-    towards the next shorter one's.  Returns sequence, seen and ratio.
+    ``sequences`` has sequence and accepted, which is null where no verdict is
+    known.  A length's prediction is smoothed towards the next shorter one's.  A
+    sequence without a verdict takes the prediction of the longest end of it
+    that has one.  Returns sequence and ratio.
     """
-    lengths = [F.transform(_sequences(F.col("text"), n), lambda s: F.struct(s.alias("sequence"))) for n in range(1, LONGEST + 1)]
-    counts = examples.select("accepted", F.explode(F.flatten(F.array(*lengths))).alias("s"))
-    counts = counts.groupBy("s.sequence").agg(
-        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")
-    )
-    counts = saved(counts.withColumn("length", F.length("sequence")))
-    ratios, shorter = [], None
+    counts = sequences.groupBy("sequence").agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
+    counts = saved(counts)
+    shorter = None
     for n in range(1, LONGEST + 1):
-        own = counts.where(F.col("length") == n).withColumn("before", F.left("sequence", F.lit(n - 1)))
+        own = counts.groupBy(F.right("sequence", F.lit(n)).alias("sequence")).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+        own = own.withColumn("before", F.left("sequence", F.lit(n - 1)))
         totals = own.groupBy("before").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
         own = own.join(totals, "before")
         if shorter is None:
             own = own.withColumns({"p": F.lit(1 / ALPHABET), "q": F.lit(1 / ALPHABET)})
         else:
-            tail = shorter.select(F.col("sequence").alias("tail"), "p", "q")
+            tail = shorter.withColumnRenamed("sequence", "tail")
             own = own.withColumn("tail", F.right("sequence", F.lit(n - 1))).join(tail, "tail")
-        smoothed = lambda count, total, prior: (F.col(count) + SMOOTHING * F.col(prior)) / (F.col(total) + SMOOTHING)
-        own = own.select("sequence", (F.col("yes") + F.col("no")).alias("seen"), smoothed("yes", "all_yes", "p").alias("p"), smoothed("no", "all_no", "q").alias("q"))
-        shorter = saved(own)
-        ratios.append(shorter.select("sequence", "seen", F.ln(F.col("p") / F.col("q")).alias("ratio")))
-    return ratios
+        seen = F.col("yes") + F.col("no") > 0
+        smoothed = lambda count, total, prior: F.when(
+            seen, (F.col(count) + SMOOTHING * F.col(prior)) / (F.col(total) + SMOOTHING)
+        ).otherwise(F.col(prior))
+        shorter = saved(own.select("sequence", smoothed("yes", "all_yes", "p").alias("p"), smoothed("no", "all_no", "q").alias("q")))
+    return shorter.select("sequence", F.ln(F.col("p") / F.col("q")).alias("ratio"))
 
 
-def ratio_table(ratios: DataFrame) -> Column:
-    """The ratios as one array of ``SLOTS`` values, null where nothing was seen."""
-    weighted = F.sum(F.col("ratio") * F.col("seen")) / F.sum("seen")
-    slots = ratios.groupBy(_slot(F.col("sequence")).alias("slot")).agg(weighted.alias("ratio")).collect()
-    held = dict(slots)
-    return F.from_json(F.lit("[" + ",".join(repr(held[k]) if k in held else "null" for k in range(SLOTS)) + "]"), "array<double>")
+def mean_log_ratios(texts: DataFrame) -> DataFrame:
+    """Mean log-likelihood ratio per character of every text.
 
-
-def mean_log_ratio(text: Column, tables: list[Column]) -> Column:
-    """Mean log-likelihood ratio per character, by the longest known sequence at each place."""
-    padded = F.concat(F.lit("^" * (LONGEST - 1)), text, F.lit("$"))
-
-    def at(i: Column) -> Column:
-        known = [
-            F.get(tables[n - 1], _slot(F.substring(padded, i + (LONGEST - n), F.lit(n))))
-            for n in range(LONGEST, 0, -1)
-        ]
-        return F.coalesce(*known, F.lit(0.0))
-
-    total = F.aggregate(F.sequence(F.lit(1), F.length(text) + 1), F.lit(0.0), lambda total, i: total + at(i))
-    return total / (F.length(text) + 1)
+    Takes row (unique), text and accepted (null where no verdict is known), and
+    returns row and mean.
+    """
+    placed = texts.select("row", "accepted", F.explode(_sequences(F.col("text"))).alias("sequence"))
+    ratios = markov_ratios(placed.select("sequence", "accepted"))
+    units = ratios.select("sequence", F.round(F.col("ratio") / UNIT).cast("long").alias("units"))
+    found = placed.select("row", "sequence").join(units, "sequence")
+    return found.groupBy("row").agg((F.sum("units") * UNIT / F.count("*")).alias("mean"))
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -132,18 +121,18 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     judged = judged.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), list(rules)))
     allowed = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "allow"])
     text = F.regexp_replace("url", r"(?s)^.*?://", "")
-    examples = judged.where("rule is not null").select(text.alias("text"), allowed.alias("accepted"))
+    judged = judged.select("page_id", "host", "path", "rule", text.alias("text"), allowed.alias("accepted"))
+    judged = saved(judged.withColumn("row", F.monotonically_increasing_id()))
 
-    tables = [ratio_table(r) for r in markov_ratios(examples)]
-    spread = examples.groupBy("accepted").agg(F.avg(s := mean_log_ratio(F.col("text"), tables)), F.stddev_pop(s))
+    judged = saved(judged.drop("text").join(mean_log_ratios(judged.select("row", "text", "accepted")), "row"))
+    spread = judged.where("accepted is not null").groupBy("accepted").agg(F.avg("mean"), F.stddev_pop("mean"))
     found = {r[0]: (r[1], r[2] + 1e-9) for r in spread.collect()}
-    threshold = 0.0
+    score = F.lit(0.0)
     if len(found) == 2:
         (yes, wide), (no, narrow) = found[True], found[False]
-        threshold = (yes * narrow + no * wide) / (wide + narrow)
-    score = mean_log_ratio(text, tables) - threshold if len(found) == 2 else F.lit(0.0)
+        score = F.col("mean") - round((yes * narrow + no * wide) / (wide + narrow), 12)
     judged = judged.withColumn("score", score)
-    by_rule = F.when(allowed, "allow").when(F.col("rule").isNotNull(), "block")
+    by_rule = F.when(F.col("accepted"), "allow").when(F.col("rule").isNotNull(), "block")
     verdict = F.coalesce(by_rule, F.when(F.col("score") >= 0, "allow").otherwise("block"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
