@@ -109,30 +109,25 @@ def test_redoing_an_epoch_is_idempotent(spark):
 
 
 def test_validity_counts_while_streaming_equal_batch(spark, data_dir):
+    from pyspark.sql import functions as F
+
     from sessionflow.operators.quality import batch_validity_counts
     from sessionflow.sources.messages import read_message_log
-    from sessionflow.streaming.feeds import batch_validity_stream
+    from sessionflow.streaming.feeds import batch_validity_stream, read_batch_validity
 
-    path = os.path.join(data_dir, "odd", "event_messages.parquet")
+    log = read_message_log(spark, os.path.join(data_dir, "odd", "event_messages.parquet"))
     scratch = tempfile.mkdtemp(prefix="validity-")
-    stream = batch_validity_stream(read_message_files_stream(spark, path))
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", os.path.join(scratch, "out"))
-        .option("checkpointLocation", os.path.join(scratch, "ck"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    got = spark.read.parquet(os.path.join(scratch, "out"))
-    want = batch_validity_counts(read_message_log(spark, path))
-    # batches within the allowed lateness of the newest record stay open
-    newest_ms = read_message_log(spark, path).selectExpr("max(unix_millis(ingest_ts))").first()[0]
-    closed = want.where(f"(batchId + 1) * 5000 <= {newest_ms - 60_000}")
-    got_rows, want_rows = set(got.collect()), set(want.collect())
-    assert got_rows <= want_rows
-    assert set(closed.collect()) <= got_rows
+    incoming, root = os.path.join(scratch, "incoming"), os.path.join(scratch, "job")
+    middle = log.selectExpr("percentile(unix_millis(ingest_ts), 0.5)").first()[0]
+    newer = F.unix_millis("ingest_ts") > F.lit(middle)
+    # the older half arrives last, and then a part of the log once more
+    for i, part in enumerate([log.where(newer), log.where(~newer), log.where("koffset % 3 = 0")]):
+        part.coalesce(1).write.parquet(os.path.join(incoming, f"d{i}"))
+        messages = read_message_files_stream(spark, os.path.join(incoming, "*"))
+        query = batch_validity_stream(messages, root).trigger(availableNow=True).start()
+        query.awaitTermination()
+    want = batch_validity_counts(log).collect()
+    assert sorted(read_batch_validity(spark, root).collect()) == sorted(want)
 
 
 def test_incremental_intervals_equal_batch_on_odd_tables(spark, data_dir):
