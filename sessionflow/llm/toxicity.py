@@ -1,24 +1,25 @@
 """Find toxic documents with a string-kernel support vector machine.
 
-Two words are alike if they share subsequences of three characters, close
-together but not necessarily adjacent; that tolerates inserted characters,
-misspellings and endings.  The machine works on words: a sentence is as toxic
-as its worst word, and a document as its worst sentence.
+Two runs of up to three words are alike if they share subsequences of three
+characters, close together but not necessarily adjacent; that tolerates inserted
+characters, misspellings and endings.  A document is as toxic as its worst run.
 
-Labels exist for documents only.  A sentence of a clean document is clean.  Of
-a toxic document's sentences, those are taken as toxic that hold a *witness*:
-words unknown to clean documents, chosen greedily so that few words explain
-many toxic documents.
+Labels exist for documents only.  Toxic examples are *witnesses*: runs that are
+in toxic documents far more often than chance allows, chosen greedily so that
+few runs explain many toxic documents.  A quotation in a clean document does not
+clear them.  Clean examples are the other runs of clean documents.
 
 The kernel is the inner product of weighted subsequence counts, so the sum over
-all Nystrom landmarks collapses into one weight per subsequence.  Scoring a
-word is a table lookup, whatever the number of landmarks.
+all Nystrom landmarks collapses into one weight per subsequence.  Scoring
+is a table lookup, whatever the number of landmarks, and running totals over a
+text give the sums of all its runs.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from string import punctuation
 
 import numpy as np
@@ -34,6 +35,9 @@ SAMPLE_PER_LABEL = 1500
 CLEAN_WORDS, MISTAKES, ROUNDS = 4000, 1000, 3
 LANDMARKS = 600
 LEAST_WITNESSED = 3
+RUN_WORDS = 3
+# Runs that chance alone may make witnesses, over all runs.
+CHANCE = 0.05
 TOXIC = 0.7
 
 # Offsets of a subsequence's second and third character; each gap costs half.
@@ -42,34 +46,41 @@ _SYMBOLS = 64
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
 
-def words_in(text: str) -> set[str]:
-    """Distinct lower-cased words, without punctuation at their ends.
+def words_in(text: str) -> list[str]:
+    """The lower-cased words in order, without punctuation at their ends.
 
-    Four or more single characters in a row also count as one spelled-out word.
+    Four or more single characters in a row are one spelled-out word.
     """
-    text = text.lower()
-    words = {w.strip(punctuation) for w in text.split()}
-    words.update(s.replace(" ", "") for s in _SPELLED.findall(text))
-    words.discard("")
-    return words
+    text = _SPELLED.sub(lambda m: m[0].replace(" ", ""), text.lower())
+    return [w for w in (w.strip(punctuation) for w in text.split()) if w]
 
 
-def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word number, subsequence key and weight of every gapped triple.
+def runs_in(text: str) -> set[str]:
+    """Distinct runs of one to ``RUN_WORDS`` words."""
+    words = words_in(text)
+    return {" ".join(words[i : i + n]) for n in range(1, RUN_WORDS + 1) for i in range(len(words) - n + 1)}
 
-    Word ends count as characters.  Each word's weights have length 1.
-    """
-    joined = "".join(f"\0{w}\0" for w in words).encode("utf-32-le", "surrogatepass")
-    codes = np.frombuffer(joined, np.uint32).astype(np.int64)
+
+def _symbols(joined: str) -> np.ndarray:
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     symbols = np.where(codes < 128, 28, 29 + codes % 35)
-    symbols[codes == 0] = 0
+    symbols[(codes == 0) | (codes == 32)] = 0
     letters = (codes >= 97) & (codes <= 122)
     symbols[letters] = codes[letters] - 96
     symbols[(codes >= 48) & (codes <= 57)] = 27
+    return symbols
+
+
+def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word number, subsequence key and weight of every gapped triple.
+
+    Word ends count as characters.  Each word's weights have length 1.
+    """
+    symbols = _symbols("".join(f" {w} " for w in words))
     owner = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
     parts = []
     for second, third in GAPS:
-        n = max(0, len(codes) - third)
+        n = max(0, len(symbols) - third)
         inside = owner[:n] == owner[third:]
         key = (symbols[:n] * _SYMBOLS + symbols[second : second + n]) * _SYMBOLS + symbols[third:]
         parts.append((owner[:n][inside], key[inside], np.full(inside.sum(), 0.5 ** (third - 2))))
@@ -94,11 +105,31 @@ class WordMachine:
         return np.bincount(rows, weights * self.table[keys], len(words)) + self.offset
 
     def worst(self, texts: list[str]) -> np.ndarray:
-        """Highest margin of a word in each text; the lowest possible for no words."""
-        numbers: dict[str, int] = {}
-        held = [[numbers.setdefault(w, len(numbers)) for w in words_in(t)] for t in texts]
-        margins = self.margins(list(numbers))
-        return np.array([margins[h].max() if h else -10.0 for h in held])
+        """Highest margin of a run of words in each text; the lowest possible for no words."""
+        held = [words_in(t) for t in texts]
+        words = [w for h in held for w in h]
+        worst = np.full(len(texts), -10.0)
+        if not words:
+            return worst
+        owner = np.repeat(np.arange(len(texts)), [len(h) for h in held])
+        symbols = _symbols(f" {' '.join(words)} ")
+        ends = np.cumsum([0, *(len(w) + 1 for w in words)])
+        totals = {third: np.zeros(len(symbols) + 1) for _, third in GAPS}
+        for second, third in GAPS:
+            n = max(0, len(symbols) - third)
+            key = (symbols[:n] * _SYMBOLS + symbols[second : second + n]) * _SYMBOLS + symbols[third:]
+            totals[third][1 : n + 1] += self.table[key] * 0.5 ** (third - 2)
+        totals = {third: np.cumsum(t) for third, t in totals.items()}
+        for n in range(1, min(RUN_WORDS, len(words)) + 1):
+            inside = owner[: len(words) - n + 1] == owner[n - 1 :]
+            first, last = ends[:-n][inside], ends[n:][inside]
+            found, norm = np.zeros(len(first)), np.zeros(len(first))
+            for third, total in totals.items():
+                stop = np.maximum(first, last - third + 1)
+                found += total[stop] - total[first]
+                norm += (third - 1) * 0.25 ** (third - 2) * (stop - first)
+            np.maximum.at(worst, owner[n - 1 :][inside], np.round(found / np.sqrt(norm) + self.offset, 9))
+        return worst
 
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * margins + self.shift)
@@ -151,21 +182,32 @@ def fit_machine(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS,
 def witnesses(held: dict[str, set[int]], least: int = LEAST_WITNESSED) -> list[str]:
     """Few words that explain many toxic documents, most telling first.
 
-    ``held`` has the toxic documents of each word unknown to clean ones.  A
-    word must add ``least`` documents that no word before it explains; then
+    ``held`` has the toxic documents of each suspected run of words.  A run must add ``least`` documents that no word before it explains; then
     every word at least half as frequent as the rarest of these joins them.
     """
     left, chosen = {w: set(d) for w, d in held.items()}, []
     while left:
-        word = max(left, key=lambda w: (len(left[w]), w))
+        word = max(left, key=lambda w: (len(left[w]), -w.count(" "), w))
         new = left.pop(word)
         if len(new) < least:
             break
         chosen.append(word)
         left = {w: d - new for w, d in left.items() if len(d - new) >= least}
     rarest = min((len(held[w]) for w in chosen), default=0)
-    known = set(chosen)
-    return chosen + sorted((w for w in held if w not in known and 2 * len(held[w]) >= rarest + 2 * least), key=lambda w: (-len(held[w]), w))
+    known = lambda run: any(f" {w} " in f" {run} " for w in chosen)
+    return chosen + sorted((w for w in held if not known(w) and 2 * len(held[w]) >= rarest + 2 * least), key=lambda w: (-len(held[w]), w))
+
+
+def _evidence(share: float) -> Column:
+    """Log-likelihood ratio of a run's toxic share against the share of toxic documents.
+
+    Chance exceeds it with a probability of at most its negative exponential.
+    """
+    if not 0 < share < 1:
+        return F.lit(0.0)
+    toxic = F.col("yes") / (F.col("yes") + F.col("no"))
+    clean = F.when(F.col("no") > 0, F.col("no") * F.ln((1 - toxic) / (1 - share))).otherwise(0.0)
+    return F.when(toxic > share, F.col("yes") * F.ln(toxic / share) + clean).otherwise(0.0)
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Column, per_label: int = SAMPLE_PER_LABEL) -> WordMachine:
@@ -175,15 +217,18 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Column, pe
     clean word there is nothing to learn, and every text scores near 0.
     """
     sample = saved(labelled_sample(documents, labels, "toxic", training, per_label).dropDuplicates(["text"]))
-    words = map_texts(sample, "words array<string>", lambda: lambda texts: [[list(words_in(t)) for t in texts]])
-    words = words.select("doc_id", "label", F.explode("words").alias("word"))
-    counts = saved(words.groupBy("word").agg(F.max(1 - F.col("label")).alias("clean"), F.count("*").alias("found")))
-    suspects = F.broadcast(counts.where(f"clean = 0 and found >= {LEAST_WITNESSED}").select("word"))
+    runs = map_texts(sample, "runs array<string>", lambda: lambda texts: [[list(runs_in(t)) for t in texts]], at_a_time=64)
+    runs = runs.select("doc_id", "label", F.explode("runs").alias("run"))
+    counts = saved(runs.groupBy("run").agg(F.sum("label").alias("yes"), F.sum(1 - F.col("label")).alias("no")))
+    sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
+    suspects = F.broadcast(counts.where(f"yes >= {LEAST_WITNESSED}").where(_evidence(share) > np.log(max(1, counts.count()) / CHANCE)).select("run"))
     held: dict[str, set[int]] = {}
-    for row in words.where("label = 1").join(suspects, "word").select("word", "doc_id").collect():
-        held.setdefault(row.word, set()).add(row.doc_id)
-    clean_words = counts.where("clean = 1").select("word")
+    for row in runs.where("label = 1").join(suspects, "run").select("run", "doc_id").collect():
+        held.setdefault(row.run, set()).add(row.doc_id)
     toxic = witnesses(held)
+    insulting = [F.concat(F.lit(" "), "run", F.lit(" ")).contains(f" {w} ") for w in toxic]
+    clean_words = saved(counts.where("no > 0").where(~reduce(Column.__or__, insulting, F.lit(False))).select(F.col("run").alias("word")))
     clean = [r.word for r in clean_words.orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()]
     if not toxic or not clean:
         return WordMachine(np.zeros(_SYMBOLS**3, np.float32), shift=-5.0)
@@ -216,7 +261,7 @@ def score_toxicity(documents: DataFrame, machine: WordMachine) -> DataFrame:
     Other columns pass through.  Texts without words, null ones too, score near 0.
     """
     start = lambda: lambda texts: [machine.probabilities(machine.worst(texts))]
-    return map_texts(documents, "score double", start, at_a_time=1024)
+    return map_texts(documents, "score double", start, at_a_time=128)
 
 
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
