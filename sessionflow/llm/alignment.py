@@ -5,9 +5,11 @@ all tokens since the last such place form a group, and every first token of a gr
 is linked with every second one.  A pair of ids counts for as many documents as
 link it; the pair with the highest count is the best partner of its first id.
 
-Each task works on Arrow columns of many documents at once: the token lists are
+Each task works on Arrow columns of many words at once: the token lists are
 flattened, running totals of their lengths give the byte at which every token ends,
 a hash join of both sides' ends finds the common ones, and grouping counts the links.
+No token goes on after a word's end, so a text is put together from its words, and
+usual words are aligned once.
 Spark adds up the counts of all tasks.  Pairs found in many documents would make hot
 keys, so the most frequent ones are looked up in a table of fixed size that every
 task has, and only the rest are joined.
@@ -42,11 +44,11 @@ BYTES_AT_A_TIME = 1 << 20
 LINKS_AT_A_TIME, FREQUENT_PAIRS = 1 << 22, 500_000
 # Distinct pairs that a task counts before it passes the counts on.
 PAIRS_HELD = 2_000_000
-# Characters of words whose tokens a task remembers, but for those of one batch.
-CHARACTERS_HELD = 4_000_000
+# Words that a task remembers at most, but for those of one batch.
+WORDS_HELD = 300_000
 
-# A single space between two words.
-_WORD_END = re.compile(r"(?<=[^ ]) (?=\S)")
+# Before a single space or line break between two words.
+_WORD_END = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _LINKS = "pairs array<long>, times array<long>"
@@ -63,33 +65,10 @@ def _by_id(entries: dict[int, bytes]) -> pa.Array:
     return pa.array([entries.get(i, b"") for i in range(max(entries) + 1)], pa.large_binary())
 
 
-class _WordTokens:
-    """Tokenizes texts word by word and remembers the words.
-
-    Neither tokenizer has a token that goes on after a word's end, so the tokens of
-    a text are those of its words.  Every word has its space in front, the first too.
-    """
-
-    def __init__(self):
-        self.known: dict[str, list[int]] = {}
-        self.characters = 0
-
-    def encode(self, texts: list[list[str]]) -> list[list[int]]:
-        """Ids of texts that are given as lists of words."""
-        if self.characters > CHARACTERS_HELD:
-            self.known.clear()
-            self.characters = 0
-        new = list(set().union(*texts).difference(self.known))
-        self.characters += sum(map(len, new))
-        self.known.update(zip(new, self.encode_words(new), strict=True))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in texts]
-
-
-class ByteTokens(_WordTokens):
+class ByteTokens:
     """Byte-level tokenizer, which puts the space before a word into the word's first token."""
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         # The strings of special tokens are ordinary text.
@@ -99,28 +78,32 @@ class ByteTokens(_WordTokens):
             vocabulary = json.load(file)["model"]["vocab"]
         self.bytes = _by_id({i: bytes(map(alphabet.__getitem__, token)) for token, i in vocabulary.items() if set(token) <= alphabet.keys()})
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+    def encode(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
-class PieceTokens(_WordTokens):
-    """SentencePiece tokenizer with byte fallback, which adds the space before a word itself."""
+class PieceTokens:
+    """SentencePiece tokenizer with byte fallback."""
 
     def __init__(self, path: str):
-        super().__init__()
         self.model = SentencePieceProcessor(model_file=path)
         ids = range(self.model.get_piece_size())
         piece = lambda i: self.model.id_to_piece(i)
         self.bytes = _by_id({i: bytes([int(piece(i)[1:-1], 16)]) if self.model.is_byte(i) else piece(i).replace("▁", " ").encode() for i in ids})
-        if any(b" " in p.as_py().lstrip(b" ") for p in self.bytes):
+        if any(b" " in p.lstrip(b" ") or b"\n" in p and p != b"\n" for p in self.bytes.to_pylist()):
             raise ValueError("a piece of this model goes on after a word's end")
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return self.model.encode(words, num_threads=1)
+    def encode(self, words: list[str]) -> list[list[int]]:
+        # The model puts a space before each word; before a line break it is a piece of its own.
+        spaced = [w[0] == " " for w in words]
+        found = self.model.encode([w[1:] if s else w for w, s in zip(words, spaced, strict=True)], num_threads=1)
+        return [ids if s else ids[1:] for ids, s in zip(found, spaced, strict=True)]
 
 
 class _Side:
-    """Tokens of many documents in one row: ids, the document and the end byte of each."""
+    """Tokens of many words in one row: ids, the word and the end byte of each."""
+
+    group: np.ndarray
 
     def __init__(self, lists: list[list[int]], pieces: pa.Array):
         column = pa.array(lists, pa.large_list(pa.int64()))
@@ -130,12 +113,9 @@ class _Side:
         self.counts = np.bincount(self.owner, minlength=len(lists))
 
     def spelled(self, pieces: pa.Array) -> list[memoryview]:
-        """The joined bytes of every document's tokens."""
+        """The joined bytes of every word's tokens."""
         return _joined(pieces.take(self.ids), self.counts)
 
-    def number_groups(self, cuts: np.ndarray) -> None:
-        self.group = np.searchsorted(cuts, self.ends)
-
     def grouped(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct ids of each group in order of groups: group, id, occurrences."""
         table = pa.table({"group": self.group, "id": self.ids, "n": np.ones(len(self.group), np.int64)})
@@ -159,85 +139,103 @@ class Aligner:
 
     def __init__(self, byte_tokenizer: str, piece_tokenizer: str):
         self.a, self.b = ByteTokens(byte_tokenizer), PieceTokens(piece_tokenizer)
-        most = max(len(self.a.bytes), len(self.b.bytes))
+        self.most = max(len(self.a.bytes), len(self.b.bytes))
         # Every id in decimal before each of the marks that can follow it.
-        self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(most)], pa.large_string())
-        self.most = most
-
-    def align(self, texts: list[str]) -> list:
-        """Columns of ``_COUNTS`` and ``_LINKS`` for the texts."""
-        texts = [t if _is_unicode(t) else "" for t in texts]
-        words = [_WORD_END.split(t) if t else [] for t in texts]
-        lists = [side.encode(words) for side in (self.a, self.b)]
-        wanted = [f" {t}".encode() if t else b"" for t in texts]
-        for _ in range(2):
+        self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.most)], pa.large_string())
+        self.rows: dict[str, int] = {}
+        self.words = self.align_words([])
+
+    def align_words(self, words: list[str]) -> pa.Table:
+        """How the tokens of each word, which begins with its space or line break, go together.
+
+        ``kept`` tells whether both tokenizers keep the word byte for byte; one that
+        is not kept has no tokens.  ``written`` has the groups as ``a1,a2|b1;a3|b2;``.
+        """
+        lists = [side.encode(words) if words else [] for side in (self.a, self.b)]
+        a, b = _Side(lists[0], self.a.bytes), _Side(lists[1], self.b.bytes)
+        spelled = zip(words, a.spelled(self.a.bytes), b.spelled(self.b.bytes), strict=True)
+        kept = np.array([word.encode() == first == second for word, first, second in spelled], bool)
+        if not kept.all():
+            lists = [[ids if k else [] for ids, k in zip(side, kept, strict=True)] for side in lists]
             a, b = _Side(lists[0], self.a.bytes), _Side(lists[1], self.b.bytes)
-            spelled = zip(wanted, a.spelled(self.a.bytes), b.spelled(self.b.bytes), strict=True)
-            faulty = [i for i, (text, *both) in enumerate(spelled) if any(s != text for s in both)]
-            if not faulty:
-                break
-            for i in faulty:
-                lists[0][i] = lists[1][i] = []
-                wanted[i] = b""
-
-        # Both sides now have the same bytes, so ends in the row of all documents agree too.
-        ends = [pa.table({"document": s.owner, "end": s.ends}) for s in (a, b)]
-        common = ends[0].join(ends[1], ["document", "end"], join_type="inner", use_threads=False)
+
+        # Both sides now have the same bytes, so ends in the row of all words agree too.
+        ends = [pa.table({"word": s.owner, "end": s.ends}) for s in (a, b)]
+        common = ends[0].join(ends[1], ["word", "end"], join_type="inner", use_threads=False)
         cuts = np.sort(common.column("end").to_numpy())
-        owner = np.empty(len(cuts), np.int64)
         for side in (a, b):
-            side.number_groups(cuts)
+            side.group = np.searchsorted(cuts, side.ends)
+        owner = np.empty(len(cuts), np.int64)
         owner[a.group] = a.owner
-        n_groups = np.bincount(owner, minlength=len(texts))
         sizes = [np.bincount(s.group, minlength=len(cuts)) for s in (a, b)]
-        n_links = np.bincount(owner, sizes[0] * sizes[1], len(texts)).astype(np.int64)
-        pairs, times, lengths = self._links(a, b, owner, len(texts))
+        pairs, times, lengths = self._links(a, b, owner, len(words))
         offsets = np.append(0, np.cumsum(lengths))
-        as_lists = [pa.LargeListArray.from_arrays(offsets, pa.array(v)) for v in (pairs, times)]
-        return [a.counts, b.counts, n_groups, n_links, self._digests(a, b), *as_lists]
+        return pa.table({
+            "kept": kept, "n_a": a.counts, "n_b": b.counts, "n_groups": np.bincount(owner, minlength=len(words)),
+            "n_links": np.bincount(owner, sizes[0] * sizes[1], len(words)).astype(np.int64),
+            "written": pa.array(map(bytes, self._written(a, b)), pa.large_binary()),
+            "pairs": pa.LargeListArray.from_arrays(offsets, pa.array(pairs)), "times": pa.LargeListArray.from_arrays(offsets, pa.array(times)),
+        })
+
+    def align(self, texts: list[str]) -> list:
+        """Columns of ``_COUNTS`` and ``_LINKS`` for the texts."""
+        if len(self.rows) > WORDS_HELD:
+            self.rows.clear()
+            self.words = self.words.slice(0, 0)
+        held = [_WORD_END.split(f" {t}") if t else [] for t in texts]
+        if new := list(set().union(*held).difference(self.rows)):
+            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+            self.words = pa.concat_tables([self.words, self.align_words(new)]).combine_chunks()
+        rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(held)), np.int64)
+        owner = np.repeat(np.arange(len(texts)), [len(h) for h in held])
+
+        column = lambda name: self.words.column(name).combine_chunks()
+        kept = np.ones(len(texts), bool)
+        kept[owner[~column("kept").to_numpy(zero_copy_only=False)[rows]]] = False
+        rows, owner = rows[kept[owner]], owner[kept[owner]]
+        totals = [np.bincount(owner, column(c).to_numpy()[rows], len(texts)).astype(np.int64) for c in ("n_a", "n_b", "n_groups", "n_links")]
+        written = _joined(column("written").take(rows), np.bincount(owner, minlength=len(texts)))
+        digests = [hashlib.sha256(w[:-1]).hexdigest() if len(w) else "" for w in written]
+
+        pairs, times = (column(c).take(rows) for c in ("pairs", "times"))
+        document = owner[pc.list_parent_indices(pairs).to_numpy()]
+        links = _summed(pa.table({"owner": document, "pair": pc.list_flatten(pairs), "n": pc.list_flatten(times)})).sort_by("owner")
+        offsets = np.append(0, np.cumsum(np.bincount(links.column("owner").to_numpy(), minlength=len(texts))))
+        lists = [pa.LargeListArray.from_arrays(offsets, links.column(c).combine_chunks()) for c in ("pair", "n")]
+        return [*totals, digests, *lists]
 
     @staticmethod
-    def _links(a: _Side, b: _Side, owner: np.ndarray, documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct id pairs of each document, how often it links them, and their number by document."""
+    def _links(a: _Side, b: _Side, owner: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct id pairs of each word, how often it links them, and their number by word."""
         (group, first, n), (other, second, m) = a.grouped(), b.grouped()
         start = np.searchsorted(other, group)
         width = np.searchsorted(other, group, side="right") - start
         total = np.append(0, np.cumsum(width))
-        parts = []
+        parts = [pa.table({c: np.empty(0, np.int64) for c in ("owner", "pair", "n")})]
         at = 0
         while at < len(group):
             stop = max(at + 1, int(np.searchsorted(total, total[at] + LINKS_AT_A_TIME, side="right")) - 1)
             row = np.repeat(np.arange(at, stop), width[at:stop])
             match = start[row] + np.arange(len(row)) - (total[row] - total[at])
-            links = pa.table({"document": owner[group[row]], "pair": first[row] << 32 | second[match], "n": n[row] * m[match]})
-            parts.append(links.group_by(["document", "pair"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["document", "pair", "n"]))
+            parts.append(_summed(pa.table({"owner": owner[group[row]], "pair": first[row] << 32 | second[match], "n": n[row] * m[match]})))
             at = stop
-        if not parts:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(documents, np.int64)
-        links = pa.concat_tables(parts)
-        if len(parts) > 1:
-            links = links.group_by(["document", "pair"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["document", "pair", "n"])
-        links = links.sort_by([("document", "ascending"), ("pair", "ascending")])
-        return links.column("pair").to_numpy(), links.column("n").to_numpy(), np.bincount(links.column("document").to_numpy(), minlength=documents)
-
-    def _digests(self, a: _Side, b: _Side) -> list[str]:
-        """SHA-256 of each document's groups, written as ``a1,a2|b1;a3|b2``; empty without tokens."""
+        links = _summed(pa.concat_tables(parts)).sort_by("owner")
+        return links.column("pair").to_numpy(), links.column("n").to_numpy(), np.bincount(links.column("owner").to_numpy(), minlength=words)
+
+    def _written(self, a: _Side, b: _Side) -> list[memoryview]:
+        """Each word's groups in decimal, every group with a mark at its end."""
         place = np.concatenate([2 * a.group, 2 * b.group + 1])
         order = np.argsort(place, kind="stable")
         place, ids = place[order], np.concatenate([a.ids.to_numpy(), b.ids.to_numpy()])[order]
         mark = np.zeros(len(ids), np.int64)
         last = np.append(place[1:] != place[:-1], True)[: len(ids)]
         mark[last] = 1 + place[last] % 2
-        written = _joined(self.written.take(pa.array(mark * self.most + ids)), a.counts + b.counts)
-        return [hashlib.sha256(w[:-1]).hexdigest() if len(w) else "" for w in written]
+        return _joined(self.written.take(pa.array(mark * self.most + ids)), a.counts + b.counts)
 
 
-def _is_unicode(text: str) -> bool:
-    try:
-        text.encode()
-    except UnicodeEncodeError:
-        return False
-    return True
+def _summed(links: pa.Table) -> pa.Table:
+    """Links with equal owner and pair as one row."""
+    return links.group_by(["owner", "pair"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["owner", "pair", "n"])
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
