@@ -175,7 +175,7 @@ class Aligner:
             "n_links": np.bincount(owner, sizes[0] * sizes[1], len(words)).astype(np.int64),
             "written": pa.array(map(bytes, self._written(a, b)), pa.large_binary()),
             "pairs": pa.LargeListArray.from_arrays(offsets, pa.array(pairs)), "times": pa.LargeListArray.from_arrays(offsets, pa.array(times)),
-        })
+        })
 
     def align(self, texts: list[str]) -> list:
         """Columns of ``_COUNTS`` and ``_LINKS`` for the texts."""

@@ -152,4 +152,4 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"),
-    )
+    )

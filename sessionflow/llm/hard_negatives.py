@@ -240,7 +240,7 @@ def hard_negatives(
             "ids": ids[anchor], "labels": labels[anchor], "vectors": vectors[anchor], "position": pairs["rank"].to_numpy(np.int32),
             "least": -(-least_percent * score // 100).astype(np.float64), "most": (most_percent * score // 100).astype(np.float64),
             "own_label": False, "wanted": negatives,
-        }
+        }
         found = _best(_search_all(rows, queries), negatives)
         known = spark.createDataFrame(pairs.rename(columns={"rank": "position", "vec_id": "positive_id", "score": "positive_score"}))
         found = found.join(F.broadcast(known), ["anchor_id", "position"])

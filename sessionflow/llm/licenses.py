@@ -228,4 +228,4 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
         labels(named).alias("base_labels"),
         labels(F.col("places")).alias("labels"),
         _share_covered(F.col("places"), F.col("n_words")).alias("score"),
-    )
+    )

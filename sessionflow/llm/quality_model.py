@@ -143,7 +143,7 @@ def fit_passage_model(bags: list[np.ndarray], labels: np.ndarray, seed: int = 5)
     model = PassageModel({
         "encode": draw(FEATURES, HIDDEN), "bias": np.zeros(HIDDEN), "focus": draw(HIDDEN, HIDDEN),
         "gate": draw(HIDDEN, HIDDEN), "attend": draw(HIDDEN), "head": draw(HIDDEN), "base": np.float64(0),
-    })
+    })
     if not bags:
         return model
     x, labels = np.concatenate(bags), np.asarray(labels, float)
