@@ -18,7 +18,7 @@ parse or leaves the sentinel out of the array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Closes the wrapper array; a valid message leaves it as the second element.
@@ -55,14 +55,24 @@ transform(array(try_parse_json(concat('[', {value}, ',"{sentinel}"]'))), p ->
 EVENT_STRUCT_FIELDS = ["valid", "userId", "sessionId", "activityType", "timestamp"]
 
 
+def accept_repeated_keys(records: DataFrame) -> DataFrame:
+    """The records, in a session whose parser lets ignored fields repeat their keys.
+
+    A streaming query runs its micro-batches in a session of its own, so this
+    has to be asked of the records that are parsed, not of the active session.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return records
+
+
 def parsed_event(value_col: str = "value") -> Column:
     """Struct (valid, userId, sessionId, activityType, timestamp) of a message.
 
+    The records need :func:`accept_repeated_keys` first.
+
     ``valid`` applies the strict rule above; the four fields are meaningful
     only when it is true.  Null and malformed values give ``valid = false``.
     """
-    # Fields that no job reads may repeat their keys.
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.expr(
         _EVENT_EXPR.format(value=f"`{value_col}`", sentinel=_SENTINEL, shape=_OBJECT_SHAPE)
     )

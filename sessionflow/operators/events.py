@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.parsing import parsed_event, valid_events_only
+from sessionflow.functions.parsing import accept_repeated_keys, parsed_event, valid_events_only
 from sessionflow.functions.status import batch_of
 from sessionflow.schemas import RECORD_KEY
 from sessionflow.settings import BATCH_MS, DEFAULT_TOPICS
@@ -28,7 +28,7 @@ def with_validity(records: DataFrame, value_col: str = "value") -> DataFrame:
 
     Invalid and null values get ``valid = false``; no message can fail the job.
     """
-    parsed = spread_narrow_input(records).select("*", parsed_event(value_col).alias("_event"))
+    parsed = spread_narrow_input(accept_repeated_keys(records)).select("*", parsed_event(value_col).alias("_event"))
     return parsed.select(
         *[c for c in parsed.columns if c != "_event"],
         *[F.col(f"_event.{name}").alias(name) for name in ["valid", *EVENT_COLUMNS]],
@@ -46,7 +46,7 @@ def parse_events(
     this avoids a shuffle on the record key.  Columns: the four event fields,
     the record identity, ``ingest_ts`` and ``batchId``.
     """
-    recs = spread_narrow_input(subscribe(messages, topics).select(*RECORD_COLUMNS))
+    recs = spread_narrow_input(subscribe(accept_repeated_keys(messages), topics).select(*RECORD_COLUMNS))
     parsed = recs.select(*RECORD_COLUMNS, valid_events_only())
     return parsed.select(
         *EVENT_COLUMNS,
@@ -74,7 +74,7 @@ def rejected_messages(
     messages: DataFrame, topics: Iterable[str] | None = DEFAULT_TOPICS
 ) -> DataFrame:
     """Records of the listed topics that the parser drops, null values included."""
-    recs = spread_narrow_input(subscribe(messages, topics).select(*RECORD_COLUMNS))
+    recs = spread_narrow_input(subscribe(accept_repeated_keys(messages), topics).select(*RECORD_COLUMNS))
     # A generator keeps the parse out of any pushed-down filter (one parse per row).
     record = F.struct(*RECORD_COLUMNS, parsed_event("value")["valid"].alias("_valid"))
     dropped = recs.select(F.inline(F.filter(F.array(record), lambda r: ~r["_valid"])))

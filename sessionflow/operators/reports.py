@@ -170,7 +170,8 @@ def late_events(events: DataFrame) -> DataFrame:
         "sessionId",
         "batchId",
         "timestamp",
-        (F.col("_seen") - F.col("timestamp")).alias("lateness_ms"),
+        # Null where the times lie further apart than a long can tell.
+        F.try_subtract("_seen", "timestamp").alias("lateness_ms"),
     )
     return distinct_events(late)
 
@@ -208,9 +209,9 @@ def idle_gaps(events: DataFrame, timeout_ms: int) -> DataFrame:
         F.col("_hi").alias("gap_start"),
         F.lead("_lo").over(following).alias("gap_end"),
     )
-    return pairs.where(F.col("gap_end") - F.col("gap_start") > F.lit(timeout_ms)).select(
-        "sessionId", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("gap_ms")
-    )
+    # The length is null where the gap is longer than a long can tell.
+    gaps = pairs.where("gap_end IS NOT NULL").withColumn("gap_ms", F.try_subtract("gap_end", "gap_start"))
+    return gaps.where(F.coalesce(F.col("gap_ms") > F.lit(timeout_ms), F.lit(True)))
 
 
 # --------------------------------------------------------------- sessions ---
@@ -273,9 +274,18 @@ def concurrent_sessions_by_minute(sessions: DataFrame) -> DataFrame:
         F.lead("_m").over(Window.orderBy("_m")).alias("_next"),
     )
     # Minutes outside the years 1 to 9999 have no timestamp and are left out.
-    dated = F.col("_m").between(-719_162 * 1440, 2_932_897 * 1440 - 1)
-    open_ = steps.where((F.col("open_sessions") > 0) & dated)
-    counted = open_.select(F.explode(F.sequence("_m", F.col("_next") - 1)).alias("_m"), "open_sessions")
+    earliest, latest = -719_162 * 1440, 2_932_897 * 1440 - 1
+    open_ = steps.where("open_sessions > 0").select(
+        F.greatest("_m", F.lit(earliest)).alias("_from"),
+        F.least(F.col("_next") - 1, F.lit(latest)).alias("_to"),
+        "open_sessions",
+    ).where("_from <= _to")
+    # Days first, then the minutes of each: no list grows with a session's length in minutes.
+    day = lambda minute: floor_div(F.col(minute), 1440)
+    days = open_.select("*", F.explode(F.sequence(day("_from"), day("_to"))).alias("_day"))
+    minutes = F.sequence(F.greatest("_from", F.col("_day") * 1440), F.least("_to", F.col("_day") * 1440 + 1439))
+    # Dealt anew, so that a long stretch's minutes are listed by many tasks.
+    counted = days.repartition("_day").select(F.explode(minutes).alias("_m"), "open_sessions")
     return counted.select(
         F.timestamp_millis(F.col("_m") * F.lit(60_000)).alias("minute"),
         F.col("open_sessions").cast("long").alias("open_sessions"),

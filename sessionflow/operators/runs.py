@@ -62,6 +62,14 @@ def _null_safe_eq(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(a_na | b_na, a_na & b_na, eq)
 
 
+def _integers(values: Sequence) -> pd.arrays.IntegerArray:
+    """64-bit integers with gaps; pandas would round large ones on their way through floats."""
+    missing = np.array([pd.isna(v) for v in values], dtype=bool)
+    return pd.arrays.IntegerArray(
+        np.array([0 if m else int(v) for v, m in zip(values, missing)], dtype=np.int64), missing
+    )
+
+
 def _fragment_schema(carry_fields: list[T.StructField], key_type, type_type) -> T.StructType:
     return T.StructType(
         [
@@ -183,10 +191,8 @@ def _make_sweep(order_names: list[str], carry_names: list[str]):
             sk = seq["_k"].to_numpy(dtype=object)
             same_next = np.zeros(len(seq), dtype=bool)
             same_next[:-1] = _null_safe_eq(sk[:-1], sk[1:])
-            nxt = np.empty(len(seq), dtype=object)
-            nxt[:-1] = seq["_first_s"].to_numpy(dtype=object)[1:]
             seq["_next_same"] = same_next
-            seq["_next_s"] = pd.array(np.where(same_next, nxt, None), dtype="Int64")
+            seq["_next_s"] = seq["_first_s"].astype("Int64").shift(-1).where(same_next)
             open_frag = seq.iloc[[-1]][frag_cols].reset_index(drop=True)
             if len(seq) > 1:
                 yield emit(seq.iloc[:-1], final=False)
@@ -253,7 +259,7 @@ def _make_stitch():
             }
         if open_run is not None:
             finalize(open_run, open_run["last_e"])
-        out = pd.DataFrame(list(fixes.values()))
+        out = pd.DataFrame(list(fixes.values()), dtype=object)
         for c, dtype in [
             ("_cont", "boolean"),
             ("_prev_t_edge", object),
@@ -264,7 +270,8 @@ def _make_stitch():
         ]:
             if c not in out.columns:
                 out[c] = None
-            out[c] = out[c].astype(dtype)
+            out[c] = _integers(out[c].tolist()) if dtype == "Int64" else out[c].astype(dtype)
+        out = out.astype({"_pid": np.int32, "_fidx": np.int64})
         return out[
             [
                 "_pid",
@@ -349,8 +356,8 @@ def coalesce_runs(
         ]
     )
     edges = frags.where(F.col("_is_first") | F.col("_is_last")).select(
-        "_pid", "_fidx", "_k", "_t", "_first_s", "_last_e", "_n", "_next_s", "_next_same",
-        "_is_first", "_is_last",
+        "_pid", "_fidx", "_k", "_t", "_first_s", "_last_e", "_n",
+        F.coalesce("_next_s", F.lit(0)).alias("_next_s"), "_next_same", "_is_first", "_is_last",
     )
     # One group holding at most 2 rows per range partition.
     fixes = edges.groupBy(F.lit(0).alias("_one")).applyInPandas(_make_stitch(), fix_schema)
