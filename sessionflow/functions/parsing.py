@@ -85,3 +85,41 @@ def valid_events_only(value_col: str = "value") -> Column:
     the parse in one place (filters are not copied into it).
     """
     return F.inline(F.filter(F.array(parsed_event(value_col)), lambda e: e["valid"]))
+
+
+# Like an event, but ids may be integers, and the time may be digits in quotes or
+# have a fraction of zeros.  A number with an exponent is a DOUBLE and stays out.
+_REPAIRED_EXPR = """
+transform(array(try_parse_json(concat('[', {value}, ',"{sentinel}"]'))), p ->
+  transform(array(try_variant_get(p, '$[0]', '{shape}')), o ->
+    named_struct(
+      'valid', p IS NOT NULL AND coalesce(
+          variant_get(p, '$[1]', 'string') = '{sentinel}'
+          AND variant_get(p, '$[2]') IS NULL
+          AND o IS NOT NULL
+          AND schema_of_variant(o.activityType) = 'STRING'
+          AND coalesce(schema_of_variant(o.userId) IN ('STRING', 'VOID', 'BIGINT'), true)
+          AND coalesce(schema_of_variant(o.sessionId) IN ('STRING', 'VOID', 'BIGINT'), true),
+        false),
+      'userId', try_variant_get(o.userId, '$', 'string'),
+      'sessionId', try_variant_get(o.sessionId, '$', 'string'),
+      'activityType', try_variant_get(o.activityType, '$', 'string'),
+      'timestamp', CASE
+          WHEN schema_of_variant(o.timestamp) = 'BIGINT' THEN try_variant_get(o.timestamp, '$', 'bigint')
+          WHEN schema_of_variant(o.timestamp) = 'STRING'
+            AND translate(try_variant_get(o.timestamp, '$', 'string'), '0123456789', '') IN ('', '-')
+          THEN try_cast(try_variant_get(o.timestamp, '$', 'string') AS bigint)
+          WHEN schema_of_variant(o.timestamp) LIKE 'DECIMAL%'
+          THEN try_cast(regexp_extract(try_variant_get(o.timestamp, '$', 'string'), '^(-?[0-9]+)([.]0*)?$', 1) AS bigint)
+        END
+    )
+  )[0]
+)[0]
+"""
+
+
+def repaired_event(value_col: str = "value") -> Column:
+    """Struct of a message with harmless type slips mended; null if others remain."""
+    event = F.expr(_REPAIRED_EXPR.format(value=f"`{value_col}`", sentinel=_SENTINEL, shape=_OBJECT_SHAPE))
+    whole = F.filter(F.array(event), lambda e: e["valid"] & e["timestamp"].isNotNull())
+    return F.get(whole, F.lit(0))

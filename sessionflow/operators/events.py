@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.parsing import accept_repeated_keys, parsed_event, valid_events_only
+from sessionflow.functions.parsing import accept_repeated_keys, parsed_event, repaired_event, valid_events_only
 from sessionflow.functions.status import batch_of
 from sessionflow.schemas import RECORD_KEY
 from sessionflow.settings import BATCH_MS, DEFAULT_TOPICS
@@ -81,6 +81,15 @@ def rejected_messages(
     return dropped.select(*RECORD_COLUMNS).dropDuplicates(RECORD_KEY)
 
 
+def repair_rejected(rejected: DataFrame) -> DataFrame:
+    """Rejected records with ``event``: the event behind harmless slips, or null.
+
+    Ids may have been sent as integers; a time as digits in quotes or with a
+    fraction of zeros.  Nothing else is mended.
+    """
+    return accept_repeated_keys(rejected).select("*", repaired_event("value").alias("event"))
+
+
 def archive_events(archive: DataFrame) -> DataFrame:
     """Usable archive rows (type and time present), copies NOT removed."""
     return archive.where(F.col("activityType").isNotNull() & F.col("timestamp").isNotNull())

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.status import event_status, is_end_marker, session_status, timed_out
+from sessionflow.functions.status import event_status, floor_div, is_end_marker, session_status, timed_out
 from sessionflow.operators.events import EVENT_ORDER
 from sessionflow.schemas import SESSION_COLUMNS
 
@@ -204,6 +204,29 @@ def batch_history(summaries: DataFrame, timeout_ms: int, batch_ms: int) -> DataF
     )
 
 
+def session_versions(history: DataFrame, last_batch: int, timeout_ms: int, batch_ms: int) -> DataFrame:
+    """Every version of each session's row, with the first and last tick it held.
+
+    ``history`` comes from :func:`batch_history`; a tick is the end of a micro-batch,
+    with or without messages.  Between two of its batches a session changes once
+    at most, when it goes idle.  ``toBatch`` is null for the version that still
+    holds at ``last_batch``.  The windows run over one or two rows per session and
+    batch, so their size is bounded by time and not by events.
+    """
+    stop = F.coalesce(F.col("nextBatch") - 1, F.lit(last_batch))
+    # First tick at which the session is idle; null where it never is.
+    idle = floor_div(F.try_add("endTime", F.lit(timeout_ms)), batch_ms)
+    version = lambda since, status: F.struct(since.alias("fromBatch"), F.lit(status).alias("status"))
+    versions = F.when(~F.col("active"), F.array(version(F.col("batchId"), "end")))
+    versions = versions.when(idle <= stop, F.array(version(F.col("batchId"), "active"), version(idle, "end")))
+    versions = versions.otherwise(F.array(version(F.col("batchId"), "active")))
+    rows = history.select("startTime", "sessionId", "endTime", "userId", F.inline(versions))
+    since = Window.partitionBy("sessionId").orderBy("fromBatch")
+    row = F.struct("startTime", "endTime", "status", "userId")
+    changed = rows.withColumn("_before", F.lag(row).over(since)).where(~row.eqNullSafe(F.col("_before")))
+    return changed.select(*SESSION_COLUMNS, "fromBatch", (F.lead("fromBatch").over(since) - 1).alias("toBatch"))
+
+
 def idle_notices(history: DataFrame, clock: Column, timeout_ms: int, batch_ms: int) -> DataFrame:
     """Notices for sessions that went idle, by ``clock``, before their next batch came."""
     due = history.where("active").withColumn("expiredAt", F.try_add("endTime", F.lit(timeout_ms + 1)))

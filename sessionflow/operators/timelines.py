@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.status import expire_status
+from sessionflow.functions.status import expire_status, is_end_marker
 from pyspark.sql import types as T
 
 from sessionflow.schemas import ACTIVITY, ACTIVITY_COLUMNS, SESSION_COLUMNS, TIMELINE_COLUMNS
@@ -45,6 +45,35 @@ def nest_timelines(sessions: DataFrame, intervals: DataFrame, position: str = "r
     )
 
 
+def rebuild_timelines(sessions: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Timelines from the two published tables, which need not agree.
+
+    One row per session of either table, null ids matching.  Every interval is
+    kept as stored; the header's bounds cover the session's row and its intervals,
+    in whichever order an older writer put them.  A session without a row takes its
+    user from its first interval and has ended if an interval is an end marker.
+    """
+    row = F.struct("status", "userId")
+    bounds = [F.least("startTime", "endTime").alias("low"), F.greatest("startTime", "endTime").alias("high")]
+    order = ["startTime", "endTime", "activityType", "userId"]
+    headers = sessions.select("sessionId", *bounds, row.alias("row"))
+    listed = intervals.select("sessionId", *bounds, F.struct(*order, _activity_struct().alias("a")).alias("item"))
+    merged = headers.unionByName(listed, allowMissingColumns=True).groupBy("sessionId").agg(
+        F.min("low").alias("startTime"), F.max("high").alias("endTime"), F.max("row").alias("row"),
+        F.sort_array(F.collect_list("item"))["a"].alias("activityDurationList"),
+    )
+    ended = F.exists("activityDurationList", lambda a: is_end_marker(a["activityType"]))
+    alone = F.col("row").isNull()
+    return merged.select(
+        "startTime",
+        "sessionId",
+        "endTime",
+        F.when(~alone, F.col("row.status")).when(ended, F.lit("end")).otherwise(F.lit("active")).alias("status"),
+        F.when(alone, F.get("activityDurationList", F.lit(0))["userId"]).otherwise(F.col("row.userId")).alias("userId"),
+        "activityDurationList",
+    )
+
+
 def explode_timelines(timelines: DataFrame) -> DataFrame:
     """One row per stored interval, fields as stored (empty or null lists vanish)."""
     return timelines.select(F.inline("activityDurationList")).select(*ACTIVITY_COLUMNS)

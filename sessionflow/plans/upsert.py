@@ -62,17 +62,8 @@ def upsert_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_intervals(activity_snapshot(spark, data_dir), backfill_activities(spark, data_dir))
 
 
-def upsert_timelines(
-    spark: SparkSession,
-    data_dir: str,
-    as_of_ms: int | None = None,
-    timeout_ms: int = TIMEOUT_MS,
-    topics: Iterable[str] = EU_TOPICS,
-) -> DataFrame:
-    """Saved timelines updated with new events: header and list together."""
-    clock = as_of_ms if as_of_ms is not None else log_clock(messages(spark, data_dir))
-    old = timeline_state(spark, data_dir)
-    new_events = events(spark, data_dir, topics)
+def merge_timelines(old: DataFrame, new_events: DataFrame, clock: int, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Saved timelines carried on with new events: header and list together."""
     # The stored header may have lost its start: widen it by its own list.
     old_rows = old.select(
         F.least("startTime", F.array_min("activityDurationList.startTime")).alias("startTime"),
@@ -86,3 +77,15 @@ def upsert_timelines(
         explode_timelines(old), event_runs(new_events).select(*ACTIVITY_COLUMNS), keep_position=True
     )
     return nest_timelines(sessions.select(*SESSION_COLUMNS), merged)
+
+
+def upsert_timelines(
+    spark: SparkSession,
+    data_dir: str,
+    as_of_ms: int | None = None,
+    timeout_ms: int = TIMEOUT_MS,
+    topics: Iterable[str] = EU_TOPICS,
+) -> DataFrame:
+    """Saved timelines updated with new events."""
+    clock = as_of_ms if as_of_ms is not None else log_clock(messages(spark, data_dir))
+    return merge_timelines(timeline_state(spark, data_dir), events(spark, data_dir, topics), clock, timeout_ms)

@@ -16,6 +16,7 @@ from sessionflow.schemas import ARCHIVE
 from sessionflow.settings import TIMEOUT_MS, scratch_path
 from sessionflow.sources.messages import read_message_files_stream, stream_glob
 from sessionflow.streaming.expiry import IdleExpiryJob
+from sessionflow.streaming.live import LiveSessionsJob
 from sessionflow.streaming.pipeline import SessionTablesJob
 
 
@@ -116,3 +117,10 @@ def idle_expiry_stream(spark: SparkSession, data_dir: str, timeout_ms: int = TIM
     job = IdleExpiryJob(scratch_path(spark, "idle-expiry"), timeout_ms=timeout_ms)
     job.run_available(read_message_files_stream(spark, table_path(data_dir, "event_messages")))
     return job.notices(spark)
+
+
+def sessions_history(spark: SparkSession, data_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Replay the stored log through the live sessions table; returns all versions of its rows."""
+    job = LiveSessionsJob(scratch_path(spark, "live-sessions"), timeout_ms=timeout_ms)
+    job.run_available(read_message_files_stream(spark, table_path(data_dir, "event_messages")))
+    return job.history(spark)
