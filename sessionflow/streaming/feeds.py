@@ -19,7 +19,7 @@ from sessionflow.functions.status import batch_of
 from sessionflow.operators.events import with_validity
 from sessionflow.schemas import RECORD_KEY
 from sessionflow.settings import BATCH_MS, DEFAULT_TOPICS
-from sessionflow.sources.messages import subscribe
+from sessionflow.sources.messages import RECORD_COLUMNS, subscribe
 
 
 def batch_validity_stream(
@@ -57,6 +57,19 @@ def batch_validity_stream(
     return stream.option("checkpointLocation", f"{root}/checkpoint")
 
 
+def subscribed_records_stream(
+    messages: DataFrame, root: str, topics: Iterable[str] | None = DEFAULT_TOPICS
+) -> DataStreamWriter:
+    """Append each record of the listed topics, its value as text, to files under ``root``.
+
+    The sink notes the files of every finished micro-batch, so none counts twice
+    after a restart.  Redelivered records are copied as they come;
+    :func:`~sessionflow.sources.messages.distinct_records` drops them when reading.
+    """
+    writer = subscribe(messages, topics).select(*RECORD_COLUMNS).writeStream.format("parquet")
+    return writer.option("path", f"{root}/messages").option("checkpointLocation", f"{root}/checkpoint")
+
+
 def read_batch_validity(spark: SparkSession, root: str) -> DataFrame:
     """The latest counts: batchId, valid and dropped."""
     counts = spark.read.schema("batchId long, valid long, dropped long").parquet(f"{root}/counts")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators.events import ARCHIVE_ORDER, archive_events
 from sessionflow.plans.common import archive, archive_clock, log_clock, messages, table_path
-from sessionflow.schemas import ARCHIVE
+from sessionflow.schemas import ARCHIVE, MESSAGE
 from sessionflow.settings import TIMEOUT_MS, scratch_path
-from sessionflow.sources.messages import read_message_files_stream, stream_glob
+from sessionflow.sources.messages import RECORD_COLUMNS, distinct_records, read_message_files_stream, stream_glob
 from sessionflow.streaming.expiry import IdleExpiryJob
+from sessionflow.streaming.feeds import batch_validity_stream, read_batch_validity, subscribed_records_stream
 from sessionflow.streaming.live import LiveSessionsJob
 from sessionflow.streaming.pipeline import SessionTablesJob
 
@@ -71,8 +72,32 @@ def stream_timelines_state(
 
 def live_clock_sessions(spark: SparkSession, data_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """The sessions job judging idleness by the wall clock at each trigger."""
-    job = run_message_stream(spark, table_path(data_dir, "event_messages"), None, timeout_ms)
-    return job.published(spark, "sessions")
+    job = LiveSessionsJob(scratch_path(spark, "live-sessions"), timeout_ms=timeout_ms, wall_clock=True)
+    job.run_available(read_message_files_stream(spark, table_path(data_dir, "event_messages")))
+    return job.sessions(spark)
+
+
+def stream_session_updates(spark: SparkSession, data_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """The change feed that the sessions job appends to while it streams the stored log."""
+    job = SessionTablesJob(scratch_path(spark, "session-stream"), as_of_ms=0, timeout_ms=timeout_ms, change_feed=True)
+    job.run_available(read_message_files_stream(spark, table_path(data_dir, "event_messages")))
+    return job.changes(spark)
+
+
+def batch_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and dropped messages per micro-batch, counted while the stored log streams by."""
+    root = scratch_path(spark, "batch-validity")
+    log = read_message_files_stream(spark, table_path(data_dir, "event_messages"))
+    batch_validity_stream(log, root).trigger(availableNow=True).start().awaitTermination()
+    return read_batch_validity(spark, root)
+
+
+def read_subscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record of the subscribed topics once, as the stream of the stored log delivered it."""
+    root = scratch_path(spark, "subscribed-messages")
+    log = read_message_files_stream(spark, table_path(data_dir, "event_messages"))
+    subscribed_records_stream(log, root).trigger(availableNow=True).start().awaitTermination()
+    return distinct_records(spark.read.schema(MESSAGE).parquet(f"{root}/messages").select(*RECORD_COLUMNS))
 
 
 def run_archive_stream(

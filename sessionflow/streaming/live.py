@@ -110,7 +110,8 @@ class LiveSessionsJob:
         spark = messages.sparkSession
         # The table exists from the start, so that every micro-batch can read it.
         spark.createDataFrame([], _TABLE).write.mode("append").partitionBy("bucket").parquet(f"{self.root}/sessions")
-        stream = with_ticks(messages) if self.wall_clock else messages
+        endless = not (trigger or {}).get("availableNow")
+        stream = with_ticks(messages) if self.wall_clock and endless else messages
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
         return writer.trigger(**(trigger or {"processingTime": f"{self.batch_ms // 1000} seconds"})).start()
 

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from sessionflow.plans import archive, backfill, messages, snapshots, upsert
+from sessionflow.plans import archive, backfill, messages, published, snapshots, upsert
 from sessionflow.plans.reference_sql import available, reference_sql
 from sessionflow.streaming import jobs as stream_jobs
 from tests.oracle import diff
@@ -32,6 +32,9 @@ STREAMED = {
     "stream_sessions_table": stream_jobs.stream_sessions_table,
     "stream_activity_table": stream_jobs.stream_activity_table,
     "archive_stream_replay": stream_jobs.archive_stream_replay,
+    "stream_session_updates": stream_jobs.stream_session_updates,
+    "batch_validity_counts": stream_jobs.batch_validity_counts,
+    "read_subscribed_messages": stream_jobs.read_subscribed_messages,
 }
 
 
@@ -54,6 +57,13 @@ def test_stream_replay_matches_reference(spark, data_dir, name):
     assert problem is None, problem
 
 
+@pytest.mark.parametrize("name", [n for n in vars(published) if n in available()])
+def test_written_table_matches_reference(spark, data_dir, name):
+    folder = os.path.join(data_dir, "odd")
+    problem = diff(getattr(published, name)(spark, folder), folder, reference_sql(name))
+    assert problem is None, problem
+
+
 def test_stream_timelines_match_reference(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     got = stream_jobs.stream_timelines_state(spark, folder)
