@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from string import punctuation
 
 import numpy as np
@@ -210,6 +209,16 @@ def _evidence(share: float) -> Column:
     return F.when(toxic > share, F.col("yes") * F.ln(toxic / share) + clean).otherwise(0.0)
 
 
+def without_phrases(runs: DataFrame, phrases: list[str]) -> DataFrame:
+    """The distinct ``run`` values that contain none of the phrases as whole words."""
+    words = F.split("run", " ")
+    parts = [F.array_join(F.slice(words, i + 1, n), " ") for n in range(1, RUN_WORDS + 1) for i in range(RUN_WORDS - n + 1)]
+    listed = runs.sparkSession.createDataFrame([(p,) for p in phrases], "part string")
+    # As many phrases as the bounded sample has.
+    holding = runs.select("run", F.explode(F.array(*parts)).alias("part")).join(F.broadcast(listed), "part", "left_semi")
+    return runs.join(holding.select("run"), "run", "left_anti")
+
+
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Column, per_label: int = SAMPLE_PER_LABEL) -> WordMachine:
     """Fit on at most ``per_label`` documents of each toxicity label.
 
@@ -227,8 +236,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Column, pe
     for row in runs.where("label = 1").join(suspects, "run").select("run", "doc_id").collect():
         held.setdefault(row.run, set()).add(row.doc_id)
     toxic = witnesses(held)
-    insulting = [F.concat(F.lit(" "), "run", F.lit(" ")).contains(f" {w} ") for w in toxic]
-    clean_words = saved(counts.where("no > 0").where(~reduce(Column.__or__, insulting, F.lit(False))).select(F.col("run").alias("word")))
+    clean_words = saved(without_phrases(counts.where("no > 0"), toxic).select(F.col("run").alias("word")))
     clean = [r.word for r in clean_words.orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()]
     if not toxic or not clean:
         return WordMachine(np.zeros(_SYMBOLS**3, np.float32), shift=-5.0)
