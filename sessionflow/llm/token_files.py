@@ -3,8 +3,8 @@
 Token ids are ranked by how often they occur in the whole corpus, so the usual
 ones become small numbers.  A number takes one to four bytes; its length is
 kept apart from it, two bits per number, four to a control byte.  A reader
-turns control bytes into lengths by one table lookup and gathers all numbers of
-a document at once.
+turns control bytes into lengths by one table lookup and gathers the numbers of
+many documents at once.
 
 A folder of token files holds two Parquet tables: ``vocabulary`` (rank, id) and
 ``tokens`` (part, doc_id, count, control, data), in ascending doc_id order
@@ -13,11 +13,15 @@ within and across parts.
 
 from __future__ import annotations
 
+import json
 import os
-from itertools import chain
+import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,58 +32,115 @@ from sessionflow.llm.common import map_texts, read_documents, saved
 from sessionflow.settings import scratch_path
 
 END = 2
-# Words whose ids a task remembers at most, but for those of one batch.
-REMEMBERED = 300_000
+# Words whose ids a task remembers at most.
+REMEMBERED = 500_000
+# Rows that are packed or unpacked together.
+ROWS = 1024
 
 # Lengths of the four numbers that a control byte speaks of.
 LENGTHS = np.array([[1 + (c >> 2 * k & 3) for k in range(4)] for c in range(256)], np.int64)
 
+# What a tokenizer file must say for its runs to be cut out here.
+_NORMAL = ["NFC", "Replace", "Lowercase"]
+_SPLIT = ["Split", "ByteLevel"]
+# Words of visible characters that normalisation leaves composed as they are.
+_PLAIN = re.compile("[!-~\u00a1-\u024f]*")
 
-def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit numbers."""
+
+def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` as one value per size."""
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def _places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each number's length stands if every row starts a new control byte, and control bytes per row."""
+    controls = -(-counts // 4)
+    gaps = 4 * (np.cumsum(controls) - controls) - (np.cumsum(counts) - counts)
+    return np.arange(counts.sum()) + np.repeat(gaps, counts), controls
+
+
+def pack(numbers: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of unsigned 32-bit numbers, ``counts`` of them in each row."""
     numbers = np.ascontiguousarray(numbers, "<u4")
     extra = (numbers > 0xFF).astype(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
     data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    fours = np.resize(np.append(extra, np.zeros(-len(extra) % 4, np.uint8)), (-(-len(extra) // 4), 4))
-    return (fours << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1).astype(np.uint8).tobytes(), data.tobytes()
+    ends = np.append(0, np.cumsum(extra + np.int64(1)))[np.append(0, np.cumsum(counts))]
+    places, controls = _places(counts)
+    fours = np.zeros((controls.sum(), 4), np.uint8)
+    fours.ravel()[places] = extra
+    control = np.bitwise_or.reduce(fours << np.array([0, 2, 4, 6], np.uint8), axis=1)
+    return _binary(control, controls), _binary(data, np.diff(ends))
 
 
-def unpack(count: int, control: bytes, data: bytes) -> np.ndarray:
-    """The ``count`` numbers behind control and data bytes."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
+def unpack(counts: np.ndarray, control: pa.Array, data: pa.Array) -> np.ndarray:
+    """The numbers of all rows, one row after the other."""
+    lengths = LENGTHS[np.frombuffer(b"".join(control.to_pylist()), np.uint8)].ravel()[_places(counts)[0]]
     starts = np.cumsum(lengths) - lengths
-    raw = np.frombuffer(data + b"\0\0\0", np.uint8)
-    numbers = raw[starts].astype(np.uint32)
+    raw = np.frombuffer(b"".join(data.to_pylist()), np.uint8)
+    numbers = raw[starts].astype("<u4")
     for k in range(1, 4):
         longer = np.flatnonzero(lengths > k)
         numbers[longer] |= raw[starts[longer] + k].astype(np.uint32) << np.uint32(8 * k)
     return numbers
 
 
-class WordTokenizer:
-    """Ids of whole texts from a tokenizer that treats words between spaces apart."""
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, with their counts and all their numbers."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            part = batch.slice(at, ROWS)
+            counts = part.column("count").to_numpy()
+            yield part, counts, unpack(counts, part.column("control"), part.column("data"))
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        held = [text.split(" ") for text in texts]
-        new = list(set().union(*held).difference(self.known))
-        for at in range(0, len(new), 4096):
-            words = new[at : at + 4096]
-            encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self.known.update((w, e.ids) for w, e in zip(words, encoded, strict=True))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32) for words in held]
+class WordTokenizer(dict):
+    """Ids, as bytes, of every word met: a text's ids are those of its words between spaces.
 
+    The tokenizer cuts words into runs (letters, single digits, marks) and
+    encodes each by itself.  Plain words are cut here by the tokenizer's own
+    pattern, and only runs not seen before go to its model.  Other words, those
+    that hold a special token, and all words of a tokenizer that works
+    differently are encoded by the whole tokenizer.
+    """
 
-def _numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The packed numbers of every row."""
-    columns = [batch.column(c).to_pylist() for c in ("count", "control", "data")]
-    return [unpack(*row) for row in zip(*columns, strict=True)]
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        normal = (settings["normalizer"] or {}).get("normalizers", [])
+        split = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.runs = None
+        if [n["type"] for n in normal] == _NORMAL and [s["type"] for s in split] == _SPLIT and split[0]["invert"]:
+            self.runs = regex.compile(split[0]["pattern"]["Regex"]).findall
+        self.special = [t["content"] for t in settings["added_tokens"]]
+        # The model spells bytes as characters: visible ones as themselves, the others from U+0100 on.
+        hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+        self.spelling = {b: 256 + k for k, b in enumerate(hidden)}
+
+    def __missing__(self, word: str) -> bytes:
+        if self.runs is None or not _PLAIN.fullmatch(word) or any(s in word for s in self.special):
+            return self._keep(word, self.tokenizer.encode(word, add_special_tokens=False).ids)
+        runs = self.runs(word.lower())
+        parts = [self.get(run) or self._keep(run, self._of_run(run)) for run in runs]
+        return parts[0] if runs == [word] else self._keep(word, b"".join(parts))
+
+    def _of_run(self, run: str) -> list[int]:
+        spelled = run.encode().decode("latin-1").translate(self.spelling)
+        return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+
+    def _keep(self, word: str, ids: list[int] | bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = ids = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as 32-bit numbers."""
+        if self.runs is not None:
+            text = text.replace("\n", " ")
+        return b"".join(map(self.__getitem__, text.split(" ")))
 
 
 def token_counts(packed: DataFrame) -> DataFrame:
@@ -87,11 +148,10 @@ def token_counts(packed: DataFrame) -> DataFrame:
 
     def run(batches):
         totals = np.zeros(0, np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                counts = np.bincount(np.concatenate(_numbers(batch.slice(at, 1024))), minlength=len(totals))
-                counts[: len(totals)] += totals
-                totals = counts
+        for _, _, numbers in _unpacked(batches):
+            counts = np.bincount(numbers, minlength=len(totals))
+            counts[: len(totals)] += totals
+            totals = counts
         ids = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(totals[ids], pa.int64())], names=["id", "count"])
 
@@ -111,19 +171,21 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
     spark = documents.sparkSession
     spark.sparkContext.addFile(tokenizer)
     name = os.path.basename(tokenizer)
+    last = array("I", [end]).tobytes()
 
     def start():
         words = WordTokenizer(SparkFiles.get(name))
 
         def run(texts: list[str]) -> list:
-            encoded = [np.append(found, np.uint32(end)) for found in words.encode(texts)]
-            return [[len(e) for e in encoded], *zip(*map(pack, encoded), strict=True)]
+            encoded = [words.encode(text) + last for text in texts]
+            counts = np.array([len(ids) // 4 for ids in encoded])
+            return [counts, *pack(np.frombuffer(b"".join(encoded), np.uint32), counts)]
 
         return run
 
     unsorted = scratch_path(spark, "token-ids")
     columns = "count long, control binary, data binary"
-    map_texts(documents.select("doc_id", "text"), columns, start, at_a_time=1024).write.parquet(unsorted)
+    map_texts(documents.select("doc_id", "text"), columns, start, at_a_time=ROWS).write.parquet(unsorted)
     packed = spark.read.parquet(unsorted)
 
     counts = {r.id: r["count"] for r in token_counts(packed).collect()}
@@ -133,9 +195,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
     ranks[ids] = np.arange(len(ids))
 
     def ranked(batches):
-        for batch in batches:
-            control, data = zip(*(pack(ranks[found]) for found in _numbers(batch)), strict=True) if batch.num_rows else ((), ())
-            arrays = [batch.column("doc_id"), batch.column("count"), pa.array(control, pa.binary()), pa.array(data, pa.binary())]
+        for rows, counts, numbers in _unpacked(batches):
+            arrays = [rows.column("doc_id"), rows.column("count"), *pack(ranks[numbers], counts)]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "count", "control", "data"])
 
     ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -151,10 +212,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         ids[r.rank] = r.id
 
     def run(batches):
-        for batch in batches:
-            found = [ids[numbers].tobytes() for numbers in _numbers(batch)]
-            kept = [batch.column(c) for c in ("part", "doc_id", "count")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.binary())], names=["part", "doc_id", "count", "ids"])
+        for part, counts, numbers in _unpacked(batches):
+            kept = [part.column(c) for c in ("part", "doc_id", "count")]
+            found = _binary(ids[numbers], 4 * counts)
+            yield pa.RecordBatch.from_arrays([*kept, found], names=["part", "doc_id", "count", "ids"])
 
     rows = spark.read.parquet(f"{path}/tokens").select("part", "doc_id", "count", "control", "data")
     return rows.mapInArrow(run, "part int, doc_id long, count long, ids binary")
