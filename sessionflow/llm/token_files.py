@@ -107,6 +107,7 @@ class WordTokenizer(dict):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.pieces = self.tokenizer.model.tokenize
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         normal = (settings["normalizer"] or {}).get("normalizers", [])
@@ -114,13 +115,14 @@ class WordTokenizer(dict):
         self.runs = None
         if [n["type"] for n in normal] == _NORMAL and [s["type"] for s in split] == _SPLIT and split[0]["invert"]:
             self.runs = regex.compile(split[0]["pattern"]["Regex"]).findall
-        self.special = [t["content"] for t in settings["added_tokens"]]
+        special = [re.escape(t["content"]) for t in settings["added_tokens"]]
+        self.special = re.compile("|".join(special) or "(?!)").search
         # The model spells bytes as characters: visible ones as themselves, the others from U+0100 on.
         hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
         self.spelling = {b: 256 + k for k, b in enumerate(hidden)}
 
     def __missing__(self, word: str) -> bytes:
-        if self.runs is None or not _PLAIN.fullmatch(word) or any(s in word for s in self.special):
+        if self.runs is None or not _PLAIN.fullmatch(word) or self.special(word):
             return self._keep(word, self.tokenizer.encode(word, add_special_tokens=False).ids)
         runs = self.runs(word.lower())
         parts = [self.get(run) or self._keep(run, self._of_run(run)) for run in runs]
@@ -128,7 +130,7 @@ class WordTokenizer(dict):
 
     def _of_run(self, run: str) -> list[int]:
         spelled = run.encode().decode("latin-1").translate(self.spelling)
-        return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        return [token.id for token in self.pieces(spelled)]
 
     def _keep(self, word: str, ids: list[int] | bytes) -> bytes:
         if len(self) >= REMEMBERED:
