@@ -32,9 +32,12 @@ LEAST_RUN = 20
 ENCODINGS = (("hex", 16, re.compile(r"[0-9a-f]+|[0-9A-F]+")), ("base32", 32, re.compile(r"[A-Z2-7]+=*")), ("base64", 64, re.compile(r"[A-Za-z0-9+/_-]+=*")))
 FALSE_DISCOVERIES = 0.01
 
-# How often two letters of ordinary writing are equal, and how often a character
-# differs in kind (capital, small, digit, other) from the one before.
-_REPEAT, _TURN = 0.065, 0.12
+# Of ordinary writing: how often two letters are equal, how often a character differs
+# in kind (capital, small, digit, mark) from the one before, but for a capital before a
+# small letter, and how often a vowel stands next to a consonant.
+_REPEAT, _TURN, _ALTERNATE = 0.065, 0.12, 0.6
+_MARKS = re.compile(r"[+/_-]")
+_VOWELS = frozenset("aeiouyAEIOUY")
 
 Span = tuple[str, int, int]
 
@@ -52,19 +55,39 @@ def _kind(char: str) -> int:
     return char.isdigit() + 2 * char.isupper() + 3 * char.islower()
 
 
+def _excess(count: int, n: int, rate: float) -> float:
+    """Normal score of ``count`` events among ``n`` that happen at ``rate``."""
+    return (count - n * rate) / math.sqrt(n * rate * (1 - rate)) if n else 0.0
+
+
+def candidates(run: str) -> list[tuple[int, int]]:
+    """The parts of a run to test, as offsets: the whole run, or what stands between its marks.
+
+    Encodings use two of the four marks at most, each as often as any other
+    character.  Where there are more kinds or clearly more marks, they separate
+    words, as in paths, file names and numbered titles.
+    """
+    marks = [m.start() for m in _MARKS.finditer(run)]
+    used = {run[m] for m in marks}
+    if (used <= {"+", "/"} or used <= {"-", "_"}) and _excess(len(marks), len(run), 1 / 32) < 2:
+        return [(0, len(run))]
+    return [(a + 1, b) for a, b in zip([-1, *marks], [*marks, len(run)], strict=True) if b - a > LEAST_RUN]
+
+
 def ordinary_writing(run: str) -> float:
     """Probability that ordinary writing looks as random as this run does.
 
     The uniformity test compares the chi-squared statistic over the encoding's
-    alphabet with its value for letters of natural frequency; the runs test
-    counts changes between kinds of characters; the serial test counts
-    neighbours that move a long way through the alphabet.  Their normal scores
-    are added.  Runs without both digits and letters pass as ordinary.
+    alphabet with its value for letters of natural frequency.  The runs test
+    counts changes between kinds of characters.  The serial test takes the
+    correlation of neighbouring letters: in writing, vowels and consonants
+    alternate more than chance has it.  Their normal scores are added.  Runs of
+    one kind of character pass as ordinary.
     """
     run = run.rstrip("=")
     n = len(run)
     kinds = [_kind(c) for c in run]
-    if n < 2 or 1 not in kinds or not {2, 3} & set(kinds):
+    if len(set(kinds) - {0}) < 2:
         return 1.0
     size = next(size for _, size, shape in ENCODINGS if shape.fullmatch(run))
     expected = n / size
@@ -73,11 +96,10 @@ def ordinary_writing(run: str) -> float:
     repeat = max(_REPEAT, 2 / size)
     natural = (n - 1) * repeat * size + size - n
     uniform = (natural - chi) / math.sqrt(2 * (n - 1) / n * repeat * (1 - repeat)) / size
-    turns = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    runs = (turns - (n - 1) * _TURN) / math.sqrt((n - 1) * _TURN * (1 - _TURN))
-    codes = [ord(c) for c in run]
-    far = sum(abs(a - b) > 25 for a, b in zip(codes, codes[1:], strict=False))
-    serial = (far - (n - 1) * _TURN) / math.sqrt((n - 1) * _TURN * (1 - _TURN))
+    pairs = list(zip(kinds, kinds[1:], strict=False))
+    runs = _excess(sum(a != b and (a, b) != (2, 3) for a, b in pairs), n - 1, _TURN)
+    letters = [(c in _VOWELS) != (d in _VOWELS) for c, d in zip(run, run[1:], strict=False) if c.isalpha() and d.isalpha()]
+    serial = -_excess(sum(letters), len(letters), _ALTERNATE)
     return _upper_tail((uniform + runs + serial) / math.sqrt(3))
 
 
@@ -100,10 +122,16 @@ def discoveries(tested: list[tuple[float, int]], rate: float = FALSE_DISCOVERIES
 
 def random_spans(text: str, known: list[Span]) -> list[Span]:
     """Runs that look random and touch no known span."""
-    runs = [m for m in _RUN.finditer(text) if len(m[0]) >= LEAST_RUN]
-    runs = [m for m in runs if not any(a < m.end() and m.start() < b for _, a, b in known)]
-    found = discoveries([(ordinary_writing(m[0]), len(m[0])) for m in runs])
-    return [("random", *m.span()) for m, secret in zip(runs, found, strict=True) if secret]
+    spans, at, reach, free = sorted((a, b) for _, a, b in known), 0, 0, []
+    for m in _RUN.finditer(text):
+        # Both lists ascend: `reach` is the furthest end of all known spans that start before this run ends.
+        while at < len(spans) and spans[at][0] < m.end():
+            reach = max(reach, spans[at][1])
+            at += 1
+        if reach <= m.start() and m.end() - m.start() >= LEAST_RUN:
+            free += [(m.start() + a, m.start() + b) for a, b in candidates(m[0])]
+    found = discoveries([(ordinary_writing(text[a:b]), b - a) for a, b in free])
+    return [("random", a, b) for (a, b), secret in zip(free, found, strict=True) if secret]
 
 
 def secret_spans(text: str) -> list[Span]:
