@@ -21,6 +21,8 @@ from sessionflow.llm.common import read_documents, saved
 
 WORDS = r"[^\x20\x09-\x0D]+"
 SLICES = 4096
+# Rows up to which a table made by the driver is sent to all tasks; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 
 def capped_targets(sizes: dict, weights: dict, total: float, most: int) -> dict:
@@ -83,6 +85,12 @@ def cheapest_flow(supply: dict, quotas: dict, most: int) -> dict:
     return used
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """Rows that the driver holds, for a join that leaves large sources where they are."""
+    table = spark.createDataFrame(rows, columns)
+    return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
+
+
 def mix_sources(
     documents: DataFrame,
     weights: dict[str | None, float],
@@ -121,7 +129,7 @@ def mix_sources(
     for r in patterns:
         whole, rest = divmod(used[tuple(r.pattern or ())], r.size) if r.size else (0, 0)
         plan.append((r.key, whole, rest))
-    plan = spark.createDataFrame(plan, "key long, copies long, gap long")
+    plan = _small_table(spark, plan, "key long, copies long, gap long")
     rows = rows.join(plan, "key").withColumn("extra", F.lit(0).cast("long"))
     for k in range(passes):
         fits = (F.col("extra") == 0) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
@@ -131,7 +139,7 @@ def mix_sources(
         running = F.sum("held").over(Window.partitionBy("key").orderBy("slot"))
         cuts = slices.withColumn("running", running).where("running <= gap").groupBy("key")
         cuts = cuts.agg(F.max("slot").alias("cut"), F.max("running").alias("filled")).collect()
-        cuts = spark.createDataFrame([tuple(c) for c in cuts], "key long, cut long, filled long")
+        cuts = _small_table(spark, [tuple(c) for c in cuts], "key long, cut long, filled long")
         rows = rows.join(cuts, "key", "left")
         rows = rows.withColumn("extra", F.when(F.col("slot") <= F.col("cut"), F.col("size")).otherwise(F.col("extra")))
         rows = rows.withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0))).drop("slot", "cut", "filled")
@@ -155,8 +163,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     sized = saved(sized.select("doc_id", F.array("source").alias("sources"), "size"))
     names = [r[0] for r in sized.select(F.col("sources")[0]).distinct().collect()]
     mixed, sizes, targets = mix_sources(sized, rotating_weights(names))
-    by_source = spark.createDataFrame(
-        [(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double"
+    by_source = _small_table(
+        spark, [(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double"
     )
     joined = mixed.join(by_source, F.col("sources")[0].eqNullSafe(F.col("source")))
     return joined.select("doc_id", "size", "source_size", "target", "taken")
