@@ -7,6 +7,8 @@ no joining step reaches across the border of any two neighbours.  So a Viterbi
 pass finds it.  The state after each character is the last piece up to there,
 and at most one piece length continues a permitted state.
 
+Long words, such as text in scripts without spaces, are first cut between
+characters that no piece holds side by side, which no joining step can cross.
 Words of equal length advance together through numpy arrays.  The hash of every
 substring ending at the current character is looked up among the sorted hashes
 of all pieces, and the greatest permitted length is stored as backpointer.
@@ -34,6 +36,8 @@ _SEEN, _SHIFT = 1 << 20, np.uint64(44)
 _PAIRS, _PAIR_SHIFT = 1 << 20, np.uint64(44)
 # Encoded words that a task keeps at most, but for those of one batch.
 REMEMBERED = 300_000
+# Characters from which on a word is cut before it is encoded.
+LONG = 32
 # Rank of what is no piece.
 _NEVER = np.int64(1) << 40
 
@@ -72,6 +76,7 @@ class PieceTable:
         self.size_of = np.ones(count + 1, np.int64)
         for name, i in self.ids_of.items():
             self.key_of[i], self.size_of[i] = self._hash(name), len(name)
+        self.neighbours = np.unique(np.concatenate([self._neighbours(_codes(name)) for name in self.ids_of]))
         self.pairs = np.zeros(_PAIRS, np.int64)
         self.known: dict[str, list[int]] = {}
         self._split()
@@ -82,6 +87,17 @@ class PieceTable:
             value = (value * int(_FACTOR) + ord(code) + 1) % (1 << 64)
         return value
 
+    @staticmethod
+    def _neighbours(codes: np.ndarray) -> np.ndarray:
+        return codes[:-1] << np.uint64(21) | codes[1:]
+
+    def cut(self, word: str) -> list[str]:
+        """The word in parts that are encoded independently of each other."""
+        if len(word) < LONG:
+            return [word]
+        cuts = np.flatnonzero(~np.isin(self._neighbours(_codes(word)), self.neighbours)) + 1
+        return [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)], strict=True)]
+
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """Piece ids of substring hashes; ``unknown`` where there is no such piece."""
         ids = np.full(len(hashes), self.unknown)
@@ -212,11 +228,15 @@ class PieceTable:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         held = [text.split(" ") if text else [] for text in texts]
+        new = {word: self.cut(MARK + word) for word in set().union(*held).difference(self.known)}
         by_size: dict[int, list[str]] = {}
-        for word in set().union(*held).difference(self.known):
-            by_size.setdefault(len(word), []).append(word)
-        for words in by_size.values():
-            self.known.update(zip(words, self.encode_equal([MARK + w for w in words]), strict=True))
+        for part in set(chain.from_iterable(new.values())):
+            by_size.setdefault(len(part), []).append(part)
+        ids = {}
+        for parts in by_size.values():
+            ids.update(zip(parts, self.encode_equal(parts), strict=True))
+        for word, parts in new.items():
+            self.known[word] = ids[parts[0]] if len(parts) == 1 else list(chain.from_iterable(map(ids.__getitem__, parts)))
         return [self._assembled(h) for h in held]
 
     def _assembled(self, words: list[str]) -> np.ndarray:
