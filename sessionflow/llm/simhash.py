@@ -22,9 +22,6 @@ BITS = 64
 SPACE = r"[\x20\x09-\x0D]+"
 # Two 32-bit counters share one long, one for bit k and one for bit k + 32.
 _PAIR = 0x0000000100000001
-# Documents that one window group holds when neighbours are looked up, and the
-# most groups; beyond them groups grow instead.
-NEIGHBOURS_PER_GROUP, MOST_GROUPS = 2000, 100_000
 
 
 def add_fingerprints(rows: DataFrame, text: str, keys: list[str], name: str = "fingerprint") -> DataFrame:
@@ -73,49 +70,79 @@ def near_fingerprints(queries: DataFrame, rows: DataFrame, radius: int = 3, bloc
     return pairs.select("query", "found", distance.alias("distance")).distinct()
 
 
-def with_next(documents: DataFrame) -> DataFrame:
-    """Add next_id and next_text, of the next greater doc_id; the first follows the last.
+def near_counts(prints: DataFrame, queries: DataFrame, radius: int = 3) -> DataFrame:
+    """For each distinct fingerprint of ``queries``, how many rows of ``prints`` lie within ``radius`` bits.
 
-    Ids are cut into groups by their leading bits.  Each group also gets the
-    first document of the following group, so neighbours always meet without
-    one order over the whole table.
+    Returns fingerprint and near, which counts rows with the same fingerprint too.
+    """
+    held = prints.groupBy(F.col("fingerprint").alias("found")).agg(F.count("*").alias("rows"))
+    pairs = near_fingerprints(queries, prints, radius)
+    return pairs.join(held, "found").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("rows").alias("near"))
+
+
+def neighbours(ids: DataFrame) -> DataFrame:
+    """Add previous_id and next_id, the neighbours in ascending doc_id; the ends are each other's.
+
+    ``ids`` has distinct doc_id and some narrow columns.  Ranges hold about the same
+    number of ids however these are spread; only one row per range crosses the edges.
+    """
+    ranged = saved(ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()))
+    ends = ranged.groupBy("range").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    order, every = Window.orderBy("range"), Window.partitionBy()
+    before = F.coalesce(F.lag("last").over(order), F.max("last").over(every))
+    after = F.coalesce(F.lead("first").over(order), F.min("first").over(every))
+    ends = ends.select("range", before.alias("before"), after.alias("after"))
+    inside = Window.partitionBy("range").orderBy("doc_id")
+    placed = ranged.withColumns({"previous_id": F.lag("doc_id").over(inside), "next_id": F.lead("doc_id").over(inside)})
+    placed = placed.join(F.broadcast(ends), "range")
+    return placed.select(
+        *ids.columns,
+        F.coalesce("previous_id", "before").alias("previous_id"),
+        F.coalesce("next_id", "after").alias("next_id"),
+    )
+
+
+def with_edit(documents: DataFrame) -> DataFrame:
+    """Add n_chars, next_id and edited: the text with its last half replaced from the next document.
+
+    Takes doc_id (unique) and text, null being the empty text; other columns are left
+    out.  The replacement is as much of the start of the next greater doc_id's text as
+    was cut off, or all of it.  The last document is followed by the first, and a
+    single one by itself.  Neighbours are found on ids alone, and each text sends its
+    neighbour only the part that goes into the edit.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    count, least, most = documents.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    groups = max(1, min(count // NEIGHBOURS_PER_GROUP, MOST_GROUPS))
-    bits = max(0, ((most or 0) - (least or 0)) // groups).bit_length()
-    group = F.shiftright("doc_id", bits) if bits < 64 else F.lit(0).cast("long")
-    firsts = documents.groupBy(group.alias("own")).agg(F.min("doc_id").alias("doc_id"))
-    last = F.max("own").over(Window.partitionBy())
-    firsts = firsts.withColumn("group", F.coalesce(F.lag("own").over(Window.orderBy("own")), last))
-    guests = documents.join(F.broadcast(firsts.select("doc_id", "group")), "doc_id")
-    rows = documents.withColumn("group", group).withColumn("guest", F.lit(False))
-    rows = rows.unionByName(guests.withColumn("guest", F.lit(True)))
-    order = Window.partitionBy("group").orderBy("guest", "doc_id")
-    rows = rows.withColumns({"next_id": F.lead("doc_id").over(order), "next_text": F.lead("text").over(order)})
-    return rows.where(~F.col("guest")).drop("group", "guest")
+    placed = neighbours(documents.select("doc_id", F.length("text").cast("long").alias("n_chars")))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    wanted = placed.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), half.alias("half"))
+    parts = documents.join(wanted, "doc_id").select(F.col("for_id").alias("doc_id"), F.left("text", "half").alias("part"))
+    rows = documents.join(placed.select("doc_id", "n_chars", "next_id"), "doc_id").join(parts, "doc_id")
+    own = F.left("text", (F.col("n_chars") - half).cast("int"))
+    return rows.select("doc_id", "next_id", "n_chars", "text", F.concat(own, "part").alias("edited"))
 
 
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all stored documents, and how they react to an edit.
+    """Fingerprints of all stored documents, how they react to an edit, and near ones.
 
     The edited text has its last half replaced by as much of the start of the
     next document.  Returns doc_id, n_chars, edited_sha256, both fingerprints
-    in hexadecimal, and the document's likeness to its edited text
-    (near_edited) and to the next document (near_next).
+    in hexadecimal, the document's likeness to its edited text (near_edited)
+    and to the next document (near_next), and for every document whose id is
+    divisible by 20 the number of others within three bits (near_documents;
+    null for the rest).
     """
-    rows = with_next(read_documents(spark, folder)).withColumn("n_chars", F.length("text").cast("long"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
-    rows = rows.withColumn("edited", edited).withColumn("edited_sha256", F.sha2("edited", 256))
+    rows = with_edit(read_documents(spark, folder)).withColumn("edited_sha256", F.sha2("edited", 256))
     both = F.array(*(F.struct(F.lit(k).alias("edit"), F.col(c).alias("text")) for k, c in enumerate(("text", "edited"))))
     keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
     prints = add_fingerprints(rows.select(*keys, F.inline(both)), "text", [*keys, "edit"])
     of = lambda k: F.max(F.when(F.col("edit") == k, F.col("fingerprint")))
     prints = saved(prints.groupBy(*keys).agg(of(0).alias("own"), of(1).alias("changed")))
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
+    asked = F.col("doc_id") % 20 == 0
+    own = prints.select("doc_id", F.col("own").alias("fingerprint"))
+    near = near_counts(own, own.where(asked)).withColumnRenamed("fingerprint", "own")
     text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return prints.join(following, "next_id").select(
+    return prints.join(following, "next_id").join(near, "own", "left").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -123,4 +150,5 @@ def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
         text("changed").alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"),
+        F.when(asked, F.col("near") - 1).alias("near_documents"),
     )
