@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.operators.events import EVENT_ORDER
-from sessionflow.operators.runs import coalesce_runs
+from sessionflow.operators.runs import coalesce_runs, with_next_run
 from sessionflow.schemas import ACTIVITY_COLUMNS
 
 # Interval merge order: by start, rows of the newer side first, then end, type.
@@ -90,3 +90,20 @@ def merge_intervals(old: DataFrame, new: DataFrame, keep_position: bool = False)
     )
     cols = [*ACTIVITY_COLUMNS, "run_pos"] if keep_position else ACTIVITY_COLUMNS
     return runs.select(*cols)
+
+
+def timeline_gaps(runs: DataFrame) -> DataFrame:
+    """The stretch between each run's last event and the first event of the next run.
+
+    An interval ends where the next run starts, so its type is given this time as well.
+    ``gap_ms`` is null where a long cannot hold it.  A session's last run has no gap.
+    """
+    return with_next_run(runs, "sessionId", "activityType").where("nextType IS NOT NULL").select(
+        "sessionId",
+        "run",
+        "activityType",
+        F.col("nextType").alias("next_type"),
+        F.col("runEnd").alias("gap_start"),
+        F.col("endTime").alias("gap_end"),
+        F.try_subtract("endTime", "runEnd").alias("gap_ms"),
+    )

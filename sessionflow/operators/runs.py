@@ -40,7 +40,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -378,3 +378,29 @@ def coalesce_runs(
         (F.col("_pid").cast("long") * F.lit(_POS_STRIDE) + F.col("_fidx")).alias("run_pos"),
         *[F.col(n).alias(c) for c, n in zip(carry, carry_names)],
     )
+
+
+def with_next_run(runs: DataFrame, key: str, type_col: str) -> DataFrame:
+    """Add ``run``, each run's number within its key from 1, and ``nextType``.
+
+    Takes the result of :func:`coalesce_runs`.  A key's runs lie in ordered ranges;
+    each range is numbered by itself and shifted by what the ranges before it hold, so
+    the runs of a hot key stay spread out.
+    """
+    runs = runs.withColumn("_range", F.shiftright("run_pos", _POS_STRIDE.bit_length() - 1))
+    inside = Window.partitionBy(key, "_range").orderBy("run_pos")
+    numbered = runs.withColumns({"run": F.row_number().over(inside), "nextType": F.lead(type_col).over(inside)})
+
+    # One row per key and range.
+    ranges = runs.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_at")).agg(
+        F.count(F.lit(1)).alias("_held"), F.min_by(type_col, "run_pos").alias("_opens")
+    )
+    order = Window.partitionBy("_key").orderBy("_at")
+    before = F.sum("_held").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select("_key", "_at", F.coalesce(before, F.lit(0)).alias("_before"), F.lead("_opens").over(order).alias("_following"))
+    joined = numbered.join(ranges, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")))
+    return joined.select(
+        *[c for c in runs.columns if c != "_range"],
+        (F.col("_before") + F.col("run")).alias("run"),
+        F.coalesce("nextType", "_following").alias("nextType"),
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.status import floor_div
+from sessionflow.functions.status import floor_div, utc_day
 from sessionflow.operators.events import EVENT_ORDER
 from sessionflow.schemas import RECORD_KEY
 from sessionflow.settings import ensure_checkpoint_dir
@@ -20,7 +20,7 @@ from sessionflow.settings import ensure_checkpoint_dir
 DAY_MS = 86_400_000
 
 
-def _written_once(rows: DataFrame) -> DataFrame:
+def written_once(rows: DataFrame) -> DataFrame:
     """The rows, kept in the shared checkpoint folder because two steps read them."""
     ensure_checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
@@ -47,7 +47,7 @@ def assign_missing_sessions(events: DataFrame, timeout_ms: int, order: Sequence[
     slot = Window.partitionBy("userId", "slot")
     so_far = slot.orderBy("timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     found = slots.select("*", F.max("known").over(so_far).alias("near"), F.max("known").over(slot).alias("last"))
-    found = _written_once(found.where(F.col("sessionId").isNull() | (F.col("known") == F.col("last"))).drop("last"))
+    found = written_once(found.where(F.col("sessionId").isNull() | (F.col("known") == F.col("last"))).drop("last"))
 
     missing = found.where("sessionId IS NULL").dropDuplicates(RECORD_KEY)
     before = found.where("known IS NOT NULL").groupBy(F.col("userId").alias("_user"), (F.col("slot") + 1).alias("_slot"))
@@ -81,7 +81,7 @@ def user_visits(events: DataFrame, timeout_ms: int) -> DataFrame:
     slots = slots.withColumn("day", floor_div(F.col("slot"), max(DAY_MS // width, 1)))
     slots = slots.select("*", F.min("first").over(same).alias("begin"), F.max("last").over(earlier).alias("before"))
     begins = F.when(_apart("begin", "before", timeout_ms), F.col("begin"))
-    parts = _written_once(slots.withColumn("visit", F.max(begins).over(so_far)).drop("begin", "before"))
+    parts = written_once(slots.withColumn("visit", F.max(begins).over(so_far)).drop("begin", "before"))
 
     days = parts.groupBy("userId", "day").agg(
         F.min("visit").alias("opening"), F.max("visit").alias("closing"), F.max("last").alias("end")
@@ -108,3 +108,25 @@ def _apart(later: str, earlier, timeout_ms: int):
     earlier = F.col(earlier) if isinstance(earlier, str) else earlier
     # The difference is null where it is more than a long can tell.
     return F.coalesce(F.try_subtract(F.col(later), earlier) > F.lit(timeout_ms), F.lit(True))
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """How many users of each first week are active in every week after it.
+
+    Takes userId and timestamp.  Weeks begin on Monday, UTC; events without a user or
+    outside the years 1 to 9999 do not count.  Returns first_week (its Monday), week
+    (weeks since then), users, and their share of all users of that first week.
+    """
+    # Days since 1970 plus 3 is a multiple of 7 on Mondays.
+    week = floor_div(F.unix_date(utc_day(F.col("timestamp"))) + 3, 7)
+    active = events.where("userId IS NOT NULL").select("userId", week.alias("at")).where("at IS NOT NULL").distinct()
+    # One row per user and week; a user has no more than there are weeks.
+    first = F.min("at").over(Window.partitionBy("userId"))
+    counts = active.select("at", first.alias("first")).groupBy("first", "at").agg(F.count(F.lit(1)).alias("users"))
+    every = F.max(F.when(F.col("at") == F.col("first"), F.col("users"))).over(Window.partitionBy("first"))
+    return counts.select(
+        F.date_from_unix_date((F.col("first") * 7 - 3).cast("int")).alias("first_week"),
+        (F.col("at") - F.col("first")).cast("int").alias("week"),
+        "users",
+        (F.col("users") / every).alias("share"),
+    )

@@ -16,8 +16,10 @@ from sessionflow.operators.events import ARCHIVE_ORDER, archive_events
 from sessionflow.operators.sessions import finalize_sessions, session_state
 from sessionflow.operators.timelines import nest_timelines
 from sessionflow.plans.common import archive, archive_clock
+from sessionflow.plans.messages import unique_events
 from sessionflow.schemas import ACTIVITY_COLUMNS
-from sessionflow.settings import TIMEOUT_MS
+from sessionflow.settings import TIMEOUT_MS, scratch_path
+from sessionflow.sources.archive import append_events, read_archive
 
 
 def archive_sessions(
@@ -57,3 +59,17 @@ def archive_timelines(
     """Each archived session's row with its ordered interval list."""
     sessions = archive_sessions(spark, data_dir, as_of_ms, timeout_ms)
     return nest_timelines(sessions, archive_runs(spark, data_dir))
+
+
+def archive_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the message log's events to an archive, each once ever; returns the new rows.
+
+    ``root`` holds the archive (event_archive) and the notes of what it was given.
+    Without it, a copy of the stored archive is written to a fresh folder first.
+    """
+    if root is None:
+        root = scratch_path(spark, "archive")
+        archive(spark, data_dir).write.parquet(f"{root}/event_archive")
+    path = f"{root}/event_archive"
+    first = append_events(unique_events(spark, data_dir), path, f"{root}/notes")
+    return read_archive(spark, path).where(F.col("seq") >= first)

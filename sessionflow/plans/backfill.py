@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.status import floor_div
 from sessionflow.operators import reports
-from sessionflow.operators.activities import event_runs
+from sessionflow.operators.activities import event_runs, timeline_gaps
+from sessionflow.operators.sequences import frequent_sequences
 from sessionflow.operators.sessions import (
     batch_history,
     batch_summaries,
@@ -135,6 +136,18 @@ def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------- micro-batch replay on history ---
 
 
+def session_timeline_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle stretches between runs, with the activity that they are attributed to."""
+    return timeline_gaps(backfill_runs(spark, data_dir))
+
+
+def frequent_activity_sequences(
+    spark: SparkSession, data_dir: str, min_share: float = 0.05, max_length: int = 5
+) -> DataFrame:
+    """Routes that many sessions take, whatever else they do in between."""
+    return frequent_sequences(session_paths(spark, data_dir), min_share, max_length)
+
+
 def _batch_history(spark: SparkSession, data_dir: str, timeout_ms: int, batch_ms: int) -> DataFrame:
     """Per (session, batch holding its events): the session as of that batch.
 

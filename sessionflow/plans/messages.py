@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.functions.render import json_text
 from sessionflow.operators import events as ev
-from sessionflow.operators import quality, reports
+from sessionflow.operators import fields, quality, reports
 from sessionflow.operators.sessions import batch_summaries
 from sessionflow.plans.common import messages
 from sessionflow.settings import DEFAULT_TOPICS, TIMEOUT_MS
@@ -131,3 +131,8 @@ def batch_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_summaries(events(spark, data_dir))
 
 
+
+
+def message_fields(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:
+    """Fields and JSON types that the messages of all topics carry."""
+    return fields.message_fields(subscribed_records(messages(spark, data_dir), topics))

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from sessionflow.plans import archive, backfill, messages, published, snapshots, upsert
+from sessionflow.plans import archive, backfill, messages, published, snapshots, upsert, users
 from sessionflow.plans.reference_sql import available, reference_sql
 from sessionflow.streaming import jobs as stream_jobs
 from tests.oracle import diff
@@ -26,7 +26,7 @@ def _jobs_of(module) -> dict:
 
 
 JOBS = {}
-for _module in (messages, backfill, archive, snapshots, upsert):
+for _module in (messages, backfill, archive, snapshots, upsert, users):
     JOBS.update(_jobs_of(_module))
 STREAMED = {
     "stream_sessions_table": stream_jobs.stream_sessions_table,
