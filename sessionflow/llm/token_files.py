@@ -16,8 +16,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from array import array
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from sessionflow.llm.common import map_texts, read_documents, saved
 from sessionflow.settings import scratch_path
 
 END = 2
-# Words whose ids a task remembers at most.
+# Words whose ids a Python worker remembers at most.
 REMEMBERED = 500_000
 # Rows that are packed or unpacked together.
 ROWS = 1024
@@ -145,6 +147,17 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, text.split(" ")))
 
 
+def words_of_worker(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, with the words that its earlier tasks met.
+
+    Tasks bring this module along by value, and its own variables end with them.
+    """
+    kept = vars(sys.modules.setdefault("sessionflow_worker", ModuleType("sessionflow_worker")))
+    if path not in kept:
+        kept[path] = WordTokenizer(path)
+    return kept[path]
+
+
 def token_counts(packed: DataFrame) -> DataFrame:
     """Occurrences of every number over all rows of packed numbers: id, count."""
 
@@ -176,7 +189,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
     last = array("I", [end]).tobytes()
 
     def start():
-        words = WordTokenizer(SparkFiles.get(name))
+        words = words_of_worker(SparkFiles.get(name))
 
         def run(texts: list[str]) -> list:
             encoded = [words.encode(text) + last for text in texts]
