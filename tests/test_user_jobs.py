@@ -185,3 +185,11 @@ def test_recovered_and_quarantined_are_the_rejected(spark, tmp_path):
     assert found == {i: want for i, (_, want) in enumerate(cases) if want}
     kept = [r.koffset for r in spark.table("quarantine").collect()]
     assert sorted(kept) == [i for i, (_, want) in enumerate(cases) if not want]
+
+
+def test_daily_loads_parse_the_log_once(spark, folder, tmp_path, monkeypatch):
+    parsed = []
+    check = loads.with_validity
+    monkeypatch.setattr(loads, "with_validity", lambda records: (parsed.append(1), check(records))[1])
+    runs = loads.run_daily_loads(spark, folder, str(tmp_path / "loads")).collect()
+    assert len(runs) > 1 and len(parsed) == 1
