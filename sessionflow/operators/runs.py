@@ -62,6 +62,17 @@ def _null_safe_eq(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(a_na | b_na, a_na & b_na, eq)
 
 
+def _repeats(arr: np.ndarray, carried, first: bool) -> np.ndarray:
+    """Which values equal the one before; ``carried`` precedes the first unless ``first``."""
+    same = np.zeros(len(arr), dtype=bool)
+    same[1:] = _null_safe_eq(arr[1:], arr[:-1])
+    if not first:
+        edge = np.empty(2, dtype=object)
+        edge[:] = [arr[0], carried]
+        same[0] = _null_safe_eq(edge[:1], edge[1:])[0]
+    return same
+
+
 def _integers(values: Sequence) -> pd.arrays.IntegerArray:
     """64-bit integers with gaps; pandas would round large ones on their way through floats."""
     missing = np.array([pd.isna(v) for v in values], dtype=bool)
@@ -129,29 +140,27 @@ def _make_sweep(order_names: list[str], carry_names: list[str]):
             if pid is None:
                 pid = int(pdf["_pid"].iloc[0])
             k = pdf["_k"].to_numpy(dtype=object)
-            orders = [pdf[c].to_numpy(dtype=object) for c in order_names]
-            first_row = np.zeros(len(pdf), dtype=bool)
-            if last_row is None:
-                first_row[0] = True
+            # In their own types: turning numbers into objects costs more than the sweep.
+            orders = [pdf[c].to_numpy() for c in order_names]
+            first = last_row is None
             lk, lt, lo = last_row if last_row is not None else (None, None, [None] * len(orders))
 
             # Exact copies (same key and full order) follow each other: skip them.
-            copy = _null_safe_eq(k, previous(k, lk)) & ~first_row
+            same_key = _repeats(k, lk, first)
+            copy = same_key.copy()
             for arr, carried in zip(orders, lo):
-                copy &= _null_safe_eq(arr, previous(arr, carried))
+                copy &= _repeats(arr, carried, first)
             if copy.all():
                 continue
             if copy.any():
                 pdf = pdf.loc[~copy].reset_index(drop=True)
                 k = k[~copy]
                 orders = [o[~copy] for o in orders]
-                first_row = first_row[~copy]
+                same_key = _repeats(k, lk, first)
             t = pdf["_t"].to_numpy(dtype=object)
 
-            prev_k = previous(k, lk)
             prev_t = previous(t, lt)
-            same_key = _null_safe_eq(k, prev_k) & ~first_row
-            starts = ~(same_key & _null_safe_eq(t, prev_t))
+            starts = ~(same_key & _repeats(t, lt, first))
             last_row = (k[-1], t[-1], [o[-1] for o in orders])
 
             # Fragment number per row; 0 = rows continuing the open fragment.
@@ -311,14 +320,15 @@ def coalesce_runs(
     order = list(order)
     carry = list(carry)
     order_names = [f"_o{i}" for i in range(len(order))]
-    carry_names = [f"_c{i}" for i in range(len(carry))]
+    # A carried column that is part of the order is not sent twice.
+    carry_names = [order_names[order.index(c)] if c in order else f"_c{i}" for i, c in enumerate(carry)]
     narrow = items.select(
         F.col(key).alias("_k"),
         *[F.col(c).alias(n) for c, n in zip(order, order_names)],
         F.col(type_col).alias("_t"),
         F.col(start_col).cast("long").alias("_s"),
         F.col(end_col).cast("long").alias("_e"),
-        *[F.col(c).alias(n) for c, n in zip(carry, carry_names)],
+        *[F.col(c).alias(n) for c, n in zip(carry, carry_names) if c not in order],
     )
     sort_cols = ["_k", *order_names]
     by_range = (
