@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from sessionflow.functions import parsing
+from sessionflow.functions.parsing import accept_repeated_keys
 from sessionflow.operators.events import parse_events, rejected_messages
 
 # Made-up messages for the test: valid ones, then deliberately malformed ones.
@@ -106,3 +109,19 @@ def test_broker_records_map_onto_the_message_log(spark):
     assert (event.sessionId, event.activityType, event.timestamp, event.kpartition, event.koffset) == (
         "s1", "view", 7, 3, 42
     )
+
+
+def test_plain_messages_are_read_as_the_parser_reads_them(spark):
+    # Made-up texts around the border between plain messages and the rest.
+    event = '"userId":"1","sessionId":"s","activityType":"view","timestamp":12'
+    plain = ["{%s}" % event, " { %s } \n" % event.replace(":", " : "), '{%s,"userId":null,"timestamp":40}' % event,
+             '{"activityType":"é$1","timestamp":-5,"n":0,"b":true,"z":null,"t":"x"}', '{"sessionId":"null","activityType":"","timestamp":1}']
+    other = ["{%s,}" % event, "{%s}x" % event, "{%s}\u0085" % event, '{%s,"userId":5}' % event, '{%s,"timestamp":"4"}' % event,
+             '{%s,"n":05}' % event, '{"userId":null"","activityType":"a","timestamp":1}', '{"activityType":"a\\u0041","timestamp":0}',
+             '{"activityType":"a","timestamp":9999999999999999999}', '{"activityType":"a" "timestamp":1}', "#a\nb\nc\n5", ""]
+    texts = accept_repeated_keys(spark.createDataFrame([(t,) for t in plain + other], "value string"))
+    parser = F.expr(parsing._EVENT_EXPR.format(value="value", sentinel=parsing._SENTINEL, shape=parsing._OBJECT_SHAPE))
+    matches = F.col("value").rlike(parsing._PLAIN_EVENT).alias("plain")
+    found = texts.select("value", matches, parser.alias("want"), parsing.parsed_event().alias("got")).collect()
+    assert [r.value for r in found if r.plain] == plain
+    assert all(r.got == r.want if r.want.valid else not r.got.valid for r in found)
