@@ -7,7 +7,7 @@ and one monitor session can hold a tenth of all rows.  This operator instead:
 
 1. range-partitions the items on (key, order...) so a hot key is split over
    many ordered partitions, and sorts within each partition;
-2. sweeps each sorted partition once (Arrow batches, vectorised pandas),
+2. sweeps each sorted partition once (vectorised over Arrow batches),
    emitting *fragments*: maximal stretches of one (key, type) inside the
    partition, with the local neighbour information each fragment needs;
 3. stitches partition edges: only a partition's first and last fragment can
@@ -39,6 +39,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,17 +64,6 @@ def _null_safe_eq(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(a_na | b_na, a_na & b_na, eq)
 
 
-def _repeats(arr: np.ndarray, carried, first: bool) -> np.ndarray:
-    """Which values equal the one before; ``carried`` precedes the first unless ``first``."""
-    same = np.zeros(len(arr), dtype=bool)
-    same[1:] = _null_safe_eq(arr[1:], arr[:-1])
-    if not first:
-        edge = np.empty(2, dtype=object)
-        edge[:] = [arr[0], carried]
-        same[0] = _null_safe_eq(edge[:1], edge[1:])[0]
-    return same
-
-
 def _integers(values: Sequence) -> pd.arrays.IntegerArray:
     """64-bit integers with gaps; pandas would round large ones on their way through floats."""
     missing = np.array([pd.isna(v) for v in values], dtype=bool)
@@ -103,112 +94,101 @@ def _fragment_schema(carry_fields: list[T.StructField], key_type, type_type) ->
 
 
 def _make_sweep(order_names: list[str], carry_names: list[str]):
-    """Builds the per-partition sweep used with ``mapInPandas``.
+    """Builds the per-partition sweep used with ``mapInArrow``.
 
-    State carried across Arrow batches of one partition: the last kept row
+    State carried across the Arrow batches of one partition: the last kept row
     (for copy detection and run breaks) and the fragment still growing.
-    Everything inside a batch is vectorised.
+    Values stay in Arrow columns throughout; turning them into Python objects
+    would cost more than the sweep itself.
     """
-    frag_cols = ["_k", "_t", "_first_s", "_last_e", "_n", *carry_names, "_prev_t", "_has_prev"]
-
-    def previous(arr: np.ndarray, carried) -> np.ndarray:
-        prev = np.empty(len(arr), dtype=object)
-        prev[1:] = arr[:-1]
-        prev[0] = carried
-        return prev
-
-    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = None
-        last_row = None  # (key, type, [order values]) of the last kept row
-        open_frag = None  # one-row DataFrame: the fragment still growing
+    own = ["_first_s", "_last_e", "_n", "_next_s", "_next_same", "_prev_t", "_has_prev", "_is_first", "_is_last"]
+    out_names = ["_pid", "_fidx", "_k", "_t", *own, *carry_names]
+
+    def repeats(column: pa.Array) -> np.ndarray:
+        """Which values, from the second on, equal the one before; nulls equal each other."""
+        after, before = column[1:], column[:-1]
+        neither = pc.and_(pc.is_null(after, nan_is_null=True), pc.is_null(before, nan_is_null=True))
+        return pc.or_(pc.fill_null(pc.equal(after, before), False), neither).to_numpy(zero_copy_only=False)
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_row = None  # the last kept row
+        growing = None  # one-row table: the fragment still growing
         fidx = 0
 
-        def emit(seq: pd.DataFrame, final: bool) -> pd.DataFrame:
+        def emit(frags: pa.Table, next_s: pa.Array, next_same: np.ndarray, final: bool) -> Iterator[pa.RecordBatch]:
             nonlocal fidx
-            out = seq.reset_index(drop=True)
-            m = len(out)
-            out["_pid"] = np.int32(pid)
-            out["_fidx"] = np.arange(fidx, fidx + m, dtype=np.int64)
-            out["_is_first"] = out["_fidx"] == 0
-            out["_is_last"] = np.arange(m) == m - 1 if final else np.zeros(m, dtype=bool)
+            m = frags.num_rows
+            index = np.arange(fidx, fidx + m, dtype=np.int64)
             fidx += m
-            return out
+            columns = {name: frags[name] for name in frags.column_names} | {
+                "_fidx": pa.array(index),
+                "_next_s": next_s,
+                "_next_same": pa.array(next_same),
+                "_is_first": pa.array(index == 0),
+                "_is_last": pa.array(np.full(m, final)),
+            }
+            yield from pa.table({name: columns[name] for name in out_names}).combine_chunks().to_batches()
 
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            if pid is None:
-                pid = int(pdf["_pid"].iloc[0])
-            k = pdf["_k"].to_numpy(dtype=object)
-            # In their own types: turning numbers into objects costs more than the sweep.
-            orders = [pdf[c].to_numpy() for c in order_names]
-            first = last_row is None
-            lk, lt, lo = last_row if last_row is not None else (None, None, [None] * len(orders))
+            # The last kept row goes first, so that every new row has the one before it.
+            held = 0 if last_row is None else 1
+            rows = pa.Table.from_batches([last_row, batch] if held else [batch]).combine_chunks()
+            column = {name: rows[name].combine_chunks() for name in ["_k", *order_names]}
 
             # Exact copies (same key and full order) follow each other: skip them.
-            same_key = _repeats(k, lk, first)
+            same_key = np.append(False, repeats(column["_k"]))
             copy = same_key.copy()
-            for arr, carried in zip(orders, lo):
-                copy &= _repeats(arr, carried, first)
-            if copy.all():
-                continue
+            for name in order_names:
+                copy[1:] &= repeats(column[name])
             if copy.any():
-                pdf = pdf.loc[~copy].reset_index(drop=True)
-                k = k[~copy]
-                orders = [o[~copy] for o in orders]
-                same_key = _repeats(k, lk, first)
-            t = pdf["_t"].to_numpy(dtype=object)
-
-            prev_t = previous(t, lt)
-            starts = ~(same_key & _repeats(t, lt, first))
-            last_row = (k[-1], t[-1], [o[-1] for o in orders])
-
-            # Fragment number per row; 0 = rows continuing the open fragment.
-            gid = np.cumsum(starts)
-            rows = pdf.assign(_g=gid)
-            heads = rows.drop_duplicates("_g", keep="first").set_index("_g")
-            tails = rows.drop_duplicates("_g", keep="last").set_index("_g")
-            frags = pd.DataFrame(
+                rows = rows.filter(pa.array(~copy)).combine_chunks()
+                same_key = same_key[~copy]
+            last_row = rows.slice(rows.num_rows - 1).to_batches()[0]
+
+            types = rows["_t"].combine_chunks()
+            starts = ~(same_key & np.append(False, repeats(types)))
+            starts[:held] = False
+            heads = np.flatnonzero(starts)
+            if growing is not None:
+                # Rows before the first head go on with the growing fragment.
+                more = int(heads[0] if len(heads) else rows.num_rows) - held
+                if more:
+                    n = pa.array([growing["_n"][0].as_py() + more], pa.int64())
+                    growing = growing.set_column(growing.column_names.index("_n"), "_n", n)
+                    growing = growing.set_column(
+                        growing.column_names.index("_last_e"), "_last_e", rows["_e"].slice(held + more - 1, 1)
+                    )
+            if not len(heads):
+                continue
+            ends = np.append(heads[1:], rows.num_rows)
+            # A fragment's predecessor is the row before its head, if of the same key.
+            preceding = pa.array(heads - 1, mask=~same_key[heads])
+            first = rows.take(pa.array(heads))
+            frags = pa.table(
                 {
-                    "_k": heads["_k"],
-                    "_t": heads["_t"],
-                    "_first_s": heads["_s"].astype("Int64"),
-                    "_last_e": tails["_e"].astype("Int64"),
-                    "_n": rows.groupby("_g", sort=True).size().astype("int64"),
+                    "_pid": first["_pid"],
+                    "_k": first["_k"],
+                    "_t": first["_t"],
+                    "_first_s": first["_s"],
+                    "_last_e": rows["_e"].take(pa.array(ends - 1)),
+                    "_n": pa.array(ends - heads, pa.int64()),
+                    "_prev_t": types.take(preceding),
+                    "_has_prev": pa.array(same_key[heads]),
+                    **{c: first[c] for c in carry_names},
                 }
             )
-            for c in carry_names:
-                frags[c] = heads[c]
-            # Predecessor of each new fragment is the row before its head.
-            head_pos = np.flatnonzero(starts)
-            frags_new = frags.loc[frags.index > 0].copy()
-            same_prev = same_key[head_pos]
-            frags_new["_has_prev"] = same_prev
-            frags_new["_prev_t"] = np.where(same_prev, prev_t[head_pos], None)
-            if 0 in frags.index:
-                cont = frags.loc[0]
-                open_frag.loc[open_frag.index[0], "_n"] += int(cont["_n"])
-                open_frag.loc[open_frag.index[0], "_last_e"] = cont["_last_e"]
-            if frags_new.empty:
-                continue
-            frags_new = frags_new[frag_cols]
-            seq = (
-                pd.concat([open_frag, frags_new], ignore_index=True)
-                if open_frag is not None
-                else frags_new.reset_index(drop=True)
-            )
-            sk = seq["_k"].to_numpy(dtype=object)
-            same_next = np.zeros(len(seq), dtype=bool)
-            same_next[:-1] = _null_safe_eq(sk[:-1], sk[1:])
-            seq["_next_same"] = same_next
-            seq["_next_s"] = seq["_first_s"].astype("Int64").shift(-1).where(same_next)
-            open_frag = seq.iloc[[-1]][frag_cols].reset_index(drop=True)
-            if len(seq) > 1:
-                yield emit(seq.iloc[:-1], final=False)
-        if open_frag is not None:
-            open_frag["_next_same"] = False
-            open_frag["_next_s"] = pd.array([None], dtype="Int64")
-            yield emit(open_frag, final=True)
+            if growing is not None:
+                frags = pa.concat_tables([growing, frags])
+            done = frags.num_rows - 1
+            growing = frags.slice(done)
+            if done:
+                same_next = frags["_has_prev"].slice(1).to_numpy()
+                next_s = pc.if_else(pa.array(same_next), frags["_first_s"].slice(1).combine_chunks(), pa.scalar(None, pa.int64()))
+                yield from emit(frags.slice(0, done), next_s, same_next, final=False)
+        if growing is not None:
+            yield from emit(growing, pa.nulls(1, pa.int64()), np.array([False]), final=True)
 
     return sweep
 
@@ -349,7 +329,7 @@ def coalesce_runs(
     # The fragments feed both the edge table and the final join: write them
     # once to the shared checkpoint folder (this also cuts the lineage).
     ensure_checkpoint_dir(spark)
-    frags = ranged.mapInPandas(_make_sweep(order_names, carry_names), frag_schema).checkpoint(
+    frags = ranged.mapInArrow(_make_sweep(order_names, carry_names), frag_schema).checkpoint(
         eager=True
     )
 

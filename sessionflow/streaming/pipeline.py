@@ -140,16 +140,19 @@ class SessionTablesJob:
         events.write.mode("overwrite").parquet(self._dir("log", epoch_id))
         fresh = spark.read.parquet(self._dir("log", epoch_id))
 
-        # 2. session state: only touched sessions are folded; the rest of the
-        #    previous state passes through without a shuffle
+        # 2. session state: only sessions that were known before are folded; the
+        #    rest of the old and the new state passes through without a shuffle
         state = session_state(fresh, "batchId", self.order)
+        returning = None
         if epoch_id > 0:
             previous = spark.read.parquet(self._dir("state", epoch_id - 1))
-            ids = state.select(F.col("sessionId").alias("_sid"))
-            same = previous["sessionId"].eqNullSafe(ids["_sid"])
-            touched_before = previous.join(ids, same, "left_semi")
-            untouched = previous.join(ids, same, "left_anti")
-            state = untouched.unionByName(fold_states(touched_before.unionByName(state)))
+            fresh_state = self._stored(state, "fresh", epoch_id)
+            returning = self._stored(self._returning(previous, fresh_state), "returning", epoch_id)
+            both = previous.unionByName(fresh_state)
+            same = both["sessionId"].eqNullSafe(returning["_sid"])
+            state = both.join(returning, same, "left_anti").unionByName(
+                fold_states(both.join(returning, same, "left_semi"))
+            )
         state.write.mode("overwrite").parquet(self._dir("state", epoch_id))
         state = spark.read.parquet(self._dir("state", epoch_id))
 
@@ -159,7 +162,7 @@ class SessionTablesJob:
             changes.write.mode("overwrite").parquet(self._dir("changes", epoch_id))
 
         # 3. runs of the touched sessions, recomputed from a safe anchor on
-        intervals = self._update_intervals(spark, fresh, epoch_id)
+        intervals = self._update_intervals(spark, fresh, returning, epoch_id)
 
         # 4. both tables from the same epoch
         sessions = finalize_sessions(state, self._clock(), self.timeout_ms)
@@ -187,61 +190,80 @@ class SessionTablesJob:
         are data, not versions, and are never removed here.
         """
         now = time.time()
-        folders = [self._dir("state", epoch_id), self._dir("intervals", epoch_id), *self.published_folders.values()]
+        parts = ["state", "intervals", *(["fresh", "returning", "touched"] if epoch_id > 0 else [])]
+        folders = [*[self._dir(part, epoch_id) for part in parts], *self.published_folders.values()]
         self._written[epoch_id] = (now, folders)
         for old in [e for e, (at, _) in self._written.items() if e < epoch_id - 1 and at <= now - self.keep_seconds]:
             for folder in self._written.pop(old)[1]:
                 if folder not in self.published_folders.values():
                     delete_folder(spark, folder)
 
-    def _update_intervals(self, spark: SparkSession, fresh: DataFrame, epoch_id: int) -> DataFrame:
+    @staticmethod
+    def _returning(previous: DataFrame, fresh_state: DataFrame) -> DataFrame:
+        """Sessions of this epoch that earlier ones held too, with their earliest new event time.
+
+        Most sessions live within a few micro-batches, so these are few.
+        """
+        known = previous.select(F.col("sessionId").alias("_known"))
+        same = fresh_state["sessionId"].eqNullSafe(known["_known"])
+        return fresh_state.join(known, same, "left_semi").select(
+            F.col("sessionId").alias("_sid"), F.col("startTime").alias("_since")
+        )
+
+    def _stored(self, rows: DataFrame, part: str, epoch_id: int) -> DataFrame:
+        """The rows, written to this epoch's folder of ``part``.
+
+        Rows that several steps read are made once, and Spark knows their size: it sends
+        small ones to the tasks instead of shuffling what they are joined with.
+        """
+        rows.write.mode("overwrite").parquet(self._dir(part, epoch_id))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._dir(part, epoch_id))
+
+    def _update_intervals(
+        self, spark: SparkSession, fresh: DataFrame, returning: DataFrame | None, epoch_id: int
+    ) -> DataFrame:
         """Intervals after this epoch, recomputing only what new events can change.
 
-        For a touched session, new events can only alter runs from the last
-        stored run starting before its earliest new event (the anchor) on:
-        earlier runs keep their rows, and events before the anchor are not
-        read again.  Sessions without an anchor (new, or a late event before
-        their first run) have no event before their earliest new one.  So a
-        scalar lower bound on event time always lets the parquet reader skip
-        log files that hold only older events.
+        A session that is new has all its events in this epoch.  For a returning
+        one, new events can only alter runs from the last stored run starting
+        before its earliest new event (the anchor) on: earlier runs keep their
+        rows, and events before the anchor are not read again.  Returning
+        sessions without an anchor have no event before their earliest new one.
+        So a scalar lower bound on event time always lets the parquet reader
+        skip log files that hold only older events.
         """
         order = list(self.order)
         key = F.struct(*[F.col(c) for c in order])
-        log = (
-            spark.read.parquet(f"{self.root}/log")
-            .where(F.col("epoch") <= F.lit(epoch_id))
-            .drop("epoch")
-        )
         if epoch_id == 0:
-            history, kept, touched = log, None, None
+            history, kept = fresh, None
         else:
             before = spark.read.parquet(self._dir("intervals", epoch_id - 1))
-            earliest = fresh.groupBy(F.col("sessionId").alias("_sid")).agg(
-                F.min(key).alias("_kmin")
-            )
-            pairs = before.join(earliest, before["sessionId"].eqNullSafe(earliest["_sid"]))
+            pairs = before.join(returning, before["sessionId"].eqNullSafe(returning["_sid"]))
             anchors = (
-                pairs.where(F.col("startKey") < F.col("_kmin"))
+                pairs.where(F.col("startTime") < F.col("_since"))
                 .groupBy(F.col("_sid").alias("_asid"))
                 .agg(F.max("startKey").alias("_anchor"))
             )
-            touched = earliest.join(
-                anchors, earliest["_sid"].eqNullSafe(anchors["_asid"]), "left"
-            ).select("_sid", "_anchor", "_kmin").persist()
+            touched = returning.join(anchors, returning["_sid"].eqNullSafe(anchors["_asid"]), "left")
+            touched = self._stored(touched.select("_sid", "_anchor", "_since"), "touched", epoch_id)
+            bound = touched.agg(F.min(F.coalesce("_anchor.timestamp", "_since"))).first()[0]
             kept = self._untouched_or_before_anchor(before, touched)
-            bound = touched.agg(F.min(F.coalesce("_anchor.timestamp", "_kmin.timestamp"))).first()[0]
+            history = fresh
             if bound is not None:
-                log = log.where(F.col("timestamp") >= F.lit(bound))
-            history = (
-                log.join(touched, log["sessionId"].eqNullSafe(touched["_sid"]))
-                .where(F.col("_anchor").isNull() | (key >= F.col("_anchor")))
-                .select(*log.columns)
-            )
+                log = (
+                    spark.read.parquet(f"{self.root}/log")
+                    .where((F.col("epoch") < F.lit(epoch_id)) & (F.col("timestamp") >= F.lit(bound)))
+                    .drop("epoch")
+                )
+                again = (
+                    log.join(touched, log["sessionId"].eqNullSafe(touched["_sid"]))
+                    .where(F.col("_anchor").isNull() | (key >= F.col("_anchor")))
+                    .select(*log.columns)
+                )
+                history = fresh.unionByName(again)
         runs = event_runs(history, order, with_start_key=True).select(*ACTIVITY_COLUMNS, "startKey")
         merged = runs if kept is None else kept.select(*ACTIVITY_COLUMNS, "startKey").unionByName(runs)
         merged.write.mode("overwrite").parquet(self._dir("intervals", epoch_id))
-        if touched is not None:
-            touched.unpersist()
         return spark.read.parquet(self._dir("intervals", epoch_id))
 
     def _update_timelines(

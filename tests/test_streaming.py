@@ -300,3 +300,22 @@ def test_live_clock_judges_idleness_by_the_wall_clock(spark, data_dir):
         )
         if started - row.endTime > 60_000:
             assert row.status == "end"
+
+
+def test_only_sessions_seen_before_go_back_to_stored_events(spark):
+    # Made-up messages: session a comes in both deliveries, the second time also with an
+    # event as early as a stored one; b and c come in one delivery each.
+    events = [("a", "view", 5), ("a", "click", 7), ("b", "view", 1), ("a", "view", 7), ("a", "end", 9), ("c", "view", 2)]
+    rows = [
+        ("user-activity", 0, 9 - i, None, f'{{"sessionId":"{s}","activityType":"{t}","timestamp":{at}}}', "2026-03-02 00:00:01")
+        for i, (s, t, at) in enumerate(events)
+    ]
+    scratch = tempfile.mkdtemp(prefix="returning-test-")
+    messages = write_deliveries(spark, scratch, rows, parts=1)
+    job = SessionTablesJob(root=os.path.join(scratch, "job"), as_of_ms=AS_OF)
+    job.process(messages.where("koffset > 6"), 0)
+    job.process(messages.where("koffset <= 6"), 1)
+    returning = spark.read.parquet(os.path.join(scratch, "job", "returning", "epoch=1")).collect()
+    assert [tuple(r) for r in returning] == [("a", 7)]
+    want = sorted(activity_intervals(parse_events(messages)).collect(), key=str)
+    assert sorted(job.published(spark, "sessionevents").collect(), key=str) == want
